@@ -1,0 +1,35 @@
+"""Streaming jobs over a folder of source tables: the export is read as a file stream."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from salesmart.plans.loading import seeded_warehouse
+from salesmart.schemas import struct
+from salesmart.sources.store import SegmentTable
+from salesmart.sources.tables import scratch_dir
+from salesmart.streaming.ingest import daily_sales_stream, ingest_stream, upsert_stream
+
+DAILY_SCHEMA = struct([("tgl_referensi", "date"), ("sales", "decimal(30,4)"), ("line_count", "bigint")])
+
+
+def raw_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw layer after the export has been streamed into it."""
+    wh, t = seeded_warehouse(spark, folder)
+    ingest_stream(wh, t.path("src_sales"), scratch_dir(spark, "raw_stream"))
+    return wh.read("raw_sales")
+
+
+def streaming_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Running daily sales over the streamed export, late lines included."""
+    out = SegmentTable(spark, scratch_dir(spark, "daily_sales"), DAILY_SCHEMA)
+    daily_sales_stream(spark, f"{folder.rstrip('/')}/src_sales.parquet", scratch_dir(spark, "daily_stream"), out)
+    return out.read()
+
+
+def streaming_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after streaming the export through the raw layer into it."""
+    wh, t = seeded_warehouse(spark, folder)
+    wh.load_fact()
+    upsert_stream(wh, t.path("src_sales"), scratch_dir(spark, "fact_stream"))
+    return wh.read("fact_transaction")
