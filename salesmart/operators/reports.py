@@ -346,7 +346,7 @@ def sales_cube_city_channel(lines: DataFrame) -> DataFrame:
 
 def monthly_active_customers(lines: DataFrame) -> DataFrame:
     """Distinct buying customers per month, and how many bought for the first time."""
-    per = with_month(lines).filter(F.col("kode_konsumen").isNotNull()).groupBy("kode_konsumen", "month").agg()
+    per = with_month(lines).filter(F.col("kode_konsumen").isNotNull()).select("kode_konsumen", "month").distinct()
     first = per.groupBy("kode_konsumen").agg(F.min("month").alias("first_month"))
     active = per.groupBy("month").agg(F.count(F.lit(1)).alias("active_customers"))
     new = first.groupBy(F.col("first_month").alias("month")).agg(F.count(F.lit(1)).alias("new_customers"))

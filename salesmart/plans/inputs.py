@@ -77,3 +77,168 @@ class SalesTables:
 
     def calendar(self) -> DataFrame:
         return dim_date(self.spark)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------------------
+# The same lines written as DuckDB SQL over views raw_sales, src_sales and sales_targets,
+# used by the tests as an independent formulation of staging and of the loaded lines.
+
+_NUMBER_RE = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+_DATE_RE = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
+
+
+def _sql_float_text(c: str) -> str:
+    """Shortest decimal text of a 4-byte float: the fewest decimals that read back as it."""
+    d = f"CAST({c} AS DOUBLE)"
+    tries = " ".join(f"WHEN CAST(ROUND_EVEN({d}, {k}) AS FLOAT) = {c} THEN ROUND_EVEN({d}, {k})" for k in range(10))
+    return f"CAST(CASE {tries} ELSE {d} END AS VARCHAR)"
+
+
+def _sql_staged(column) -> str:
+    c = f'"{column.source}"'
+    if column.rule in ("text", "upper"):
+        e = f"TRIM({c}, ' ')"
+        if column.rule == "upper":
+            e = f"UPPER({e})"
+        e = f"NULLIF({e}, '')"
+    elif column.rule == "date":
+        t = f"TRIM({c}, ' ')"
+        e = f"CASE WHEN regexp_full_match({t}, '{_DATE_RE}') THEN CAST(TRY_STRPTIME({t}, '%d/%m/%Y') AS DATE) END"
+    else:
+        text = c if column.source_type == "string" else _sql_float_text(c)
+        s = f"REPLACE(TRIM({text}, ' '), ',', '')"
+        ok = f"regexp_full_match({s}, '{_NUMBER_RE}')"
+        if column.type.startswith("decimal"):
+            e = f"CASE WHEN {ok} THEN TRY_CAST({s} AS {column.type.upper()}) END"
+        else:
+            wide = f"TRY_CAST({s} AS DECIMAL(38,18))"
+            target = "BIGINT" if column.type == "bigint" else "INTEGER"
+            e = f"CASE WHEN {ok} AND {wide} = FLOOR({wide}) THEN TRY_CAST({wide} AS {target}) END"
+    if column.default is not None:
+        e = f"COALESCE({e}, '{column.default}')"
+    return f"{e} AS {column.name}"
+
+
+def _staged_select(table: str, with_ids: bool) -> str:
+    from salesmart.schemas import EXPORT_COLUMNS
+
+    head = "unique_key" if with_ids else "CAST(NULL AS VARCHAR) AS unique_key"
+    tail = "load_at" if with_ids else "CAST(NULL AS TIMESTAMPTZ) AS load_at"
+    cols = ",\n  ".join(_sql_staged(c) for c in EXPORT_COLUMNS)
+    return f"SELECT {head},\n  {cols},\n  {tail}\nFROM {table}"
+
+
+# Staged raw lines, the raw mark, and the loaded lines F (raw plus export lines after the mark).
+STAGED_RAW_SQL = _staged_select("raw_sales", True)
+STAGED_SRC_SQL = _staged_select("src_sales", False)
+LINES_CTE_SQL = f"""stg_raw AS (
+{STAGED_RAW_SQL}
+),
+stg_src AS (
+{STAGED_SRC_SQL}
+),
+raw_mark AS (SELECT max(tgl_referensi) AS m FROM stg_raw),
+lines AS (
+  SELECT * FROM stg_raw
+  UNION ALL
+  SELECT s.* FROM stg_src s, raw_mark WHERE s.tgl_referensi > raw_mark.m
+)"""
+
+
+_NULL_PART = "'_dbt_utils_surrogate_key_null_'"
+_ORDER = "tgl_referensi DESC, no_urut DESC NULLS FIRST, unique_key DESC NULLS FIRST"
+
+# Per dimension: natural key, (column, SQL expression) attributes in order, tracked columns.
+_SQL_DIMENSIONS = {
+    "dim_customer": (["kode_konsumen"], [("kode_konsumen", "kode_konsumen"), ("nama_konsumen", "nama_konsumen"),
+                                          ("alamat_konsumen", "alamat_konsumen")], ["nama_konsumen", "alamat_konsumen"]),
+    "dim_barang": (
+        ["kode_barang", "satuan", "satuan_standart"],
+        [
+            ("natural_id", f"md5(concat_ws('-', COALESCE(kode_barang, {_NULL_PART}), COALESCE(satuan, {_NULL_PART}), "
+                           f"COALESCE(satuan_standart, {_NULL_PART})))"),
+            ("kode_barang", "kode_barang"), ("nama_jenis_barang", "nama_jenis_barang"), ("satuan", "satuan"),
+            ("satuan_standart", "satuan_standart"),
+            ("quantity_standart", "CASE WHEN quantity <> 0 THEN TRY_CAST(trunc(quantity_standart::DOUBLE / quantity) AS INTEGER) END"),
+        ],
+        ["nama_jenis_barang"],
+    ),
+    "dim_employee_sales": (["kode_sales"], [("kode_sales", "kode_sales"), ("nama_sales", "nama_sales")], ["nama_sales"]),
+    "dim_kota": (["kode_kota"], [("kode_kota", "kode_kota"), ("nama_kota", "nama_kota")], ["nama_kota"]),
+    "dim_pajak": (
+        ["pajak"],
+        [("pajak", "pajak"), ("kategori_pajak", "kategori_pajak"),
+         ("persen", "CASE WHEN sub_total_net_amount <> 0 THEN TRY_CAST(ROUND(pajak_amount * 100 / sub_total_net_amount) AS INTEGER) END")],
+        ["kategori_pajak"],
+    ),
+    "dim_panel": (["kode_panel"], [("kode_panel", "kode_panel"), ("nama_panel", "nama_panel")], ["nama_panel"]),
+}
+
+
+def _sgt(key: list[str], alias: str) -> str:
+    parts = ", ".join(f"COALESCE({alias}.{k}, {_NULL_PART})" for k in key)
+    return f"md5(concat_ws(chr(31), {parts}, CAST({alias}.d AS VARCHAR)))"
+
+
+def dimension_ctes_sql(name: str, null_safe: bool = False) -> str:
+    """CTEs over `stg_raw` and `lines`: {name}_initial, {name}_mark, {name}_newest,
+    {name} (the whole dimension after the incremental update) and {name}_active."""
+    key, attrs, tracked = _SQL_DIMENSIONS[name]
+    required = key[0]
+    cols = ", ".join(f"{e} AS {c}" for c, e in attrs)
+    names = [c for c, _ in attrs]
+    on = " AND ".join(f"i.{k} IS NOT DISTINCT FROM n.{k}" for k in key)
+    if null_safe:
+        differs = " OR ".join(f"(i.{t} IS DISTINCT FROM n.{t})" for t in tracked)
+    else:
+        differs = " OR ".join(f"COALESCE(i.{t} <> n.{t}, false)" for t in tracked)
+    changed = f"(n.d IS NOT NULL AND i.d IS NOT NULL AND ({differs}))"
+    opened = f"(n.d IS NOT NULL AND (i.d IS NULL OR {differs}))"
+    pick = ", ".join(f"{{a}}.{c}" for c in names)
+    return f"""{name}_initial AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT {cols}, tgl_referensi AS d, row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {_ORDER}) AS rn
+    FROM stg_raw WHERE {required} IS NOT NULL) WHERE rn = 1
+),
+{name}_mark AS (SELECT max(d) AS m FROM {name}_initial),
+{name}_newest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT {cols}, tgl_referensi AS d, row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {_ORDER}) AS rn
+    FROM lines, {name}_mark WHERE {required} IS NOT NULL AND tgl_referensi > {name}_mark.m) WHERE rn = 1
+),
+{name}_pairs AS (
+  SELECT i.d AS i_d, n.d AS n_d, {changed} AS is_changed, {opened} AS is_opened,
+         {', '.join(f'i.{c} AS i_{c}' for c in names)}, {', '.join(f'n.{c} AS n_{c}' for c in names)}
+  FROM {name}_initial i FULL OUTER JOIN {name}_newest n ON {on}
+),
+{name} AS (
+  SELECT {_sgt(key, 'i')} AS sgt_key, {pick.format(a='i')}, CAST(i.d AS TIMESTAMP) AS valid_start,
+         CASE WHEN p.is_changed THEN CAST(p.n_d AS TIMESTAMP) END AS valid_end, NOT p.is_changed AS is_active
+  FROM {name}_initial i JOIN {name}_pairs p ON {' AND '.join(f'i.{k} IS NOT DISTINCT FROM p.i_{k}' for k in key)} AND p.i_d IS NOT NULL
+  UNION ALL
+  SELECT {_sgt(key, 'n')} AS sgt_key, {pick.format(a='n')}, CAST(n.d AS TIMESTAMP), CAST(NULL AS TIMESTAMP), true
+  FROM {name}_newest n JOIN {name}_pairs p ON {' AND '.join(f'n.{k} IS NOT DISTINCT FROM p.n_{k}' for k in key)} AND p.n_d IS NOT NULL
+  WHERE p.is_opened
+),
+{name}_active AS (SELECT * FROM {name} WHERE is_active)"""
+
+
+def initial_dimension_sql(name: str) -> str:
+    """The whole first-load dimension as DuckDB SQL over raw_sales."""
+    key, attrs, _ = _SQL_DIMENSIONS[name]
+    names = ", ".join(f"i.{c}" for c, _ in attrs)
+    return f"""WITH stg_raw AS (
+{STAGED_RAW_SQL}
+),
+lines AS (SELECT * FROM stg_raw),
+{dimension_ctes_sql(name)}
+SELECT {_sgt(key, 'i')} AS sgt_key, {names}, CAST(i.d AS TIMESTAMP) AS valid_start,
+       CAST(NULL AS TIMESTAMP) AS valid_end, true AS is_active
+FROM {name}_initial i"""
+
+
+def incremental_dimension_sql(name: str, null_safe: bool = False) -> str:
+    """The whole dimension after the incremental update, as DuckDB SQL."""
+    return f"""WITH {LINES_CTE_SQL},
+{dimension_ctes_sql(name, null_safe)}
+SELECT * FROM {name}"""

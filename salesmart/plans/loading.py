@@ -13,10 +13,16 @@ from salesmart.operators.dimensions import DIMENSIONS
 from salesmart.operators.ingest import late_lines as late_export_lines
 from salesmart.operators.quality import quality_report as run_checks
 from salesmart.operators.staging import invalid_values, publish_view, stage_sales
-from salesmart.plans.inputs import SalesTables
+from salesmart.plans.inputs import (
+    STAGED_RAW_SQL,
+    STAGED_SRC_SQL,
+    SalesTables,
+    incremental_dimension_sql,
+    initial_dimension_sql,
+)
 from salesmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from salesmart.sources.tables import check_source_schemas, scratch_dir
-from salesmart.schemas import SRC_SCHEMA
+from salesmart.schemas import FACT_COLUMNS, SRC_SCHEMA
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
@@ -230,3 +236,31 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     tables = {"raw_sales": raw, "stg_sales": stage_sales(raw), "fact_transaction": wh.read("fact_transaction")}
     tables.update({name: wh.read(name) for name in DIMENSIONS})
     return run_checks(tables)
+
+
+# -- reference SQL (DuckDB, over views raw_sales, src_sales) ----------------------------------
+
+STAGING_VIEW_SQL = STAGED_RAW_SQL
+FACT_INITIAL_LOAD_SQL = f"WITH stg_raw AS (\n{STAGED_RAW_SQL}\n)\nSELECT {', '.join(FACT_COLUMNS)} FROM stg_raw"
+DIM_CUSTOMER_INITIAL_SQL = initial_dimension_sql("dim_customer")
+DIM_CUSTOMER_INCREMENTAL_SQL = incremental_dimension_sql("dim_customer")
+DIM_CUSTOMER_INCREMENTAL_NULL_SAFE_SQL = incremental_dimension_sql("dim_customer", null_safe=True)
+DIM_BARANG_INITIAL_SQL = initial_dimension_sql("dim_barang")
+DIM_BARANG_INCREMENTAL_SQL = incremental_dimension_sql("dim_barang")
+DIM_EMPLOYEE_SALES_INITIAL_SQL = initial_dimension_sql("dim_employee_sales")
+DIM_EMPLOYEE_SALES_INCREMENTAL_SQL = incremental_dimension_sql("dim_employee_sales")
+DIM_KOTA_INITIAL_SQL = initial_dimension_sql("dim_kota")
+DIM_KOTA_INCREMENTAL_SQL = incremental_dimension_sql("dim_kota")
+DIM_PAJAK_INITIAL_SQL = initial_dimension_sql("dim_pajak")
+DIM_PAJAK_INCREMENTAL_SQL = incremental_dimension_sql("dim_pajak")
+DIM_PANEL_INITIAL_SQL = initial_dimension_sql("dim_panel")
+DIM_PANEL_INCREMENTAL_SQL = incremental_dimension_sql("dim_panel")
+LATE_LINES_LOST_SQL = f"""WITH stg_raw AS (
+{STAGED_RAW_SQL}
+),
+stg_src AS (
+{STAGED_SRC_SQL}
+)
+SELECT tgl_referensi, count(*) AS line_count, CAST(sum(total) AS DECIMAL(30,4)) AS sales
+FROM stg_src WHERE tgl_referensi <= (SELECT max(tgl_referensi) FROM stg_raw)
+GROUP BY 1"""

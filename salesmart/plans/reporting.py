@@ -15,7 +15,7 @@ from salesmart.operators import reports as R
 from salesmart.operators import sketches
 from salesmart.operators.fact import fact_projection
 from salesmart.operators.star import point_in_time_join, star_join
-from salesmart.plans.inputs import SalesTables
+from salesmart.plans.inputs import LINES_CTE_SQL, SalesTables, dimension_ctes_sql
 
 RANGE_START = dt.date(2025, 4, 1)
 RANGE_END = dt.date(2025, 6, 30)
@@ -189,3 +189,176 @@ def star_join_active(spark: SparkSession, folder: str) -> DataFrame:
     dims = {name: t.initial_dimension(name) for name in (
         "dim_customer", "dim_barang", "dim_employee_sales", "dim_kota", "dim_pajak", "dim_panel")}
     return star_join(fact_projection(t.raw_staged), dims)
+
+
+# -- reference SQL (DuckDB, over views raw_sales, src_sales, sales_targets) ----------------------
+
+def _sql(body: str, *dims: str, ctes: tuple[str, ...] = ()) -> str:
+    """`body` (a SELECT) over the loaded lines, the named dimensions and extra CTEs."""
+    parts = [LINES_CTE_SQL, *[dimension_ctes_sql(d) for d in dims], _COMMON_CTES, *ctes]
+    return "WITH " + ",\n".join(parts) + "\n" + body
+
+
+_COMMON_CTES = """month_lines AS (SELECT *, CAST(date_trunc('month', tgl_referensi) AS DATE) AS month FROM lines),
+targets_in_force AS (
+  SELECT kode_sales, target_month, target_amount, set_at, revisions FROM (
+    SELECT *, row_number() OVER (PARTITION BY kode_sales, target_month ORDER BY set_at DESC, target_amount DESC) AS rn,
+           count(*) OVER (PARTITION BY kode_sales, target_month) AS revisions
+    FROM (SELECT DISTINCT TRIM(kode_sales, ' ') AS kode_sales, target_month, target_amount, set_at FROM sales_targets))
+  WHERE rn = 1),
+monthly_targets AS (SELECT target_month AS month, CAST(sum(target_amount) AS DECIMAL(30,4)) AS target
+                    FROM targets_in_force GROUP BY 1)"""
+
+_TOTALS = """CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(quantity_standart) AS BIGINT) AS quantity_std,
+  CAST(sum(total) AS DECIMAL(30,4)) AS sales, CAST(sum(sub_total_diskon_amount) AS DECIMAL(30,4)) AS discount,
+  CAST(sum(sub_total_net_amount) AS DECIMAL(30,4)) AS net, CAST(sum(pajak_amount) AS DECIMAL(30,4)) AS tax,
+  count(*) AS line_count"""
+
+_SALES = "CAST(sum(total) AS DECIMAL(30,4)) AS sales, count(*) AS line_count"
+
+
+def _pct_sql(part: str, whole: str) -> str:
+    return f"CASE WHEN {whole} <> 0 THEN CAST({part} AS DOUBLE) * 100.0 / CAST({whole} AS DOUBLE) END"
+
+
+_CITY_FILTER = """chosen_names AS (SELECT DISTINCT nama_kota FROM dim_kota_active WHERE kode_kota IN ('KT01', 'KT04')),
+chosen_codes AS (SELECT DISTINCT kode_kota FROM dim_kota_active WHERE nama_kota IN (SELECT nama_kota FROM chosen_names))"""
+
+
+def _top_customers_sql(where: str) -> tuple[str, str]:
+    per = f"""per AS (SELECT kode_konsumen, CAST(sum(total) AS DECIMAL(30,4)) AS sales,
+                 CAST(sum(sub_total_net_amount) AS DECIMAL(30,4)) AS net,
+                 CAST(sum(sub_total_diskon_amount) AS DECIMAL(30,4)) AS discount
+          FROM lines WHERE kode_konsumen IS NOT NULL {where} GROUP BY 1),
+ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY sales DESC NULLS LAST, kode_konsumen ASC) AS INTEGER) AS rank FROM per)"""
+    select = f"""SELECT r.rank, r.kode_konsumen, c.nama_konsumen, r.sales, r.net, r.discount, {_pct_sql('r.discount', 'r.sales')} AS discount_pct
+FROM ranked r LEFT JOIN dim_customer_active c ON c.kode_konsumen = r.kode_konsumen
+WHERE r.rank <= 10"""
+    return per, select
+
+
+DAILY_SALES_TREND_SQL = _sql(f"SELECT tgl_referensi, {_SALES} FROM lines GROUP BY 1")
+DAILY_SALES_IN_RANGE_SQL = _sql(
+    f"SELECT tgl_referensi, {_SALES} FROM lines WHERE tgl_referensi BETWEEN DATE '2025-04-01' AND DATE '2025-06-30' GROUP BY 1"
+)
+MONTHLY_TARGET_ATTAINMENT_SQL = _sql(f"""
+SELECT m.month, m.sales, t.target, {_pct_sql('m.sales', 't.target')} AS attainment_pct
+FROM (SELECT month, CAST(sum(total) AS DECIMAL(30,4)) AS sales FROM month_lines GROUP BY 1) m
+LEFT JOIN monthly_targets t ON t.month = m.month""")
+_TOP_PER, _TOP_SELECT = _top_customers_sql("")
+TOP_CUSTOMERS_SQL = _sql(_TOP_SELECT, "dim_customer", ctes=(_TOP_PER,))
+_TOPF_PER, _TOPF_SELECT = _top_customers_sql(
+    "AND tgl_referensi BETWEEN DATE '2025-04-01' AND DATE '2025-06-30' AND kode_kota IN (SELECT kode_kota FROM chosen_codes)"
+)
+TOP_CUSTOMERS_FILTERED_SQL = _sql(_TOPF_SELECT, "dim_customer", "dim_kota", ctes=(_CITY_FILTER, _TOPF_PER))
+MONTHLY_SALES_BY_PERSON_SQL = _sql("""
+SELECT m.month, m.kode_sales, e.nama_sales, m.sales, m.line_count
+FROM (SELECT month, kode_sales, CAST(sum(total) AS DECIMAL(30,4)) AS sales, count(*) AS line_count
+      FROM month_lines GROUP BY 1, 2) m
+LEFT JOIN dim_employee_sales_active e ON e.kode_sales = m.kode_sales""", "dim_employee_sales")
+SALES_IN_CITIES_SQL = _sql(f"""
+SELECT tgl_referensi, kode_kota, {_SALES} FROM lines WHERE kode_kota IN (SELECT kode_kota FROM chosen_codes) GROUP BY 1, 2""",
+    "dim_kota", ctes=(_CITY_FILTER,))
+SALES_BY_CUSTOMER_SQL = _sql(f"SELECT kode_konsumen, {_TOTALS} FROM lines GROUP BY 1")
+SALES_BY_PRODUCT_SQL = _sql(f"""
+SELECT l.kode_barang, l.satuan, l.satuan_standart, b.nama_jenis_barang, b.quantity_standart AS units_per_pack,
+       l.quantity, l.quantity_std, l.sales, l.discount, l.net, l.tax, l.line_count
+FROM (SELECT kode_barang, satuan, satuan_standart, {_TOTALS} FROM lines GROUP BY 1, 2, 3) l
+LEFT JOIN dim_barang_active b ON b.kode_barang IS NOT DISTINCT FROM l.kode_barang
+  AND b.satuan IS NOT DISTINCT FROM l.satuan AND b.satuan_standart IS NOT DISTINCT FROM l.satuan_standart""", "dim_barang")
+SALES_BY_CITY_SQL = _sql(f"""
+SELECT l.kode_kota, k.nama_kota, l.quantity, l.quantity_std, l.sales, l.discount, l.net, l.tax, l.line_count
+FROM (SELECT kode_kota, {_TOTALS} FROM lines GROUP BY 1) l LEFT JOIN dim_kota_active k ON k.kode_kota = l.kode_kota""",
+    "dim_kota")
+SALES_BY_TAX_CODE_SQL = _sql(f"""
+SELECT l.pajak, p.kategori_pajak, p.persen, l.quantity, l.quantity_std, l.sales, l.discount, l.net, l.tax, l.line_count
+FROM (SELECT pajak, {_TOTALS} FROM lines GROUP BY 1) l LEFT JOIN dim_pajak_active p ON p.pajak = l.pajak""", "dim_pajak")
+SALES_BY_CHANNEL_SQL = _sql(f"""
+SELECT l.kode_panel, p.nama_panel, l.quantity, l.quantity_std, l.sales, l.discount, l.net, l.tax, l.line_count
+FROM (SELECT kode_panel, {_TOTALS} FROM lines GROUP BY 1) l LEFT JOIN dim_panel_active p ON p.kode_panel = l.kode_panel""",
+    "dim_panel")
+DAILY_SALES_BY_CITY_SQL = _sql(f"SELECT tgl_referensi, kode_kota, {_SALES} FROM lines GROUP BY 1, 2")
+MONTHLY_SALES_BY_PERSON_CITY_SQL = _sql(f"SELECT month, kode_sales, kode_kota, {_SALES} FROM month_lines GROUP BY 1, 2, 3")
+MONTH_TO_DATE_ATTAINMENT_SQL = _sql(f"""
+SELECT d.tgl_referensi, d.month, d.mtd_sales, t.target, {_pct_sql('d.mtd_sales', 't.target')} AS mtd_pct
+FROM (SELECT tgl_referensi, month,
+             CAST(sum(sales) OVER (PARTITION BY month ORDER BY tgl_referensi) AS DECIMAL(30,4)) AS mtd_sales
+      FROM (SELECT tgl_referensi, month, sum(total) AS sales FROM month_lines GROUP BY 1, 2)) d
+LEFT JOIN monthly_targets t ON t.month = d.month""")
+PERSON_TARGET_ATTAINMENT_SQL = _sql(f"""
+SELECT COALESCE(s.month, t.month) AS month, COALESCE(s.kode_sales, t.kode_sales) AS kode_sales, s.sales, t.target,
+       {_pct_sql('s.sales', 't.target')} AS attainment_pct
+FROM (SELECT month, kode_sales, CAST(sum(total) AS DECIMAL(30,4)) AS sales FROM month_lines
+      WHERE kode_sales IS NOT NULL GROUP BY 1, 2) s
+FULL OUTER JOIN (SELECT target_month AS month, kode_sales, target_amount AS target FROM targets_in_force
+                 WHERE target_month IN (SELECT DISTINCT month FROM month_lines)) t
+  ON s.month = t.month AND s.kode_sales = t.kode_sales""")
+LATEST_SALES_TARGETS_SQL = "WITH " + _COMMON_CTES.split("monthly_targets AS")[0].rstrip().rstrip(",").replace(
+    "month_lines AS (SELECT *, CAST(date_trunc('month', tgl_referensi) AS DATE) AS month FROM lines),\n", ""
+) + "\nSELECT * FROM targets_in_force"
+SALESPERSON_MONTHLY_RANK_SQL = _sql("""
+SELECT month, kode_sales, sales, CAST(rank() OVER (PARTITION BY month ORDER BY sales DESC NULLS LAST) AS INTEGER) AS sales_rank
+FROM (SELECT month, kode_sales, CAST(sum(total) AS DECIMAL(30,4)) AS sales FROM month_lines
+      WHERE kode_sales IS NOT NULL GROUP BY 1, 2)""")
+CUSTOMER_PURCHASE_SUMMARY_SQL = _sql("""
+SELECT kode_konsumen, min(tgl_referensi) AS first_date, max(tgl_referensi) AS last_date, count(*) AS line_count,
+       count(DISTINCT no_referensi) AS invoice_count, CAST(sum(total) AS DECIMAL(30,4)) AS sales,
+       count(DISTINCT tgl_referensi) AS active_days
+FROM lines WHERE kode_konsumen IS NOT NULL GROUP BY 1""")
+PRODUCT_SALES_RANKING_SQL = _sql("""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY quantity_std DESC NULLS LAST, kode_barang) AS INTEGER) AS rank, kode_barang,
+         quantity_std, sales
+  FROM (SELECT kode_barang, CAST(sum(quantity_standart) AS BIGINT) AS quantity_std, CAST(sum(total) AS DECIMAL(30,4)) AS sales
+        FROM lines WHERE kode_barang IS NOT NULL GROUP BY 1))
+WHERE rank <= 20""")
+TAX_SUMMARY_MONTHLY_SQL = _sql("""
+SELECT month, pajak, CAST(sum(sub_total_net_amount) AS DECIMAL(30,4)) AS net, CAST(sum(pajak_amount) AS DECIMAL(30,4)) AS tax,
+       CAST(sum(sub_total_net_pajak_amount) AS DECIMAL(30,4)) AS gross_with_tax, count(*) AS line_count
+FROM month_lines GROUP BY 1, 2""")
+_DISCOUNTS = ", ".join(
+    f"CAST(sum({c}) AS DECIMAL(30,4)) AS {c}" for c in (
+        "diskon_1_amount", "diskon_2_amount", "diskon_3_amount", "diskon_4_amount", "diskon_5_amount",
+        "diskon_6_amount", "diskon_akhir_amount", "sub_total_diskon_amount")
+)
+DISCOUNT_SUMMARY_MONTHLY_SQL = _sql(f"""
+SELECT *, {_pct_sql('sub_total_diskon_amount', 'sales')} AS discount_pct
+FROM (SELECT month, {_DISCOUNTS}, CAST(sum(total) AS DECIMAL(30,4)) AS sales FROM month_lines GROUP BY 1)""")
+INVOICE_SUMMARY_SQL = _sql("""
+SELECT no_referensi, min(tgl_referensi) AS first_date, max(tgl_referensi) AS last_date,
+       count(DISTINCT kode_konsumen) AS customer_count, count(*) AS line_count, CAST(sum(total) AS DECIMAL(30,4)) AS sales,
+       CAST(sum(sub_total_net_amount) AS DECIMAL(30,4)) AS net, CAST(sum(pajak_amount) AS DECIMAL(30,4)) AS tax,
+       CAST(sum(sub_total_net_pajak_amount) AS DECIMAL(30,4)) AS net_with_tax
+FROM lines WHERE no_referensi IS NOT NULL GROUP BY 1""")
+_WORKDAYS = """cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)),
+workdays AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(*) FILTER (WHERE dayofweek(day) <> 0) AS workdays
+             FROM cal GROUP BY 1)"""
+SALES_PER_WORKDAY_MONTHLY_SQL = _sql("""
+SELECT s.month, s.sales, w.workdays, CAST(s.sales AS DOUBLE) / w.workdays AS sales_per_workday, s.selling_days
+FROM (SELECT month, CAST(sum(total) AS DECIMAL(30,4)) AS sales, count(DISTINCT tgl_referensi) AS selling_days
+      FROM month_lines GROUP BY 1) s LEFT JOIN workdays w ON w.month = s.month""", ctes=(_WORKDAYS,))
+SALES_BY_WEEKDAY_SQL = _sql("""
+SELECT CAST(dayofweek(tgl_referensi) + 1 AS INTEGER) AS day_of_week,
+       ['Minggu', 'Senin', 'Selasa', 'Rabu', 'Kamis', 'Jumat', 'Sabtu'][dayofweek(tgl_referensi) + 1] AS day_of_week_name_id,
+       dayofweek(tgl_referensi) <> 0 AS is_workday, CAST(sum(total) AS DECIMAL(30,4)) AS sales, count(*) AS line_count,
+       count(DISTINCT tgl_referensi) AS selling_days
+FROM lines GROUP BY 1, 2, 3""")
+SALES_CUBE_CITY_CHANNEL_SQL = _sql("""
+SELECT CASE grouping(kode_kota, kode_panel) WHEN 0 THEN 'city_channel' WHEN 1 THEN 'city' WHEN 2 THEN 'channel'
+            ELSE 'total' END AS grouping_level,
+       kode_kota, kode_panel, CAST(sum(total) AS DECIMAL(30,4)) AS sales, count(*) AS line_count
+FROM lines GROUP BY CUBE (kode_kota, kode_panel)""")
+MONTHLY_ACTIVE_CUSTOMERS_SQL = _sql("""
+SELECT m.month,
+       (SELECT count(DISTINCT kode_konsumen) FROM month_lines x WHERE x.month = m.month) AS active_customers,
+       (SELECT count(*) FROM firsts f WHERE f.first_month = m.month) AS new_customers
+FROM (SELECT DISTINCT month FROM month_lines) m""",
+    ctes=("firsts AS (SELECT kode_konsumen, min(month) AS first_month FROM month_lines WHERE kode_konsumen IS NOT NULL GROUP BY 1)",))
+PRODUCT_PRICE_HISTORY_SQL = _sql("""
+SELECT kode_barang, satuan, month, min(harga_unit) AS min_price, max(harga_unit) AS max_price, count(*) AS line_count
+FROM month_lines WHERE kode_barang IS NOT NULL GROUP BY 1, 2, 3""")
+CHANNEL_SHARE_MONTHLY_SQL = _sql(f"""
+SELECT month, kode_panel, sales, {_pct_sql('sales', 'sum(sales) OVER (PARTITION BY month)')} AS share_pct
+FROM (SELECT month, kode_panel, CAST(sum(total) AS DECIMAL(30,4)) AS sales FROM month_lines GROUP BY 1, 2)""")
+APPROX_LINE_VALUE_COUNTS_SQL = _sql("""
+SELECT month, count(sub_total_net_amount) AS n FROM month_lines GROUP BY 1 HAVING count(sub_total_net_amount) > 0""")
