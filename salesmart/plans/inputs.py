@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators.dimensions import DIMENSIONS, dim_date
-from salesmart.operators.ingest import high_water_mark, line_date, stamp_rows, watermark_filter
-from salesmart.operators.scd2 import dimension_mark, scd2_apply, scd2_initial
+from salesmart.operators.ingest import line_date, stamp_rows, watermark_filter
+from salesmart.operators.scd2 import scd2_apply, scd2_initial
 from salesmart.operators.staging import stage_sales
 from salesmart.sources.tables import read_export, read_raw, read_targets
 
@@ -45,9 +46,22 @@ class SalesTables:
         return read_targets(self.spark, self.path("sales_targets"))
 
     @cached_property
+    def marks(self) -> dict[str, dt.date | None]:
+        """High-water marks after a first load over the raw layer, in one aggregation.
+
+        raw_sales: the latest line date. Each dimension: the latest date of a line that
+        carries its code, which is the latest valid_start its first load opens.
+        """
+        aggs = [F.max("tgl_referensi").alias("raw_sales")] + [
+            F.max(F.when(F.col(spec.required).isNotNull(), F.col("tgl_referensi"))).alias(name)
+            for name, spec in DIMENSIONS.items()
+        ]
+        return self.raw_staged.agg(*aggs).first().asDict()
+
+    @property
     def raw_mark(self) -> dt.date | None:
         """Latest line date in the raw layer: the export is loaded after it."""
-        return high_water_mark(self.raw, line_date())
+        return self.marks["raw_sales"]
 
     @cached_property
     def new_raw_rows(self) -> DataFrame:
@@ -72,8 +86,7 @@ class SalesTables:
     def current_dimension(self, name: str, null_safe: bool = False) -> DataFrame:
         """A dimension after its first load over raw and the incremental update."""
         initial = self.initial_dimension(name)
-        mark = dimension_mark(initial)
-        return scd2_apply(self.lines, initial, DIMENSIONS[name], mark=mark, null_safe=null_safe)
+        return scd2_apply(self.lines, initial, DIMENSIONS[name], mark=self.marks[name], null_safe=null_safe)
 
     def calendar(self) -> DataFrame:
         return dim_date(self.spark)

@@ -122,7 +122,7 @@ class Warehouse:
     def dimension_mark(self, name: str) -> dt.date | None:
         return dimension_mark(self.read(name))
 
-    def load_fact(self, batch: DataFrame | None = None) -> None:
+    def load_fact(self, batch: DataFrame | None = None, mark: dt.date | None = None) -> None:
         """First load of the fact, or a merge of the lines dated after its mark.
 
         New lines usually carry new ids, so the merge appends a segment. Only when some
@@ -132,7 +132,7 @@ class Warehouse:
         if not store.exists():
             store.replace(fact_projection(self.staged()))
             return
-        mark = self.fact_mark()
+        mark = mark if mark is not None else self.fact_mark()
         source = batch if batch is not None else self.staged(after=mark)
         self.merge_fact_rows(fact_delta(source, mark))
 
@@ -154,7 +154,9 @@ class Warehouse:
         else:
             store.replace(merge_upsert(fact, delta, "unique_key"))
 
-    def load_dimension(self, name: str, batch: DataFrame | None = None, null_safe: bool = False) -> None:
+    def load_dimension(
+        self, name: str, batch: DataFrame | None = None, null_safe: bool = False, mark: dt.date | None = None
+    ) -> None:
         """First load of a type 2 dimension, or an update written only when it changes something."""
         spec = DIMENSIONS[name]
         store = self.tables[name]
@@ -162,7 +164,7 @@ class Warehouse:
             store.replace(scd2_initial(self.staged(), spec))
             return
         existing = store.read()
-        mark = dimension_mark(existing)
+        mark = mark if mark is not None else dimension_mark(existing)
         source = batch if batch is not None else self.staged(after=mark)
         changes = scd2_changes(source, existing, spec, mark=mark, null_safe=null_safe).checkpoint()
         if not changes.isEmpty():
@@ -175,15 +177,18 @@ class Warehouse:
         """Rebuild the packaging table whole from every staged line."""
         self.tables["dim_barang_kemasan"].replace(dim_barang_kemasan(self.staged()))
 
-    def _shared_batch(self) -> DataFrame | None:
-        """On an incremental run, the staged lines after the lowest table mark, checkpointed
-        once for the fact and the six dimensions."""
-        marks = []
-        for name in ("fact_transaction", *DIMENSIONS):
-            if not self.tables[name].exists():
-                return None
-            marks.append(self.fact_mark() if name == "fact_transaction" else self.dimension_mark(name))
-        known = [m for m in marks if m is not None]
+    def table_marks(self) -> dict[str, dt.date | None] | None:
+        """Marks of the fact and the six dimensions, or None while any is not loaded yet."""
+        if not all(self.tables[n].exists() for n in ("fact_transaction", *DIMENSIONS)):
+            return None
+        marks = {"fact_transaction": self.fact_mark()}
+        marks.update({name: self.dimension_mark(name) for name in DIMENSIONS})
+        return marks
+
+    def _shared_batch(self, marks: dict[str, dt.date | None]) -> DataFrame:
+        """The staged lines after the lowest table mark, checkpointed once because the fact
+        and the six dimensions all read them."""
+        known = [m for m in marks.values() if m is not None]
         lowest = min(known) if len(known) == len(marks) else None
         return self.staged(after=lowest).checkpoint()
 
@@ -193,10 +198,16 @@ class Warehouse:
             self.load_raw(src, cutoff=cutoff)
         if full_refresh:
             return self.full_refresh()
-        batch = self._shared_batch()
-        self.load_fact(batch)
-        for name in DIMENSIONS:
-            self.load_dimension(name, batch)
+        marks = self.table_marks()
+        if marks is None:
+            self.load_fact()
+            for name in DIMENSIONS:
+                self.load_dimension(name)
+        else:
+            batch = self._shared_batch(marks)
+            self.load_fact(batch, mark=marks["fact_transaction"])
+            for name in DIMENSIONS:
+                self.load_dimension(name, batch, mark=marks[name])
         self.load_calendar()
         return self.row_counts(("raw_sales", *WAREHOUSE_TABLES))
 
@@ -210,15 +221,17 @@ class Warehouse:
         return self.row_counts(WAREHOUSE_TABLES)
 
     def row_counts(self, names: tuple[str, ...]) -> DataFrame:
-        """table_name, row_count and active_rows (NULL for tables without versions)."""
-        rows = []
+        """table_name, row_count and active_rows (NULL for tables without versions), in one job."""
+        parts = []
         for name in names:
             df = self.read(name)
-            if "is_active" in df.columns:
-                r = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_active")).alias("a")).first()
-                rows.append((name, r["n"], r["a"]))
-            else:
-                rows.append((name, df.count(), None))
+            active = F.count_if(F.col("is_active")) if "is_active" in df.columns else F.lit(None).cast("bigint")
+            parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), active.alias("active_rows")).select(
+                F.lit(name).alias("table_name"), "row_count", "active_rows"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        rows = [tuple(r) for r in out.collect()]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint, active_rows bigint")
 
     def marks(self) -> DataFrame:
