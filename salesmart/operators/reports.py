@@ -434,3 +434,22 @@ def monthly_sales_forecast(lines: DataFrame, targets: DataFrame, history_months:
     )
     out = forecast.join(tgt, ["kode_sales", "forecast_month"], "left")
     return out.withColumn("forecast_pct_of_target", _pct(F.col("forecast_sales"), F.col("target")))
+
+
+def returns_by_month(lines: DataFrame) -> DataFrame:
+    """Sales and returns per month by line kind (ref JUAL or RETUR, any case).
+
+    Returns carry negative amounts, so net_sales is the plain sum of all lines and
+    return_rate_pct is the returned amount as a share of gross sales.
+    """
+    kind = F.upper(F.col("ref"))
+    total = F.col("total")
+    agg = with_month(lines).groupBy("month").agg(
+        F.count_if(kind == "JUAL").alias("sale_lines"),
+        F.count_if(kind == "RETUR").alias("return_lines"),
+        F.count_if(kind.isNull() | ~kind.isin("JUAL", "RETUR")).alias("other_lines"),
+        F.sum(F.when(kind == "JUAL", total)).cast(SUM_TYPE).alias("gross_sales"),
+        F.sum(F.when(kind == "RETUR", total)).cast(SUM_TYPE).alias("returns"),
+        _sum("total", "net_sales"),
+    )
+    return agg.withColumn("return_rate_pct", _pct(-F.col("returns"), F.col("gross_sales")))

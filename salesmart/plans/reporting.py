@@ -159,6 +159,11 @@ def channel_share_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return R.channel_share_monthly(SalesTables(spark, folder).lines)
 
 
+def returns_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales, returns and return rate over the loaded lines."""
+    return R.returns_by_month(SalesTables(spark, folder).lines)
+
+
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     t = SalesTables(spark, folder)
     return R.monthly_sales_forecast(t.lines, t.targets)
@@ -362,3 +367,12 @@ SELECT month, kode_panel, sales, {_pct_sql('sales', 'sum(sales) OVER (PARTITION
 FROM (SELECT month, kode_panel, CAST(sum(total) AS DECIMAL(30,4)) AS sales FROM month_lines GROUP BY 1, 2)""")
 APPROX_LINE_VALUE_COUNTS_SQL = _sql("""
 SELECT month, count(sub_total_net_amount) AS n FROM month_lines GROUP BY 1 HAVING count(sub_total_net_amount) > 0""")
+RETURNS_BY_MONTH_SQL = _sql(f"""
+SELECT *, {_pct_sql('-returns', 'gross_sales')} AS return_rate_pct
+FROM (SELECT month, count(*) FILTER (WHERE upper(ref) = 'JUAL') AS sale_lines,
+             count(*) FILTER (WHERE upper(ref) = 'RETUR') AS return_lines,
+             count(*) FILTER (WHERE ref IS NULL OR upper(ref) NOT IN ('JUAL', 'RETUR')) AS other_lines,
+             CAST(sum(total) FILTER (WHERE upper(ref) = 'JUAL') AS DECIMAL(30,4)) AS gross_sales,
+             CAST(sum(total) FILTER (WHERE upper(ref) = 'RETUR') AS DECIMAL(30,4)) AS returns,
+             CAST(sum(total) AS DECIMAL(30,4)) AS net_sales
+      FROM month_lines GROUP BY 1)""")
