@@ -13,9 +13,9 @@ from salesmart.operators.scd2 import scd2_initial
 from salesmart.operators.staging import stage_sales
 from salesmart.operators.star import point_in_time_join
 from salesmart.plans.backfill import backfill_history
-from salesmart.plans.inputs import SalesTables
+from salesmart.plans.inputs import LINES_CTE_SQL, STAGED_RAW_SQL, SalesTables, dimension_ctes_sql
 from salesmart.plans.loading import refreshed_warehouse
-from salesmart.schemas import STG_SCHEMA
+from salesmart.schemas import EXPORT_NAMES, STG_SCHEMA
 from salesmart.sources.store import SegmentTable
 from salesmart.sources.tables import scratch_dir
 
@@ -79,3 +79,52 @@ def star_join_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_code_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_codes(SalesTables(spark, folder).raw_staged)
+
+
+# -- reference SQL (DuckDB, over views raw_sales, src_sales) ----------------------------------
+
+DUPLICATE_SOURCE_LINES_SQL = f"""
+SELECT min(unique_key) AS first_unique_key, count(*) AS copies, no_urut, no_ref, tgl_ref
+FROM raw_sales GROUP BY ALL_EXPORT_COLUMNS HAVING count(*) > 1""".replace(
+    "ALL_EXPORT_COLUMNS", ", ".join(EXPORT_NAMES))
+
+AMOUNT_CONSISTENCY_CHECK_SQL = f"""WITH stg_raw AS (
+{STAGED_RAW_SQL}
+),
+checks AS (
+  SELECT unique_key,
+    COALESCE(sub_total_amount <> total - sub_total_diskon_amount, false) AS bad_subtotal,
+    COALESCE(sub_total_diskon_amount <> diskon_1_amount + diskon_2_amount + diskon_3_amount + diskon_4_amount
+             + diskon_5_amount + diskon_6_amount, false) AS bad_discounts,
+    COALESCE(sub_total_net_amount <> sub_total_amount - diskon_akhir_amount, false) AS bad_net
+  FROM stg_raw)
+SELECT unique_key, concat_ws(',', CASE WHEN bad_subtotal THEN 'subtotal' END, CASE WHEN bad_discounts THEN 'discounts' END,
+                             CASE WHEN bad_net THEN 'net' END) AS failed
+FROM checks WHERE bad_subtotal OR bad_discounts OR bad_net"""
+
+ORPHAN_CODES_SQL = "WITH " + ",\n".join(
+    [LINES_CTE_SQL] + [dimension_ctes_sql(d) for d in
+                       ("dim_customer", "dim_employee_sales", "dim_pajak", "dim_kota", "dim_panel")]
+) + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{label}' AS dimension, {code} AS code, count(*) AS line_count, CAST(sum(total) AS DECIMAL(30,4)) AS sales
+FROM lines WHERE {code} IS NULL OR {code} NOT IN (SELECT {code} FROM {dim}_active WHERE {code} IS NOT NULL) GROUP BY 2"""
+    for label, code, dim in (
+        ("customer", "kode_konsumen", "dim_customer"), ("salesperson", "kode_sales", "dim_employee_sales"),
+        ("tax", "pajak", "dim_pajak"), ("city", "kode_kota", "dim_kota"), ("channel", "kode_panel", "dim_panel"))
+)
+
+UNIT_CONVERSION_CHECK_SQL = f"""WITH stg_raw AS (
+{STAGED_RAW_SQL}
+),
+lines AS (SELECT * FROM stg_raw),
+{dimension_ctes_sql("dim_barang")},
+checked AS (
+  SELECT l.unique_key, l.kode_barang, l.satuan,
+         TRY_CAST(trunc(l.quantity_standart::DOUBLE / l.quantity) AS INTEGER) AS line_pack,
+         l.quantity_standart % l.quantity <> 0 AS fraction, b.quantity_standart AS dim_pack
+  FROM stg_raw l LEFT JOIN dim_barang_initial b
+    ON b.kode_barang IS NOT DISTINCT FROM l.kode_barang AND b.satuan IS NOT DISTINCT FROM l.satuan
+   AND b.satuan_standart IS NOT DISTINCT FROM l.satuan_standart
+  WHERE l.kode_barang IS NOT NULL AND l.quantity IS NOT NULL AND l.quantity_standart IS NOT NULL AND l.quantity <> 0)
+SELECT unique_key, kode_barang, satuan, line_pack, dim_pack FROM checked
+WHERE fraction OR dim_pack IS NULL OR line_pack <> dim_pack"""

@@ -142,17 +142,23 @@ class Warehouse:
         The rows are checkpointed once. If none of their ids is in the fact yet, they are
         appended as a segment; otherwise the fact is rewritten with them replacing their
         namesakes, which leaves a replayed batch's rows exactly as they were.
+
+        An id is minted once per raw line and raw lines are never rewritten, so a fact row
+        with a delta row's id has that row's date: the id check reads only the month
+        folders the delta covers (at most one value per calendar month is collected).
         """
         store = self.tables["fact_transaction"]
         delta = rows.checkpoint()
-        if delta.isEmpty():
+        months = [r[0] for r in delta.select(month_start(F.col("tgl_referensi"))).distinct().collect()]
+        if not months:
             return
-        fact = store.read()
-        clash = fact.select("unique_key").join(delta.select("unique_key"), "unique_key", "left_semi")
+        fact = store.read(hidden=True)
+        candidates = fact.filter(F.col("tgl_month").isin(months)).select("unique_key")
+        clash = candidates.join(delta.select("unique_key"), "unique_key", "left_semi")
         if clash.isEmpty():
             store.append(delta)
         else:
-            store.replace(merge_upsert(fact, delta, "unique_key"))
+            store.replace(merge_upsert(fact.drop("tgl_month"), delta, "unique_key"))
 
     def load_dimension(
         self, name: str, batch: DataFrame | None = None, null_safe: bool = False, mark: dt.date | None = None
