@@ -16,6 +16,11 @@ def surrogate_key(*cols: Column | str) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
+def hash_key(df, cols: list[str], out: str):
+    """Add `out`, the surrogate key of `cols` (see `surrogate_key`)."""
+    return df.withColumn(out, surrogate_key(*cols))
+
+
 def version_key(key_cols: list[str], start: Column | str) -> Column:
     """Stable id of one dimension version: a hash of its natural key and start.
 

@@ -118,21 +118,23 @@ CALENDAR_START = dt.date(2020, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
 
 
-def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
-    """One row per day from start to end, both included, ordered by day.
+def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per day from start to end, both included, as `date_day`.
 
-    Besides the Indonesian month and day names and the workday flag it carries the
-    usual calendar attributes: neighbours, the same day a year (and 364 days) earlier,
-    ISO and Sunday-based weeks, and the bounds of week, month, quarter and year.
-    Built from `spark.range`, so the day spine is generated in parallel.
+    Built from `spark.range`, so the days are generated in parallel, not on the driver.
     """
     days = (end - start).days + 1
+    return spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day"))
+
+
+def calendar_attributes(df: DataFrame) -> DataFrame:
+    """Neighbouring days, the same day a year (and 364 days) earlier, Sunday-based and ISO
+    weeks, and the bounds of week, month, quarter and year of `date_day`."""
     d = F.col("date_day")
-    spine = spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day"))
     week_start = F.date_sub(d, F.dayofweek(d) - 1)
     iso_week_start = F.date_sub(d, F.weekday(d))
-    return spine.select(
-        d,
+    return df.select(
+        "*",
         F.date_sub(d, 1).alias("prior_date_day"),
         F.date_add(d, 1).alias("next_date_day"),
         F.add_months(d, -12).alias("prior_year_date_day"),
@@ -159,7 +161,25 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
         F.year(d).alias("year_number"),
         F.trunc(d, "year").alias("year_start_date"),
         F.date_sub(F.add_months(F.trunc(d, "year"), 12), 1).alias("year_end_date"),
-        cal.month_name_id(d).alias("month_name_id"),
-        cal.day_name_id(d).alias("day_of_week_name_id"),
-        cal.is_workday(d).alias("is_workday"),
-    ).orderBy("date_day")
+    )
+
+
+def calendar_labels(df: DataFrame) -> DataFrame:
+    """Indonesian month name and day name of `date_day`."""
+    d = F.col("date_day")
+    return df.withColumns({"month_name_id": cal.month_name_id(d), "day_of_week_name_id": cal.day_name_id(d)})
+
+
+def workday_flag(df: DataFrame) -> DataFrame:
+    """is_workday: every day but Sunday; Saturday works and there is no holiday list."""
+    return df.withColumn("is_workday", cal.is_workday(F.col("date_day")))
+
+
+def calendar_sorted(df: DataFrame) -> DataFrame:
+    return df.orderBy("date_day")
+
+
+def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    """The calendar: one row per day from start to end, both included, ordered by day,
+    with Indonesian labels and the workday flag (4,018 rows by default)."""
+    return calendar_sorted(workday_flag(calendar_labels(calendar_attributes(date_spine(spark, start, end)))))

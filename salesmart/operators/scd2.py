@@ -75,6 +75,12 @@ def candidate_lines(lines: DataFrame, spec: DimensionSpec, after: dt.date | None
     return selected.select(*attrs, DATE, "no_urut", "unique_key")
 
 
+def open_versions(df: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Turn candidate lines into open versions: sgt_key, the attributes, valid_start (the
+    line's date at 00:00 UTC), a NULL valid_end and is_active true."""
+    return df.select(*_open([F.col(c) for c in spec.columns], spec.key, F.col(DATE)))
+
+
 def _open(row_cols: list[Column], key: tuple[str, ...], date_col: Column) -> list[Column]:
     return [
         version_key(list(key), date_col).alias("sgt_key"),
@@ -90,8 +96,7 @@ def scd2_initial(lines: DataFrame, spec: DimensionSpec) -> DataFrame:
 
     valid_start is that line's date, so the first load keeps no earlier history.
     """
-    newest = latest_per_key(candidate_lines(lines, spec), spec.key)
-    return newest.select(*_open([F.col(c) for c in spec.columns], spec.key, F.col(DATE)))
+    return open_versions(latest_per_key(candidate_lines(lines, spec), spec.key), spec)
 
 
 def dimension_mark(existing: DataFrame) -> dt.date | None:
@@ -150,6 +155,21 @@ def scd2_changes(
     return joined.select(F.inline(F.filter(versions, lambda v: v.isNotNull())))
 
 
+def scd2_new_or_changed(changes: DataFrame) -> DataFrame:
+    """The versions a load opens (new keys and changed keys)."""
+    return changes.filter(F.col("is_active"))
+
+
+def scd2_close_versions(changes: DataFrame) -> DataFrame:
+    """The versions a load closes, with valid_end set to the new version's start."""
+    return changes.filter(~F.col("is_active"))
+
+
+def scd2_change_set(closed: DataFrame, opened: DataFrame) -> DataFrame:
+    """Closed and opened versions together, the rows a load merges on sgt_key."""
+    return closed.unionByName(opened)
+
+
 def merge_versions(existing: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert changed versions into the dimension on sgt_key; nothing is deleted."""
     kept = existing.join(changes.select("sgt_key"), "sgt_key", "left_anti")

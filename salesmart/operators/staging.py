@@ -18,20 +18,45 @@ def raw_text(df: DataFrame, column: ExportColumn) -> Column:
     return as_text(F.col(column.source), column.source_type)
 
 
-def staged_value(df: DataFrame, column: ExportColumn, strict_mode: bool = False) -> Column:
-    """The cleaned, typed value of one export column."""
-    raw = F.col(column.source)
-    if column.rule in ("text", "upper"):
-        value = clean_text(raw, upper=column.rule == "upper")
-    elif column.rule == "date":
-        value = parse_date(raw)
-    else:
-        value = parse_number(raw_text(df, column), column.type)
-    if strict_mode and column.rule in ("date", "number"):
-        value = strict(value, raw_text(df, column), column.source)
-    if column.default is not None:
-        value = F.coalesce(value, F.lit(column.default))
-    return value.alias(column.name)
+def clean_strings(df: DataFrame, cols: list[str], upper_cols: list[str] = ()) -> DataFrame:
+    """Trim spaces (tabs stay) and turn blanks into NULL; upper-case `upper_cols` too."""
+    upper = set(upper_cols)
+    return df.withColumns({c: clean_text(F.col(c), upper=c in upper) for c in [*cols, *upper_cols]})
+
+
+def clean_numbers(df: DataFrame, types: dict[str, str], strict_mode: bool = False) -> DataFrame:
+    """Read number columns (float or text) as the given types.
+
+    Floats are read through their shortest decimal text; commas are removed; decimals
+    round half away from zero; integers must be whole. Junk, NaN, blanks and overflow
+    become NULL, or raise with strict_mode.
+    """
+    out = {}
+    for c, target in types.items():
+        text = as_text(F.col(c), df.schema[c].dataType)
+        value = parse_number(text, target)
+        out[c] = strict(value, text, c) if strict_mode else value
+    return df.withColumns(out)
+
+
+def parse_dates(df: DataFrame, cols: list[str], strict_mode: bool = False) -> DataFrame:
+    """Read day/month/four-digit-year text columns as dates; unreadable text is NULL."""
+    out = {}
+    for c in cols:
+        value = parse_date(F.col(c))
+        out[c] = strict(value, F.col(c), c) if strict_mode else value
+    return df.withColumns(out)
+
+
+def fill_defaults(df: DataFrame, defaults: dict[str, str]) -> DataFrame:
+    """Replace NULLs after cleaning with a default per column."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str], head: list[str] = (), tail: list[str] = ()) -> DataFrame:
+    """`head` columns, every mapped column under its new name in mapping order, then `tail`."""
+    renamed = [F.col(f"`{old}`").alias(new) for old, new in mapping.items()]
+    return df.select(*[F.col(c) for c in head], *renamed, *[F.col(c) for c in tail])
 
 
 def stage_sales(raw: DataFrame, strict_mode: bool = False) -> DataFrame:
@@ -42,11 +67,24 @@ def stage_sales(raw: DataFrame, strict_mode: bool = False) -> DataFrame:
     N/A. Numbers lose their commas and are cast exactly; dates read as day/month/year.
     With strict_mode a present value that fails its rule raises instead of becoming NULL.
     Export rows, which have no id or load time yet, get NULL in those two columns.
+
+    The steps are separate projections; the optimizer collapses them into one, so the
+    whole relation is a single projection over the scan.
     """
-    cols = [staged_value(raw, c, strict_mode) for c in EXPORT_COLUMNS]
-    key = F.col("unique_key") if "unique_key" in raw.columns else F.lit(None).cast("string").alias("unique_key")
-    load_at = F.col("load_at") if "load_at" in raw.columns else F.lit(None).cast("timestamp").alias("load_at")
-    return raw.select(key, *cols, load_at)
+    df = raw
+    if "unique_key" not in df.columns:
+        df = df.withColumn("unique_key", F.lit(None).cast("string"))
+    if "load_at" not in df.columns:
+        df = df.withColumn("load_at", F.lit(None).cast("timestamp"))
+    df = clean_strings(
+        df,
+        [c.source for c in EXPORT_COLUMNS if c.rule == "text"],
+        [c.source for c in EXPORT_COLUMNS if c.rule == "upper"],
+    )
+    df = clean_numbers(df, {c.source: c.type for c in EXPORT_COLUMNS if c.rule == "number"}, strict_mode)
+    df = parse_dates(df, [c.source for c in EXPORT_COLUMNS if c.rule == "date"], strict_mode)
+    df = fill_defaults(df, {c.source: c.default for c in EXPORT_COLUMNS if c.default is not None})
+    return rename_columns(df, {c.source: c.name for c in EXPORT_COLUMNS}, head=["unique_key"], tail=["load_at"])
 
 
 def publish_view(staged: DataFrame, name: str = "stg_sales") -> DataFrame:

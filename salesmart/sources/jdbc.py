@@ -73,3 +73,12 @@ def layer_row_count(spark: SparkSession, url: str, table: str, properties: dict[
     """Row count of a database table, computed by the database."""
     q = f"(SELECT COUNT(*) AS n FROM {table}) c"
     return int(spark.read.format("jdbc").options(url=url, dbtable=q, **(properties or {})).load().select(F.col("n")).first()[0])
+
+
+def jdbc_io(
+    spark: SparkSession, url: str, table: str, df: DataFrame | None = None, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Read a layer from a database table, or, given `df`, write it there and read it back."""
+    if df is not None:
+        write_jdbc(df, url, table, mode="overwrite", properties=properties)
+    return read_jdbc(spark, url, table, properties=properties)
