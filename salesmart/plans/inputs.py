@@ -100,14 +100,15 @@ _NUMBER_RE = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 _DATE_RE = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
 
 
-def _sql_float_text(c: str) -> str:
+def float_text_sql(c: str) -> str:
     """Shortest decimal text of a 4-byte float: the fewest decimals that read back as it."""
     d = f"CAST({c} AS DOUBLE)"
     tries = " ".join(f"WHEN CAST(ROUND_EVEN({d}, {k}) AS FLOAT) = {c} THEN ROUND_EVEN({d}, {k})" for k in range(10))
-    return f"CAST(CASE {tries} ELSE {d} END AS VARCHAR)"
+    special = f"WHEN isnan({d}) THEN 'NaN' WHEN {d} = 'infinity'::DOUBLE THEN 'Infinity' WHEN {d} = '-infinity'::DOUBLE THEN '-Infinity'"
+    return f"CASE {special} ELSE CAST(CASE {tries} ELSE {d} END AS VARCHAR) END"
 
 
-def _sql_staged(column) -> str:
+def staged_column_sql(column) -> str:
     c = f'"{column.source}"'
     if column.rule in ("text", "upper"):
         e = f"TRIM({c}, ' ')"
@@ -118,7 +119,7 @@ def _sql_staged(column) -> str:
         t = f"TRIM({c}, ' ')"
         e = f"CASE WHEN regexp_full_match({t}, '{_DATE_RE}') THEN CAST(TRY_STRPTIME({t}, '%d/%m/%Y') AS DATE) END"
     else:
-        text = c if column.source_type == "string" else _sql_float_text(c)
+        text = c if column.source_type == "string" else float_text_sql(c)
         s = f"REPLACE(TRIM({text}, ' '), ',', '')"
         ok = f"regexp_full_match({s}, '{_NUMBER_RE}')"
         if column.type.startswith("decimal"):
@@ -137,7 +138,7 @@ def _staged_select(table: str, with_ids: bool) -> str:
 
     head = "unique_key" if with_ids else "CAST(NULL AS VARCHAR) AS unique_key"
     tail = "load_at" if with_ids else "CAST(NULL AS TIMESTAMPTZ) AS load_at"
-    cols = ",\n  ".join(_sql_staged(c) for c in EXPORT_COLUMNS)
+    cols = ",\n  ".join(staged_column_sql(c) for c in EXPORT_COLUMNS)
     return f"SELECT {head},\n  {cols},\n  {tail}\nFROM {table}"
 
 

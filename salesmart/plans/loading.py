@@ -14,15 +14,19 @@ from salesmart.operators.ingest import late_lines as late_export_lines
 from salesmart.operators.quality import quality_report as run_checks
 from salesmart.operators.staging import invalid_values, publish_view, stage_sales
 from salesmart.plans.inputs import (
+    LINES_CTE_SQL,
     STAGED_RAW_SQL,
     STAGED_SRC_SQL,
     SalesTables,
+    dimension_ctes_sql,
+    float_text_sql,
+    staged_column_sql,
     incremental_dimension_sql,
     initial_dimension_sql,
 )
 from salesmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from salesmart.sources.tables import check_source_schemas, scratch_dir
-from salesmart.schemas import FACT_COLUMNS, SRC_SCHEMA
+from salesmart.schemas import EXPORT_COLUMNS, FACT_COLUMNS, SRC_SCHEMA
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
@@ -264,3 +268,68 @@ stg_src AS (
 SELECT tgl_referensi, count(*) AS line_count, CAST(sum(total) AS DECIMAL(30,4)) AS sales
 FROM stg_src WHERE tgl_referensi <= (SELECT max(tgl_referensi) FROM stg_raw)
 GROUP BY 1"""
+
+
+def _invalid_values_sql() -> str:
+    checked = [c for c in EXPORT_COLUMNS if c.rule in ("number", "date")]
+    parts = []
+    for c in checked:
+        text = f'"{c.source}"' if c.source_type == "string" else float_text_sql(f'"{c.source}"')
+        value = staged_column_sql(c).rsplit(" AS ", 1)[0]
+        parts.append(
+            f"SELECT unique_key, '{c.source}' AS column_name, {text} AS raw_value FROM raw_sales "
+            f"WHERE {text} IS NOT NULL AND TRIM({text}, ' ') <> '' AND ({value}) IS NULL"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+STAGING_INVALID_VALUES_SQL = _invalid_values_sql()
+
+DIM_BARANG_KEMASAN_SQL = f"""WITH stg_raw AS (
+{STAGED_RAW_SQL}
+)
+SELECT md5(concat_ws(chr(31), COALESCE(kode_barang, '_dbt_utils_surrogate_key_null_'),
+                     COALESCE(satuan, '_dbt_utils_surrogate_key_null_'),
+                     COALESCE(nama_jenis_barang, '_dbt_utils_surrogate_key_null_'), '')) AS sgt_key,
+       md5(concat_ws('-', COALESCE(kode_barang, '_dbt_utils_surrogate_key_null_'),
+                     COALESCE(satuan, '_dbt_utils_surrogate_key_null_'),
+                     COALESCE(satuan_standart, '_dbt_utils_surrogate_key_null_'))) AS id,
+       no_urut, kode_barang, nama_jenis_barang, satuan, satuan_standart,
+       CASE WHEN quantity <> 0 THEN TRY_CAST(trunc(quantity_standart::DOUBLE / quantity) AS INTEGER) END AS quantity_standart,
+       harga_unit
+FROM (SELECT *, row_number() OVER (PARTITION BY kode_barang, satuan, nama_jenis_barang
+                                   ORDER BY no_urut DESC NULLS FIRST, unique_key DESC NULLS FIRST) AS rn
+      FROM stg_raw WHERE kode_barang IS NOT NULL)
+WHERE rn = 1"""
+
+_DIMS = ("dim_customer", "dim_barang", "dim_employee_sales", "dim_kota", "dim_pajak", "dim_panel")
+
+HIGH_WATER_MARKS_SQL = f"""WITH stg_raw AS (
+{STAGED_RAW_SQL}
+)
+SELECT 'raw_sales' AS table_name, max(tgl_referensi) AS mark FROM stg_raw
+UNION ALL SELECT 'fact_transaction', max(tgl_referensi) FROM stg_raw
+UNION ALL SELECT 'dim_customer', max(tgl_referensi) FILTER (WHERE kode_konsumen IS NOT NULL) FROM stg_raw
+UNION ALL SELECT 'dim_barang', max(tgl_referensi) FILTER (WHERE kode_barang IS NOT NULL) FROM stg_raw
+UNION ALL SELECT 'dim_employee_sales', max(tgl_referensi) FILTER (WHERE kode_sales IS NOT NULL) FROM stg_raw
+UNION ALL SELECT 'dim_kota', max(tgl_referensi) FILTER (WHERE kode_kota IS NOT NULL) FROM stg_raw
+UNION ALL SELECT 'dim_pajak', max(tgl_referensi) FILTER (WHERE pajak IS NOT NULL) FROM stg_raw
+UNION ALL SELECT 'dim_panel', max(tgl_referensi) FILTER (WHERE kode_panel IS NOT NULL) FROM stg_raw"""
+
+WAREHOUSE_REFRESH_SQL = "WITH " + ",\n".join([LINES_CTE_SQL] + [dimension_ctes_sql(d) for d in _DIMS]) + """
+SELECT 'raw_sales' AS table_name, count(*) AS row_count, CAST(NULL AS BIGINT) AS active_rows FROM lines
+UNION ALL SELECT 'fact_transaction', count(*), NULL FROM lines
+""" + "".join(
+    f"UNION ALL SELECT '{d}', count(*), count(*) FILTER (WHERE is_active) FROM {d}\n" for d in _DIMS
+) + "UNION ALL SELECT 'dim_date', 4018, NULL"
+
+WAREHOUSE_FULL_REFRESH_SQL = f"""WITH {LINES_CTE_SQL}
+SELECT 'fact_transaction' AS table_name, count(*) AS row_count, CAST(NULL AS BIGINT) AS active_rows FROM lines
+UNION ALL SELECT 'dim_customer', count(DISTINCT kode_konsumen), count(DISTINCT kode_konsumen) FROM lines
+UNION ALL SELECT 'dim_barang', count(*), count(*) FROM (SELECT DISTINCT kode_barang, satuan, satuan_standart FROM lines
+                                                    WHERE kode_barang IS NOT NULL)
+UNION ALL SELECT 'dim_employee_sales', count(DISTINCT kode_sales), count(DISTINCT kode_sales) FROM lines
+UNION ALL SELECT 'dim_kota', count(DISTINCT kode_kota), count(DISTINCT kode_kota) FROM lines
+UNION ALL SELECT 'dim_pajak', count(DISTINCT pajak), count(DISTINCT pajak) FROM lines
+UNION ALL SELECT 'dim_panel', count(DISTINCT kode_panel), count(DISTINCT kode_panel) FROM lines
+UNION ALL SELECT 'dim_date', 4018, NULL"""

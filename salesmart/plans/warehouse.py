@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions.calendar import month_start
+from salesmart.functions.calendar import month_start, utc_date
 from salesmart.operators.dimensions import DIMENSIONS, dim_barang_kemasan, dim_date
 from salesmart.operators.fact import fact_delta, fact_projection, merge_upsert
 from salesmart.operators.ingest import initial_cutoff, line_date, stamp_rows, watermark_filter
@@ -184,12 +184,22 @@ class Warehouse:
         self.tables["dim_barang_kemasan"].replace(dim_barang_kemasan(self.staged()))
 
     def table_marks(self) -> dict[str, dt.date | None] | None:
-        """Marks of the fact and the six dimensions, or None while any is not loaded yet."""
-        if not all(self.tables[n].exists() for n in ("fact_transaction", *DIMENSIONS)):
+        """Marks of the fact and the six dimensions in one job, or None while any table is
+        not loaded yet. The fact's mark reads only its newest month folder."""
+        names = ("fact_transaction", *DIMENSIONS)
+        if not all(self.tables[n].exists() for n in names):
             return None
-        marks = {"fact_transaction": self.fact_mark()}
-        marks.update({name: self.dimension_mark(name) for name in DIMENSIONS})
-        return marks
+        fact = self.tables["fact_transaction"].read(hidden=True)
+        newest_month = fact.agg(F.max("tgl_month")).scalar()
+        parts = [fact.filter(F.col("tgl_month") == newest_month).agg(F.max("tgl_referensi").alias("mark"))
+                 .select(F.lit("fact_transaction").alias("name"), "mark")]
+        for name in DIMENSIONS:
+            parts.append(self.read(name).agg(F.max(utc_date(F.col("valid_start"))).alias("mark"))
+                         .select(F.lit(name).alias("name"), "mark"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return {r["name"]: r["mark"] for r in out.collect()}
 
     def _shared_batch(self, marks: dict[str, dt.date | None]) -> DataFrame:
         """The staged lines after the lowest table mark, checkpointed once because the fact
