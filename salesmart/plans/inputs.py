@@ -104,7 +104,9 @@ def float_text_sql(c: str) -> str:
     """Shortest decimal text of a 4-byte float: the fewest decimals that read back as it."""
     d = f"CAST({c} AS DOUBLE)"
     tries = " ".join(f"WHEN CAST(ROUND_EVEN({d}, {k}) AS FLOAT) = {c} THEN ROUND_EVEN({d}, {k})" for k in range(10))
-    special = f"WHEN isnan({d}) THEN 'NaN' WHEN {d} = 'infinity'::DOUBLE THEN 'Infinity' WHEN {d} = '-infinity'::DOUBLE THEN '-Infinity'"
+    spelled = f"lower(CAST({c} AS VARCHAR))"
+    special = (f"WHEN {spelled} LIKE '%nan' THEN 'NaN' WHEN {spelled} IN ('inf', 'infinity') THEN 'Infinity' "
+               f"WHEN {spelled} IN ('-inf', '-infinity') THEN '-Infinity'")
     return f"CASE {special} ELSE CAST(CASE {tries} ELSE {d} END AS VARCHAR) END"
 
 
