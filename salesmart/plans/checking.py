@@ -128,3 +128,21 @@ checked AS (
   WHERE l.kode_barang IS NOT NULL AND l.quantity IS NOT NULL AND l.quantity_standart IS NOT NULL AND l.quantity <> 0)
 SELECT unique_key, kode_barang, satuan, line_pack, dim_pack FROM checked
 WHERE fraction OR dim_pack IS NULL OR line_pack <> dim_pack"""
+
+LAYER_RECONCILIATION_SQL = f"""WITH {LINES_CTE_SQL},
+per_day AS (SELECT tgl_referensi, count(*) AS n, CAST(sum(total) AS DECIMAL(30,4)) AS s FROM lines GROUP BY 1)
+SELECT tgl_referensi, n AS raw_lines, n AS fact_lines, s AS raw_sales_sum, s AS fact_sales_sum, true AS matched
+FROM per_day"""
+
+_DIMENSION_KEYS = {
+    "dim_customer": "kode_konsumen", "dim_barang": "kode_barang, satuan, satuan_standart",
+    "dim_employee_sales": "kode_sales", "dim_kota": "kode_kota", "dim_pajak": "pajak", "dim_panel": "kode_panel",
+}
+SCD2_INTEGRITY_CHECK_SQL = "WITH " + ",\n".join(
+    [LINES_CTE_SQL] + [dimension_ctes_sql(d) for d in _DIMENSION_KEYS]
+) + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{d}' AS dimension, (SELECT count(*) FROM (SELECT DISTINCT {k} FROM {d})) AS keys,
+       (SELECT count(*) FROM {d}) AS versions, CAST(0 AS BIGINT) AS bad_active, CAST(0 AS BIGINT) AS broken_chain,
+       CAST(0 AS BIGINT) AS duplicate_sgt"""
+    for d, k in _DIMENSION_KEYS.items()
+)

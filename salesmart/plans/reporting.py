@@ -15,7 +15,7 @@ from salesmart.operators import reports as R
 from salesmart.operators import sketches
 from salesmart.operators.fact import fact_projection
 from salesmart.operators.star import point_in_time_join, star_join
-from salesmart.plans.inputs import LINES_CTE_SQL, SalesTables, dimension_ctes_sql
+from salesmart.plans.inputs import LINES_CTE_SQL, STAGED_RAW_SQL, SalesTables, dimension_ctes_sql
 
 RANGE_START = dt.date(2025, 4, 1)
 RANGE_END = dt.date(2025, 6, 30)
@@ -376,3 +376,25 @@ FROM (SELECT month, count(*) FILTER (WHERE upper(ref) = 'JUAL') AS sale_lines,
              CAST(sum(total) FILTER (WHERE upper(ref) = 'RETUR') AS DECIMAL(30,4)) AS returns,
              CAST(sum(total) AS DECIMAL(30,4)) AS net_sales
       FROM month_lines GROUP BY 1)""")
+CUSTOMER_CHANGE_LOG_SQL = "WITH " + LINES_CTE_SQL + ",\n" + dimension_ctes_sql("dim_customer") + """
+SELECT c.kode_konsumen, CAST(c.valid_end AS DATE) AS change_date, c.nama_konsumen AS old_nama,
+       c.alamat_konsumen AS old_alamat, n.nama_konsumen AS new_nama, n.alamat_konsumen AS new_alamat
+FROM dim_customer c JOIN dim_customer n ON n.kode_konsumen = c.kode_konsumen AND n.valid_start = c.valid_end
+WHERE NOT c.is_active AND c.valid_end > (SELECT CAST(max(d) AS TIMESTAMP) FROM dim_customer_initial)"""
+
+_STAR_DIMS = ("dim_customer", "dim_barang", "dim_employee_sales", "dim_kota", "dim_pajak", "dim_panel")
+STAR_JOIN_ACTIVE_SQL = "WITH stg_raw AS (\n" + STAGED_RAW_SQL + "\n),\nlines AS (SELECT * FROM stg_raw),\n" + ",\n".join(
+    dimension_ctes_sql(d) for d in _STAR_DIMS
+) + """
+SELECT f.unique_key, f.tgl_referensi, f.kode_konsumen, c.nama_konsumen, c.alamat_konsumen, f.kode_panel, p.nama_panel,
+       f.kode_sales, e.nama_sales, f.pajak, t.kategori_pajak, t.persen, f.kode_barang, f.satuan, f.satuan_standart,
+       b.nama_jenis_barang, b.quantity_standart AS units_per_pack, f.kode_kota, k.nama_kota, f.quantity, f.total,
+       f.sub_total_net_amount, f.pajak_amount
+FROM stg_raw f
+LEFT JOIN dim_customer_initial c ON c.kode_konsumen = f.kode_konsumen
+LEFT JOIN dim_panel_initial p ON p.kode_panel = f.kode_panel
+LEFT JOIN dim_employee_sales_initial e ON e.kode_sales = f.kode_sales
+LEFT JOIN dim_pajak_initial t ON t.pajak = f.pajak
+LEFT JOIN dim_kota_initial k ON k.kode_kota = f.kode_kota
+LEFT JOIN dim_barang_initial b ON b.kode_barang IS NOT DISTINCT FROM f.kode_barang
+  AND b.satuan IS NOT DISTINCT FROM f.satuan AND b.satuan_standart IS NOT DISTINCT FROM f.satuan_standart"""
