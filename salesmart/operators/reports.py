@@ -170,12 +170,14 @@ def top_customers(lines: DataFrame, dim_customer: DataFrame, n: int = 10) -> Dat
     """The n largest customers by sales, with net, discount and discount percentage.
 
     Ties on sales go by customer code; NULL sales rank last. Only the n rows kept are
-    numbered and named.
+    numbered and named: the dimension is first narrowed to their codes with a broadcast
+    semi join, so a large customer dimension is scanned once and never shuffled.
     """
     per = lines.filter(F.col("kode_konsumen").isNotNull()).groupBy("kode_konsumen").agg(
         _sum("total", "sales"), _sum("sub_total_net_amount", "net"), _sum("sub_total_diskon_amount", "discount")
     )
-    top = per.orderBy(F.col("sales").desc_nulls_last(), F.col("kode_konsumen").asc()).limit(n)
+    # The k rows kept are materialised once: both the numbering and the name lookup read them.
+    top = per.orderBy(F.col("sales").desc_nulls_last(), F.col("kode_konsumen").asc()).limit(n).checkpoint()
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("sales").desc_nulls_last(), F.col("kode_konsumen").asc()))
     )
