@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import salted_left_join
 from salesmart.operators.reports import SUM_TYPE
 from salesmart.operators.scd2 import DimensionSpec, active_rows
 from salesmart.schemas import EXPORT_NAMES
@@ -96,7 +97,8 @@ def unit_conversion(staged: DataFrame, dim_barang: DataFrame) -> DataFrame:
     """Lines whose pack size (standard quantity / quantity) disagrees with the product's.
 
     Reported when the standard quantity is not a whole multiple of the quantity, when the
-    product unit has no pack size, or when the two pack sizes differ.
+    product unit has no pack size, or when the two pack sizes differ. Best-selling
+    products' lines are spread over several tasks in the join.
     """
     key = ["kode_barang", "satuan", "satuan_standart"]
     lines = staged.filter(
@@ -107,12 +109,8 @@ def unit_conversion(staged: DataFrame, dim_barang: DataFrame) -> DataFrame:
         F.expr("try_cast(quantity_standart div quantity AS INT)").alias("line_pack"),
         (F.col("quantity_standart").cast("bigint") % F.col("quantity").cast("bigint") != 0).alias("_fraction"),
     )
-    packs = active_rows(dim_barang).select(*[F.col(k).alias(f"_d_{k}") for k in key], F.col("quantity_standart").alias("dim_pack"))
-    cond = None
-    for k in key:
-        e = F.col(k).eqNullSafe(F.col(f"_d_{k}"))
-        cond = e if cond is None else cond & e
-    joined = lines.join(packs, cond, "left")
+    packs = active_rows(dim_barang).select(*[F.col(k).alias(f"_k_{k}") for k in key], F.col("quantity_standart").alias("dim_pack"))
+    joined = salted_left_join(lines, packs, key)
     bad = F.col("_fraction") | F.col("dim_pack").isNull() | (F.col("line_pack") != F.col("dim_pack"))
     return joined.filter(F.coalesce(bad, F.lit(True))).select("unique_key", "kode_barang", "satuan", "line_pack", "dim_pack")
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import month_start, utc_date
+from salesmart.operators.joins import salted_left_join
 from salesmart.operators.scd2 import active_rows
 
 SUM_TYPE = "decimal(30,4)"
@@ -46,18 +47,24 @@ def line_totals(lines: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def attach_current(df: DataFrame, dim: DataFrame, key: list[str], attrs: list[tuple[str, str]]) -> DataFrame:
+def attach_current(
+    df: DataFrame, dim: DataFrame, key: list[str], attrs: list[tuple[str, str]], hot: DataFrame | None = None
+) -> DataFrame:
     """Left-join the active row of a dimension on its full key (NULL parts match).
 
-    attrs are (dimension column, output name). The aggregate side is small; Spark picks
-    a broadcast or shuffled join from runtime sizes.
+    attrs are (dimension column, output name). For an aggregate (one row per key) Spark
+    picks a broadcast or shuffled join from runtime sizes. For line-level input, where one
+    key can hold a large share of the rows, pass its hot key values as `hot` and those
+    keys' lines are spread over several tasks (see `salted_left_join`).
     """
-    current = active_rows(dim).select(*[F.col(k).alias(f"_d_{k}") for k in key], *[F.col(a).alias(o) for a, o in attrs])
+    current = active_rows(dim).select(*[F.col(k).alias(f"_k_{k}") for k in key], *[F.col(a).alias(o) for a, o in attrs])
+    if hot is not None:
+        return salted_left_join(df, current, key, hot=hot)
     cond = None
     for k in key:
-        c = F.col(k).eqNullSafe(F.col(f"_d_{k}"))
+        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
         cond = c if cond is None else cond & c
-    return df.join(current, cond, "left").drop(*[f"_d_{k}" for k in key])
+    return df.join(current, cond, "left").drop(*[f"_k_{k}" for k in key])
 
 
 # -- dashboard charts and filters ----------------------------------------------------

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import utc_midnight
+from salesmart.operators.joins import hot_keys, salted_left_join
 from salesmart.operators.reports import attach_current
 
 # Per dimension: its natural key and the attributes a star join attaches (column, output name).
@@ -33,13 +34,14 @@ def star_join(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Every fact line with the current attributes of all six dimensions.
 
     Each dimension is matched on its full natural key to its single active row, so no
-    line is duplicated or lost. Left joins keep lines with unknown codes. Spark chooses
-    broadcast or sort-merge per dimension from runtime sizes; none is forced, because
-    customer and product dimensions grow with the data.
+    line is duplicated or lost. Left joins keep lines with unknown codes. No dimension is
+    broadcast by force, because customer and product dimensions grow with the data; hot
+    keys (the walk-in customer, best sellers, busy cities), found once per dimension on
+    the fact's key columns, are spread over several tasks.
     """
     out = fact
     for name, (key, attrs) in STAR_ATTRIBUTES.items():
-        out = attach_current(out, dims[name], key, attrs)
+        out = attach_current(out, dims[name], key, attrs, hot=hot_keys(fact, key))
     return out.select(*STAR_COLUMNS)
 
 
@@ -48,18 +50,14 @@ def point_in_time_join(fact: DataFrame, history: DataFrame) -> DataFrame:
 
     A version matches when valid_start <= the line's date at 00:00 UTC < valid_end (an
     open end never closes). An equi-join on the customer code with the interval as an
-    extra condition: versions of one key do not overlap, so at most one matches. The
-    walk-in customer's lines are a hot key on the fact side; adaptive execution splits
-    that partition (skew join), and the few versions per key keep the build side small.
+    extra condition: versions of one key do not overlap, so at most one matches. Lines of
+    hot customers (the walk-in code) are spread over several tasks.
     """
     versions = history.select(
-        F.col("kode_konsumen").alias("_code"), "nama_konsumen", "alamat_konsumen", "valid_start", "valid_end"
+        F.col("kode_konsumen").alias("_k_kode_konsumen"), "nama_konsumen", "alamat_konsumen", "valid_start", "valid_end"
     )
     day = utc_midnight(F.col("tgl_referensi"))
-    cond = (
-        (F.col("kode_konsumen") == F.col("_code"))
-        & (F.col("valid_start") <= day)
-        & (F.col("valid_end").isNull() | (day < F.col("valid_end")))
-    )
-    joined = fact.join(versions, cond, "left")
+    within = (F.col("valid_start") <= day) & (F.col("valid_end").isNull() | (day < F.col("valid_end")))
+    lines = fact.select("unique_key", "tgl_referensi", "kode_konsumen", "total")
+    joined = salted_left_join(lines, versions, ["kode_konsumen"], extra=within)
     return joined.select("unique_key", "tgl_referensi", "kode_konsumen", "nama_konsumen", "alamat_konsumen", "total")
