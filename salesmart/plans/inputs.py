@@ -20,7 +20,7 @@ from salesmart.operators.dimensions import DIMENSIONS, dim_date
 from salesmart.operators.ingest import line_date, stamp_rows, watermark_filter
 from salesmart.operators.scd2 import scd2_apply, scd2_initial
 from salesmart.operators.staging import stage_sales
-from salesmart.sources.tables import read_export, read_raw, read_targets
+from salesmart.sources.tables import read_export, read_raw, read_targets, require_schema
 
 
 @dataclass
@@ -33,6 +33,11 @@ class SalesTables:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
+    def require_declared_schemas(self) -> None:
+        """Stop before any load when src_sales or raw_sales differs from its declaration."""
+        for name in ("src_sales", "raw_sales"):
+            require_schema(self.spark, name, self.path(name))
+
     @cached_property
     def raw(self) -> DataFrame:
         return read_raw(self.spark, self.path("raw_sales"))

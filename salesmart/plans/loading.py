@@ -36,6 +36,7 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 def seeded_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, SalesTables]:
     """A warehouse whose raw layer starts as the folder's raw_sales."""
     tables = SalesTables(spark, folder)
+    tables.require_declared_schemas()
     wh = new_warehouse(spark)
     wh.adopt_raw(tables.raw)
     return wh, tables
@@ -59,8 +60,10 @@ def source_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_first_load(spark: SparkSession, folder: str) -> DataFrame:
     """First raw load from the export: lines dated up to 2025-05-08, stamped."""
+    tables = SalesTables(spark, folder)
+    tables.require_declared_schemas()
     wh = new_warehouse(spark)
-    wh.load_raw(SalesTables(spark, folder).src)
+    wh.load_raw(tables.src)
     return wh.read("raw_sales")
 
 
