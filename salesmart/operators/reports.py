@@ -384,9 +384,10 @@ def channel_share_monthly(lines: DataFrame) -> DataFrame:
     return per.withColumn("share_pct", _pct(F.col("sales"), month_total))
 
 
-def customer_change_log(dim_customer: DataFrame, since: dt.datetime) -> DataFrame:
+def customer_change_log(dim_customer: DataFrame, since: dt.datetime | Column) -> DataFrame:
     """Name and address changes recorded after `since`: closed and new version side by side."""
-    closed = dim_customer.filter(~F.col("is_active") & (F.col("valid_end") > F.lit(since))).select(
+    since_col = since if isinstance(since, Column) else F.lit(since)
+    closed = dim_customer.filter(~F.col("is_active") & (F.col("valid_end") > since_col)).select(
         "kode_konsumen", "valid_end", F.col("nama_konsumen").alias("old_nama"), F.col("alamat_konsumen").alias("old_alamat")
     )
     opened = dim_customer.select(

@@ -70,7 +70,7 @@ def raw_first_load(spark: SparkSession, folder: str) -> DataFrame:
 def raw_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """The raw layer after appending the export lines dated after its mark."""
     wh, t = seeded_warehouse(spark, folder)
-    wh.load_raw(t.src)
+    wh.load_raw(t.src, cutoff=None)
     return wh.read("raw_sales")
 
 
@@ -110,7 +110,7 @@ def fact_initial_load(spark: SparkSession, folder: str) -> DataFrame:
 def fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     wh, t = seeded_warehouse(spark, folder)
     wh.load_fact()
-    wh.load_raw(t.src)
+    wh.load_raw(t.src, cutoff=None)
     wh.load_fact()
     return wh.read("fact_transaction")
 
@@ -129,7 +129,7 @@ def initial_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def incremental_dimension(spark: SparkSession, folder: str, name: str, null_safe: bool = False) -> DataFrame:
     wh, t = seeded_warehouse(spark, folder)
     wh.load_dimension(name)
-    wh.load_raw(t.src)
+    wh.load_raw(t.src, cutoff=None)
     wh.load_dimension(name, null_safe=null_safe)
     return wh.read(name)
 
@@ -196,10 +196,11 @@ def dim_barang_kemasan(spark: SparkSession, folder: str) -> DataFrame:
 # -- the whole refresh -------------------------------------------------------------------------
 
 def refreshed_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, SalesTables]:
-    """Run 1 over the raw layer, then run 2 with the current export."""
+    """Run 1 over the raw layer, then run 2 with the current export (an empty raw layer
+    would make run 2 a first load without cutoff)."""
     wh, t = seeded_warehouse(spark, folder)
     wh.refresh()
-    wh.refresh(t.src)
+    wh.refresh(t.src, cutoff=None)
     return wh, t
 
 
@@ -213,7 +214,7 @@ def warehouse_rerun_noop(spark: SparkSession, folder: str) -> DataFrame:
     wh, t = refreshed_warehouse(spark, folder)
     names = ("raw_sales", *WAREHOUSE_TABLES)
     before = {n: wh.tables[n].snapshot() for n in names}
-    wh.refresh(t.src)
+    wh.refresh(t.src, cutoff=None)
     rows = []
     for n in names:
         old = wh.tables[n].read(before[n])

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import reports as R
 from salesmart.operators import sketches
@@ -172,7 +173,7 @@ def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def customer_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Customer changes recorded by the incremental load, old and new side by side."""
     t = SalesTables(spark, folder)
-    initial_mark = t.initial_dimension("dim_customer").agg({"valid_start": "max"}).first()[0]
+    initial_mark = t.initial_dimension("dim_customer").agg(F.max("valid_start")).scalar()
     return R.customer_change_log(t.current_dimension("dim_customer"), initial_mark)
 
 

@@ -97,7 +97,7 @@ class Warehouse:
         """
         mark = self.raw_mark()
         rows = initial_cutoff(src, cutoff) if mark is None else watermark_filter(src, mark)
-        stamp = load_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        stamp = load_at or dt.datetime.now(dt.timezone.utc)
         return self.tables["raw_sales"].append(stamp_rows(rows, load_at=F.lit(stamp).cast("timestamp")))
 
     def staged(self, after: dt.date | None = None) -> DataFrame:

@@ -54,7 +54,7 @@ def append_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     tag = f"b{batch_id}"
     path = raw.committed_tagged(tag)
     if path is None:
-        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        stamp = dt.datetime.now(dt.timezone.utc)
         path = raw.append(stamp_rows(batch, load_at=F.lit(stamp).cast("timestamp")), tag=tag)
     return raw.read((path,))
 

@@ -13,6 +13,7 @@ from salesmart.operators import reports as R
 from salesmart.operators.quality import scd2_integrity
 from salesmart.operators.dimensions import DIMENSIONS
 from salesmart.plans.warehouse import Warehouse
+from salesmart.schemas import RAW_SCHEMA
 from salesmart.sources.tables import scratch_dir
 
 # Thirteen made-up export lines; `run` is the first run whose export contains the line.
@@ -157,3 +158,12 @@ def test_fact_layout_prunes_months(spark, two_runs):
     layout = [r[0] for r in spark.read.parquet(two_runs.tables["fact_transaction"].snapshot()[0]).select(
         F.input_file_name()).distinct().collect()]
     assert all("tgl_month=2025-05-01" in p for p in layout)
+
+
+def test_empty_raw_layer_makes_a_first_load_without_cutoff(spark):
+    wh = Warehouse(spark, scratch_dir(spark, "empty_raw"))
+    wh.adopt_raw(spark.createDataFrame([], RAW_SCHEMA))
+    assert wh.raw_mark() is None
+    wh.load_raw(export(spark, 2), cutoff=None)
+    urut = sorted(int(r[0]) for r in wh.read("raw_sales").select("no_urut").collect())
+    assert urut == [n for n in range(1, 14) if n != 7]
