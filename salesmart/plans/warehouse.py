@@ -20,6 +20,7 @@ rebuilds the warehouse from the whole raw layer, the recovery path after a failu
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,9 +55,10 @@ def _nullable(schema: T.StructType) -> T.StructType:
 class Warehouse:
     """A warehouse stored under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, concurrent_loads: int = 4):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.concurrent_loads = concurrent_loads
         empty_stg = spark.createDataFrame([], STG_SCHEMA)
         self.tables: dict[str, SegmentTable] = {
             "raw_sales": SegmentTable(spark, f"{self.root}/raw_sales", RAW_SCHEMA, RAW_LAYOUT),
@@ -216,24 +218,35 @@ class Warehouse:
             return self.full_refresh()
         marks = self.table_marks()
         if marks is None:
-            self.load_fact()
-            for name in DIMENSIONS:
-                self.load_dimension(name)
+            loads = [self.load_fact] + [lambda n=n: self.load_dimension(n) for n in DIMENSIONS]
         else:
             batch = self._shared_batch(marks)
-            self.load_fact(batch, mark=marks["fact_transaction"])
-            for name in DIMENSIONS:
-                self.load_dimension(name, batch, mark=marks[name])
-        self.load_calendar()
+            loads = [lambda: self.load_fact(batch, mark=marks["fact_transaction"])] + [
+                lambda n=n: self.load_dimension(n, batch, mark=marks[n]) for n in DIMENSIONS
+            ]
+        loads.append(self.load_calendar)
+        self._run_independent(loads)
         return self.row_counts(("raw_sales", *WAREHOUSE_TABLES))
 
+    def _run_independent(self, loads: list) -> None:
+        """Run loads that touch different tables; with `concurrent_loads` > 1 their Spark
+        jobs are submitted side by side so small tables do not leave the cluster idle.
+        A failure in any load is raised after the others finish."""
+        if self.concurrent_loads <= 1:
+            for load in loads:
+                load()
+            return
+        with ThreadPoolExecutor(max_workers=self.concurrent_loads) as pool:
+            for future in [pool.submit(load) for load in loads]:
+                future.result()
+
     def full_refresh(self) -> DataFrame:
         """Rebuild every warehouse table from the whole raw layer; raw is not rewritten."""
         staged = self.staged()
-        self.tables["fact_transaction"].replace(fact_projection(staged))
-        for name, spec in DIMENSIONS.items():
-            self.tables[name].replace(scd2_initial(staged, spec))
-        self.load_calendar()
+        loads = [lambda: self.tables["fact_transaction"].replace(fact_projection(staged))] + [
+            lambda n=n, spec=spec: self.tables[n].replace(scd2_initial(staged, spec)) for n, spec in DIMENSIONS.items()
+        ]
+        self._run_independent([*loads, self.load_calendar])
         return self.row_counts(WAREHOUSE_TABLES)
 
     def row_counts(self, names: tuple[str, ...]) -> DataFrame:
