@@ -29,7 +29,7 @@ def watermark_filter(src: DataFrame, mark: dt.date) -> DataFrame:
     """Incremental filter: lines dated strictly after the mark.
 
     A line that arrives later with the same or an earlier date is never loaded; that
-    is the contract of a date high-water mark (see `late_lines`).
+    is how a date high-water mark behaves (see `late_lines`).
     """
     return src.filter(line_date() > F.lit(mark))
 

@@ -81,7 +81,7 @@ def customer_code_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_codes(SalesTables(spark, folder).raw_staged)
 
 
-# -- reference SQL (DuckDB, over views raw_sales, src_sales) ----------------------------------
+# -- the same queries in DuckDB SQL, over views raw_sales and src_sales -----------------------
 
 DUPLICATE_SOURCE_LINES_SQL = f"""
 SELECT min(unique_key) AS first_unique_key, count(*) AS copies, no_urut, no_ref, tgl_ref

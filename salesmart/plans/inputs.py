@@ -97,7 +97,7 @@ class SalesTables:
         return dim_date(self.spark)
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------------------
+# -- the same lines in DuckDB SQL ----------------------------------------------------------
 # The same lines written as DuckDB SQL over views raw_sales, src_sales and sales_targets,
 # used by the tests as an independent formulation of staging and of the loaded lines.
 

@@ -246,7 +246,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return run_checks(tables)
 
 
-# -- reference SQL (DuckDB, over views raw_sales, src_sales) ----------------------------------
+# -- the same queries in DuckDB SQL, over views raw_sales and src_sales -----------------------
 
 STAGING_VIEW_SQL = STAGED_RAW_SQL
 FACT_INITIAL_LOAD_SQL = f"WITH stg_raw AS (\n{STAGED_RAW_SQL}\n)\nSELECT {', '.join(FACT_COLUMNS)} FROM stg_raw"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import reports as R
 from salesmart.operators import sketches
 from salesmart.operators.fact import fact_projection
-from salesmart.operators.star import point_in_time_join, star_join
+from salesmart.operators.star import star_join
 from salesmart.plans.inputs import LINES_CTE_SQL, STAGED_RAW_SQL, SalesTables, dimension_ctes_sql
 
 RANGE_START = dt.date(2025, 4, 1)
@@ -197,7 +197,7 @@ def star_join_active(spark: SparkSession, folder: str) -> DataFrame:
     return star_join(fact_projection(t.raw_staged), dims)
 
 
-# -- reference SQL (DuckDB, over views raw_sales, src_sales, sales_targets) ----------------------
+# -- the same reports in DuckDB SQL, over views raw_sales, src_sales and sales_targets --------
 
 def _sql(body: str, *dims: str, ctes: tuple[str, ...] = ()) -> str:
     """`body` (a SELECT) over the loaded lines, the named dimensions and extra CTEs."""
