@@ -38,11 +38,14 @@ class Layout:
     partition: hidden (column, function building its expression) folders split by. cluster: columns that
     rows are range-partitioned and sorted by inside each folder, so files hold narrow,
     non-overlapping ranges; empty means rows are written as they come, with no shuffle.
+    target_bytes sets the size of a clustered write's range partitions.
     """
 
     partition: tuple[tuple[str, Callable[[], Column]], ...] = ()
     cluster: tuple[str, ...] = ()
     max_records_per_file: int = 5_000_000
+    target_bytes: int = 256 * 1024 * 1024
+    max_range_partitions: int = 200_000
 
 
 class SegmentTable:
@@ -134,7 +137,7 @@ class SegmentTable:
         if self.layout.partition:
             out = out.select("*", *[expr().alias(name) for name, expr in self.layout.partition])
         if self.layout.cluster:
-            out = out.repartitionByRange(*self.layout.cluster).sortWithinPartitions(
+            out = out.repartitionByRange(self._range_partitions(out), *self.layout.cluster).sortWithinPartitions(
                 *self.partition_columns, *self.layout.cluster
             )
         path = self._next_path(kind, tag)
@@ -144,6 +147,13 @@ class SegmentTable:
         writer.parquet(path)
         return path
 
+    def _range_partitions(self, df: DataFrame) -> int:
+        """Range partitions for a clustered write: the optimizer's size estimate of the rows
+        divided by the target file size, so each task writes files of about that size
+        whatever the volume (no job is run to measure it)."""
+        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        return max(1, min(self.layout.max_range_partitions, -(-estimate // self.layout.target_bytes)))
+
     def append(self, df: DataFrame, tag: str | None = None) -> str:
         """Add rows as one new committed segment; `tag` names it for replay checks."""
         return self._write(df, "delta", tag)
