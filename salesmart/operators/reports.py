@@ -463,3 +463,22 @@ def returns_by_month(lines: DataFrame) -> DataFrame:
         _sum("total", "net_sales"),
     )
     return agg.withColumn("return_rate_pct", _pct(-F.col("returns"), F.col("gross_sales")))
+
+
+def customer_cohorts_monthly(lines: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first purchase, with how many of each group
+    buy in that month and every later month (customer retention by cohort)."""
+    active = with_month(lines).filter(F.col("kode_konsumen").isNotNull()).select("kode_konsumen", "month").distinct()
+    first = active.groupBy("kode_konsumen").agg(F.min("month").alias("cohort_month"))
+    cohort = active.join(first, "kode_konsumen")
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    per = cohort.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("customers"))
+    out = per.join(sizes, "cohort_month")
+    return out.select(
+        "cohort_month",
+        "month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "customers",
+        "cohort_size",
+        (F.col("customers").cast("double") * 100.0 / F.col("cohort_size")).alias("retention_pct"),
+    )

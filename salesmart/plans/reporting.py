@@ -165,6 +165,11 @@ def returns_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return R.returns_by_month(SalesTables(spark, folder).lines)
 
 
+def customer_cohorts_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention of customers by month of first purchase over the loaded lines."""
+    return R.customer_cohorts_monthly(SalesTables(spark, folder).lines)
+
+
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     t = SalesTables(spark, folder)
     return R.monthly_sales_forecast(t.lines, t.targets)
@@ -399,3 +404,12 @@ LEFT JOIN dim_pajak_initial t ON t.pajak = f.pajak
 LEFT JOIN dim_kota_initial k ON k.kode_kota = f.kode_kota
 LEFT JOIN dim_barang_initial b ON b.kode_barang IS NOT DISTINCT FROM f.kode_barang
   AND b.satuan IS NOT DISTINCT FROM f.satuan AND b.satuan_standart IS NOT DISTINCT FROM f.satuan_standart"""
+CUSTOMER_COHORTS_MONTHLY_SQL = _sql("""
+SELECT a.cohort_month, a.month, CAST(datediff('month', a.cohort_month, a.month) AS INTEGER) AS months_since,
+       a.customers, s.cohort_size, a.customers * 100.0 / s.cohort_size AS retention_pct
+FROM (SELECT f.cohort_month, m.month, count(*) AS customers
+      FROM (SELECT DISTINCT kode_konsumen, month FROM month_lines WHERE kode_konsumen IS NOT NULL) m
+      JOIN firsts f USING (kode_konsumen) GROUP BY 1, 2) a
+JOIN (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY 1) s USING (cohort_month)""",
+    ctes=("firsts AS (SELECT kode_konsumen, min(month) AS cohort_month FROM month_lines "
+          "WHERE kode_konsumen IS NOT NULL GROUP BY 1)",))
