@@ -81,15 +81,20 @@ class Warehouse:
         self.tables["raw_sales"].replace(raw)
 
     def raw_mark(self) -> dt.date | None:
-        """Latest line date in the committed raw layer.
+        """Latest line date in the committed raw layer (None when empty)."""
+        return self._newest_date("raw_sales", "line_month", line_date())
 
-        Finds the newest month folder first, then reads only that month's dates.
-        """
-        raw = self.tables["raw_sales"].read(hidden=True)
-        newest = raw.agg(F.max("line_month").alias("m")).first()["m"]
-        if newest is None:
+    def _newest_date(self, name: str, month_column: str, date_expr) -> dt.date | None:
+        """Latest date of a month-partitioned table: the newest month folder is found from
+        folder names, and only that month's rows are read."""
+        store = self.tables[name]
+        snapshot = store.snapshot()
+        months = [m for m in store.partition_values(month_column, snapshot) if m != "__HIVE_DEFAULT_PARTITION__"]
+        if not months:
             return None
-        return raw.filter(F.col("line_month") == F.lit(newest)).agg(F.max(line_date()).alias("m")).first()["m"]
+        newest = dt.date.fromisoformat(months[-1])
+        rows = store.read(snapshot, hidden=True).filter(F.col(month_column) == F.lit(newest))
+        return rows.agg(F.max(date_expr).alias("m")).first()["m"]
 
     def load_raw(self, src: DataFrame, cutoff: dt.date | None = FIRST_LOAD_CUTOFF, load_at: dt.datetime | None = None) -> str:
         """Append the export lines the raw layer lacks; returns the committed segment.
@@ -115,11 +120,7 @@ class Warehouse:
 
     # -- warehouse tables ----------------------------------------------------------------
     def fact_mark(self) -> dt.date | None:
-        fact = self.tables["fact_transaction"].read(hidden=True)
-        newest = fact.agg(F.max("tgl_month").alias("m")).first()["m"]
-        if newest is None:
-            return None
-        return fact.filter(F.col("tgl_month") == F.lit(newest)).agg(F.max("tgl_referensi").alias("m")).first()["m"]
+        return self._newest_date("fact_transaction", "tgl_month", F.col("tgl_referensi"))
 
     def dimension_mark(self, name: str) -> dt.date | None:
         return dimension_mark(self.read(name))
@@ -186,15 +187,13 @@ class Warehouse:
         self.tables["dim_barang_kemasan"].replace(dim_barang_kemasan(self.staged()))
 
     def table_marks(self) -> dict[str, dt.date | None] | None:
-        """Marks of the fact and the six dimensions in one job, or None while any table is
-        not loaded yet. The fact's mark reads only its newest month folder."""
+        """Marks of the fact and the six dimensions, or None while any table is not loaded
+        yet. The fact's mark reads only its newest month folder; the six dimension marks
+        are computed in one job."""
         names = ("fact_transaction", *DIMENSIONS)
         if not all(self.tables[n].exists() for n in names):
             return None
-        fact = self.tables["fact_transaction"].read(hidden=True)
-        newest_month = fact.agg(F.max("tgl_month")).scalar()
-        parts = [fact.filter(F.col("tgl_month") == newest_month).agg(F.max("tgl_referensi").alias("mark"))
-                 .select(F.lit("fact_transaction").alias("name"), "mark")]
+        parts = [self.spark.createDataFrame([("fact_transaction", self.fact_mark())], "name string, mark date")]
         for name in DIMENSIONS:
             parts.append(self.read(name).agg(F.max(utc_date(F.col("valid_start"))).alias("mark"))
                          .select(F.lit(name).alias("name"), "mark"))

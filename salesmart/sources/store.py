@@ -102,6 +102,19 @@ class SegmentTable:
     def exists(self) -> bool:
         return bool(self.snapshot())
 
+    def partition_values(self, column: str, snapshot: tuple[str, ...] | None = None) -> list[str]:
+        """Values of a hidden partition column present in the table, read from folder
+        names only (no file is opened). At most one folder per value per segment."""
+        jvm, fs, _ = self._fs()
+        prefix = f"{column}="
+        values = set()
+        for seg in self.snapshot() if snapshot is None else snapshot:
+            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(seg)):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(prefix):
+                    values.add(name[len(prefix):])
+        return sorted(values)
+
     # -- reading -----------------------------------------------------------------
     @property
     def partition_columns(self) -> tuple[str, ...]:
