@@ -87,6 +87,13 @@ def late_lines_lost(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def late_line_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """After both refresh runs, load the late export lines the raw layer lacks into raw
+    and fact; returns the recovered raw rows."""
+    wh, t = refreshed_warehouse(spark, folder)
+    return wh.recover_late_lines(t.src)
+
+
 # -- staging -------------------------------------------------------------------------------
 
 def staging_view(spark: SparkSession, folder: str) -> DataFrame:

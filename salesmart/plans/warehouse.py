@@ -29,10 +29,10 @@ from pyspark.sql import types as T
 from salesmart.functions.calendar import month_start, utc_date
 from salesmart.operators.dimensions import DIMENSIONS, dim_barang_kemasan, dim_date
 from salesmart.operators.fact import fact_delta, fact_projection, merge_upsert
-from salesmart.operators.ingest import initial_cutoff, line_date, stamp_rows, watermark_filter
+from salesmart.operators.ingest import initial_cutoff, late_lines, line_date, stamp_rows, watermark_filter
 from salesmart.operators.scd2 import dimension_mark, merge_versions, scd2_changes, scd2_initial
 from salesmart.operators.staging import stage_sales
-from salesmart.schemas import FACT_SCHEMA, RAW_SCHEMA, STG_SCHEMA
+from salesmart.schemas import EXPORT_NAMES, FACT_SCHEMA, RAW_SCHEMA, STG_SCHEMA
 from salesmart.sources.store import Layout, SegmentTable
 
 FIRST_LOAD_CUTOFF = dt.date(2025, 5, 8)
@@ -107,6 +107,27 @@ class Warehouse:
         stamp = load_at or dt.datetime.now(dt.timezone.utc)
         return self.tables["raw_sales"].append(stamp_rows(rows, load_at=F.lit(stamp).cast("timestamp")))
 
+    def recover_late_lines(self, src: DataFrame, load_at: dt.datetime | None = None) -> DataFrame:
+        """Load export lines that arrived after their day was loaded; returns them as stored.
+
+        Late lines are export lines dated on or before the raw mark. Those the raw layer
+        does not hold yet are found as a multiset difference on the 48 export columns
+        (a line exported twice but loaded once is recovered once), appended to the raw
+        layer and merged into the fact. Dimensions keep their versions: a late line is
+        older than every version it could open.
+        """
+        mark = self.raw_mark()
+        if mark is None:
+            return self.tables["raw_sales"].read().limit(0)
+        raw = self.tables["raw_sales"].read(hidden=True).filter(F.col("line_month") <= F.lit(mark))
+        missing = late_lines(src, mark).select(*EXPORT_NAMES).exceptAll(raw.select(*EXPORT_NAMES))
+        stamp = load_at or dt.datetime.now(dt.timezone.utc)
+        path = self.tables["raw_sales"].append(stamp_rows(missing, load_at=F.lit(stamp).cast("timestamp")))
+        recovered = self.tables["raw_sales"].read((path,))
+        if self.tables["fact_transaction"].exists():
+            self.merge_fact_rows(fact_projection(stage_sales(recovered)))
+        return recovered
+
     def staged(self, after: dt.date | None = None) -> DataFrame:
         """Staged raw lines, only those dated after `after` when given.
 

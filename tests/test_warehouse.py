@@ -167,3 +167,14 @@ def test_empty_raw_layer_makes_a_first_load_without_cutoff(spark):
     wh.load_raw(export(spark, 2), cutoff=None)
     urut = sorted(int(r[0]) for r in wh.read("raw_sales").select("no_urut").collect())
     assert urut == [n for n in range(1, 14) if n != 7]
+
+
+def test_late_lines_are_recovered_once(spark):
+    wh = Warehouse(spark, scratch_dir(spark, "late"))
+    wh.refresh(export(spark, 1), cutoff=CUTOFF)
+    wh.refresh(export(spark, 2), cutoff=CUTOFF)
+    recovered = wh.recover_late_lines(export(spark, 2))
+    assert [int(r.no_urut) for r in recovered.collect()] == [9]
+    assert wh.read("fact_transaction").count() == 12
+    assert wh.recover_late_lines(export(spark, 2)).count() == 0
+    assert wh.read("raw_sales").count() == 12
