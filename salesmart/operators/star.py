@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import utc_midnight
-from salesmart.operators.joins import hot_keys, salted_left_join
+from salesmart.operators.joins import hot_keys_by_set, salted_left_join
 from salesmart.operators.reports import attach_current
 
 # Per dimension: its natural key and the attributes a star join attaches (column, output name).
@@ -36,12 +36,13 @@ def star_join(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     Each dimension is matched on its full natural key to its single active row, so no
     line is duplicated or lost. Left joins keep lines with unknown codes. No dimension is
     broadcast by force, because customer and product dimensions grow with the data; hot
-    keys (the walk-in customer, best sellers, busy cities), found once per dimension on
-    the fact's key columns, are spread over several tasks.
+    keys (the walk-in customer, best sellers, busy cities), found for all six keys in one
+    pass over the fact's key columns, are spread over several tasks.
     """
+    hot = hot_keys_by_set(fact, [key for key, _ in STAR_ATTRIBUTES.values()])
     out = fact
-    for name, (key, attrs) in STAR_ATTRIBUTES.items():
-        out = attach_current(out, dims[name], key, attrs, hot=hot_keys(fact, key))
+    for (name, (key, attrs)), hot_values in zip(STAR_ATTRIBUTES.items(), hot):
+        out = attach_current(out, dims[name], key, attrs, hot=hot_values)
     return out.select(*STAR_COLUMNS)
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import hot_keys, salted_left_join
+from salesmart.operators.joins import hot_keys, hot_keys_by_set, salted_left_join
 from salesmart.operators.star import point_in_time_join
 
 
@@ -53,3 +53,13 @@ def test_point_in_time_join_matches_a_scan_of_versions(spark):
         match = [v[1] for v in versions if v[0] == r.kode_konsumen and v[3] <= day and (v[4] is None or day < v[4])]
         assert got[r.unique_key] == (match[0] if match else None)
     assert point_in_time_join(fact, history).agg(F.sum("total")).first()[0] == fact.agg(F.sum("total")).first()[0]
+
+
+def test_hot_keys_for_several_sets_in_one_pass(spark):
+    rows = [("HOT", "x", None)] * 300 + [(f"K{i}", "x" if i % 2 else None, f"P{i}") for i in range(200)]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    sets = [["a"], ["b"], ["a", "c"], ["c"]]
+    got = [sorted(map(tuple, h.collect()), key=str) for h in hot_keys_by_set(df, sets, share=0.05)]
+    expected = [sorted(map(tuple, hot_keys(df, s, share=0.05).collect()), key=str) for s in sets]
+    assert got == expected
+    assert set(got[1]) == {(None,), ("x",)}
