@@ -26,7 +26,7 @@ from salesmart.plans.inputs import (
 )
 from salesmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from salesmart.sources.tables import check_source_schemas, scratch_dir
-from salesmart.schemas import EXPORT_COLUMNS, FACT_COLUMNS, SRC_SCHEMA
+from salesmart.schemas import EXPORT_COLUMNS, FACT_COLUMNS, SRC_SCHEMA, STAGED
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
@@ -344,3 +344,41 @@ UNION ALL SELECT 'dim_kota', count(DISTINCT kode_kota), count(DISTINCT kode_kota
 UNION ALL SELECT 'dim_pajak', count(DISTINCT pajak), count(DISTINCT pajak) FROM lines
 UNION ALL SELECT 'dim_panel', count(DISTINCT kode_panel), count(DISTINCT kode_panel) FROM lines
 UNION ALL SELECT 'dim_date', 4018, NULL"""
+
+
+def _quality_report_sql() -> str:
+    dims = {
+        "dim_barang": ["kode_barang", "nama_jenis_barang", "quantity_standart"],
+        "dim_customer": ["kode_konsumen", "nama_konsumen"],
+        "dim_employee_sales": ["kode_sales", "nama_sales"],
+        "dim_kota": ["kode_kota", "nama_kota"],
+        "dim_pajak": ["pajak", "kategori_pajak"],
+        "dim_panel": ["kode_panel", "nama_panel"],
+    }
+    tables = {
+        "raw_sales": ("raw_lines", "unique_key", ["no_urut", "load_at"]),
+        "stg_sales": ("keyed_lines", "unique_key", ["no_urut", "kode_panel", "nama_panel", "keterangan", "nama_jenis_barang",
+                                               "kode_kota", "nama_kota"]),
+        **{d: (d, "sgt_key", cols) for d, cols in dims.items()},
+        "fact_transaction": ("keyed_lines", "unique_key", ["tgl_referensi"]),
+    }
+    parts = []
+    for name, (source, unique, not_null) in tables.items():
+        for col in [unique, *not_null]:
+            parts.append(f"SELECT '{name}' AS table_name, '{col}' AS column_name, 'not_null' AS \"check\", "
+                         f"count(*) FILTER (WHERE {col} IS NULL) AS failures FROM {source}")
+        parts.append(f"SELECT '{name}', '{unique}', 'unique', count(*) FROM (SELECT {unique} FROM {source} "
+                     f"WHERE {unique} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
+    raw_lines = f"""raw_lines AS (
+  SELECT unique_key, "no_urut", load_at FROM raw_sales
+  UNION ALL
+  SELECT 'new' || CAST(row_number() OVER () AS VARCHAR), s."no_urut", now()
+  FROM src_sales s, raw_mark WHERE {staged_column_sql(STAGED['tgl_referensi']).rsplit(' AS ', 1)[0]} > raw_mark.m
+)"""
+    keyed = ("keyed_lines AS (SELECT * REPLACE (COALESCE(unique_key, 'new' || CAST(row_number() OVER () AS VARCHAR)) "
+             "AS unique_key) FROM lines)")
+    ctes = [LINES_CTE_SQL, raw_lines, keyed] + [dimension_ctes_sql(d) for d in dims]
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()
