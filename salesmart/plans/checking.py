@@ -146,3 +146,62 @@ SCD2_INTEGRITY_CHECK_SQL = "WITH " + ",\n".join(
        CAST(0 AS BIGINT) AS duplicate_sgt"""
     for d, k in _DIMENSION_KEYS.items()
 )
+
+_HISTORY_CTES = f"""WITH RECURSIVE stg_raw AS (
+{STAGED_RAW_SQL}
+),
+day_latest AS (
+  SELECT kode_konsumen, tgl_referensi AS d, nama_konsumen, alamat_konsumen,
+         row_number() OVER (PARTITION BY kode_konsumen, tgl_referensi
+                            ORDER BY no_urut DESC NULLS FIRST, unique_key DESC NULLS FIRST) AS rn
+  FROM stg_raw WHERE kode_konsumen IS NOT NULL
+),
+daily AS (
+  SELECT kode_konsumen, d, nama_konsumen, alamat_konsumen, row_number() OVER (PARTITION BY kode_konsumen ORDER BY d) AS i
+  FROM day_latest WHERE rn = 1
+),
+replay(kode_konsumen, i, d, active_nama, active_alamat, opened) AS (
+  SELECT kode_konsumen, i, d, nama_konsumen, alamat_konsumen, true FROM daily WHERE i = 1
+  UNION ALL
+  SELECT x.kode_konsumen, x.i, x.d,
+         CASE WHEN COALESCE(r.active_nama <> x.nama_konsumen, false) OR COALESCE(r.active_alamat <> x.alamat_konsumen, false)
+              THEN x.nama_konsumen ELSE r.active_nama END,
+         CASE WHEN COALESCE(r.active_nama <> x.nama_konsumen, false) OR COALESCE(r.active_alamat <> x.alamat_konsumen, false)
+              THEN x.alamat_konsumen ELSE r.active_alamat END,
+         COALESCE(r.active_nama <> x.nama_konsumen, false) OR COALESCE(r.active_alamat <> x.alamat_konsumen, false)
+  FROM replay r JOIN daily x ON x.kode_konsumen = r.kode_konsumen AND x.i = r.i + 1
+),
+versions AS (
+  SELECT kode_konsumen, d, active_nama AS nama_konsumen, active_alamat AS alamat_konsumen,
+         lead(d) OVER (PARTITION BY kode_konsumen ORDER BY d) AS next_d
+  FROM replay WHERE opened
+)"""
+_HISTORY_SELECT = """SELECT md5(concat_ws(chr(31), kode_konsumen, CAST(d AS VARCHAR))) AS sgt_key, kode_konsumen, nama_konsumen,
+       alamat_konsumen, CAST(d AS TIMESTAMP) AS valid_start, CAST(next_d AS TIMESTAMP) AS valid_end, next_d IS NULL AS is_active
+FROM versions"""
+DIM_CUSTOMER_DAILY_BACKFILL_SQL = _HISTORY_CTES + "\n" + _HISTORY_SELECT
+STAR_JOIN_POINT_IN_TIME_SQL = _HISTORY_CTES + f""",
+history AS ({_HISTORY_SELECT})
+SELECT f.unique_key, f.tgl_referensi, f.kode_konsumen, h.nama_konsumen, h.alamat_konsumen, f.total
+FROM stg_raw f LEFT JOIN history h ON h.kode_konsumen = f.kode_konsumen
+  AND h.valid_start <= CAST(f.tgl_referensi AS TIMESTAMP)
+  AND (h.valid_end IS NULL OR CAST(f.tgl_referensi AS TIMESTAMP) < h.valid_end)"""
+
+CUSTOMER_CODE_RESOLUTION_SQL = f"""WITH RECURSIVE stg_raw AS (
+{STAGED_RAW_SQL}
+),
+codes AS (SELECT DISTINCT kode_konsumen FROM stg_raw WHERE kode_konsumen IS NOT NULL),
+hubs AS (
+  SELECT kode_konsumen, 'C' || chr(31) || upper(kode_konsumen) AS hub FROM codes
+  UNION
+  SELECT kode_konsumen, concat_ws(chr(31), 'P', nama_konsumen, alamat_konsumen) FROM stg_raw
+  WHERE kode_konsumen IS NOT NULL AND nama_konsumen IS NOT NULL AND alamat_konsumen IS NOT NULL
+),
+links AS (SELECT DISTINCT a.kode_konsumen AS a, b.kode_konsumen AS b FROM hubs a JOIN hubs b USING (hub)),
+reach(a, b) AS (
+  SELECT a, b FROM links
+  UNION
+  SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b
+),
+groups AS (SELECT a AS kode_konsumen, min(upper(b)) AS group_key FROM reach GROUP BY 1)
+SELECT kode_konsumen, group_key, count(*) OVER (PARTITION BY group_key) AS group_size FROM groups"""
