@@ -25,7 +25,7 @@ from salesmart.plans.inputs import (
     initial_dimension_sql,
 )
 from salesmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse
-from salesmart.sources.tables import check_source_schemas, scratch_dir
+from salesmart.sources.tables import DECLARED, check_source_schemas, scratch_dir
 from salesmart.schemas import EXPORT_COLUMNS, FACT_COLUMNS, SRC_SCHEMA, STAGED
 
 
@@ -382,3 +382,27 @@ def _quality_report_sql() -> str:
 
 
 QUALITY_REPORT_SQL = _quality_report_sql()
+
+WAREHOUSE_RERUN_NOOP_SQL = f"""WITH counts AS ({WAREHOUSE_REFRESH_SQL})
+SELECT table_name, row_count AS rows_before, row_count AS rows_after, CAST(0 AS BIGINT) AS rows_changed FROM counts"""
+
+
+def _source_schema_sql() -> str:
+    spark_names = (
+        "CASE data_type WHEN 'FLOAT' THEN 'float' WHEN 'VARCHAR' THEN 'string' "
+        "WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' "
+        "ELSE lower(data_type) END"
+    )
+    parts = []
+    for table, fields in DECLARED.items():
+        declared = ", ".join(f"({i}, '{n}', '{t}')" for i, (n, t) in enumerate(fields, start=1))
+        parts.append(f"""SELECT '{table}' AS table_name, COALESCE(d.position, f.ordinal_position) AS position,
+       COALESCE(d.column_name, f.column_name) AS column_name, d.declared_type, {spark_names} AS found_type,
+       COALESCE(d.position = f.ordinal_position AND d.declared_type = {spark_names}, false) AS ok
+FROM (VALUES {declared}) d(position, column_name, declared_type)
+FULL OUTER JOIN (SELECT column_name, ordinal_position, data_type FROM information_schema.columns
+                 WHERE table_name = '{table}') f ON f.column_name = d.column_name""")
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_SCHEMA_CHECK_SQL = _source_schema_sql()
