@@ -217,15 +217,24 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_rerun_noop(spark: SparkSession, folder: str) -> DataFrame:
-    """A third refresh with the same export: rows before, after and changed per table."""
+    """A third refresh with the same export: rows before, after and changed per table.
+
+    A table whose committed segments did not change is unchanged without reading it;
+    any other table is compared row by row (a multiset difference both ways).
+    """
     wh, t = refreshed_warehouse(spark, folder)
     names = ("raw_sales", *WAREHOUSE_TABLES)
     before = {n: wh.tables[n].snapshot() for n in names}
     wh.refresh(t.src, cutoff=None)
     rows = []
     for n in names:
+        after = wh.tables[n].snapshot()
         old = wh.tables[n].read(before[n])
-        new = wh.tables[n].read()
+        if after == before[n]:
+            count = old.count()
+            rows.append((n, count, count, 0))
+            continue
+        new = wh.tables[n].read(after)
         changed = old.exceptAll(new).count() + new.exceptAll(old).count()
         rows.append((n, old.count(), new.count(), changed))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, rows_changed bigint")
