@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from salesmart.operators import reports as R
 from salesmart.operators.quality import scd2_integrity
 from salesmart.operators.dimensions import DIMENSIONS
+from salesmart.operators.fact import fact_projection
+from salesmart.plans.inputs import SalesTables
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import RAW_SCHEMA
 from salesmart.sources.tables import scratch_dir
@@ -178,3 +180,19 @@ def test_late_lines_are_recovered_once(spark):
     assert wh.read("fact_transaction").count() == 12
     assert wh.recover_late_lines(export(spark, 2)).count() == 0
     assert wh.read("raw_sales").count() == 12
+
+
+def test_stored_warehouse_equals_the_lazy_plan(spark, tables_root):
+    tables = SalesTables(spark, f"{tables_root}/sf0.01")
+    wh = Warehouse(spark, scratch_dir(spark, "stored_vs_lazy"))
+    wh.adopt_raw(tables.raw)
+    wh.refresh()
+    wh.refresh(tables.src, cutoff=None)
+    for name in DIMENSIONS:
+        stored, lazy = wh.read(name), tables.current_dimension(name)
+        assert stored.count() == lazy.count(), name
+        assert stored.exceptAll(lazy.select(*stored.columns)).count() == 0, name
+    cols = [c for c in wh.read("fact_transaction").columns if c != "unique_key"]
+    fact, lines = wh.read("fact_transaction"), fact_projection(tables.lines)
+    assert fact.count() == lines.count()
+    assert fact.select(*cols).exceptAll(lines.select(*cols)).count() == 0
