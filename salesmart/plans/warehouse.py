@@ -269,6 +269,10 @@ class Warehouse:
         self._run_independent([*loads, self.load_calendar])
         return self.row_counts(WAREHOUSE_TABLES)
 
+    def compact(self, names: tuple[str, ...] = ("raw_sales", "fact_transaction")) -> dict[str, str | None]:
+        """Fold the append segments of the given tables into one base segment each."""
+        return {name: self.tables[name].compact() for name in names}
+
     def row_counts(self, names: tuple[str, ...]) -> DataFrame:
         """table_name, row_count and active_rows (NULL for tables without versions), in one job."""
         parts = []

@@ -174,3 +174,15 @@ class SegmentTable:
     def replace(self, df: DataFrame) -> str:
         """Write the whole table as a new base; earlier segments stop being read."""
         return self._write(df, "base")
+
+    def compact(self) -> str | None:
+        """Rewrite the visible segments as one base, so reads open one segment again.
+
+        Returns the new base, or None when the table already is a single segment. The
+        older segments stay on disk (and readable by snapshot) until an operator removes
+        them.
+        """
+        snapshot = self.snapshot()
+        if len(snapshot) <= 1:
+            return None
+        return self.replace(self.read(snapshot))

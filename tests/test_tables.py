@@ -69,3 +69,16 @@ def test_strict_staging_raises_on_junk(spark):
         stage_sales(bad, strict_mode=True).select("total").collect()
     ok = raw_rows(spark, [{"total_mu": " 1,000.50 "}])
     assert stage_sales(ok, strict_mode=True).first().total == 1000.5
+
+
+def test_compaction_keeps_the_rows(spark):
+    schema = "k int, v string"
+    table = SegmentTable(spark, scratch_dir(spark, "compact"), spark.createDataFrame([], schema).schema)
+    for i in range(3):
+        table.append(spark.createDataFrame([(i, str(i)), (i, str(i))], schema))
+    before = sorted(tuple(r) for r in table.read().collect())
+    assert len(table.snapshot()) == 3
+    assert table.compact() is not None
+    assert len(table.snapshot()) == 1
+    assert sorted(tuple(r) for r in table.read().collect()) == before
+    assert table.compact() is None
