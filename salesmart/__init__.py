@@ -4,5 +4,3 @@ Layers: the export (src) is appended by date into the raw layer, cleaned into th
 staging relation, and loaded into a transaction fact and six type 2 dimensions plus a
 calendar. Reports, data-quality checks and streaming ingestion run on those tables.
 """
-
-__all__ = ["schemas"]

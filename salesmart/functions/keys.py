@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text that stands for a NULL part inside a hashed key, so (B1, NULL, PCS) and
@@ -16,7 +16,7 @@ def surrogate_key(*cols: Column | str) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
-def hash_key(df, cols: list[str], out: str):
+def hash_key(df: DataFrame, cols: list[str], out: str) -> DataFrame:
     """Add `out`, the surrogate key of `cols` (see `surrogate_key`)."""
     return df.withColumn(out, surrogate_key(*cols))
 

@@ -31,7 +31,7 @@ def unit_conversion_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def scd2_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Version checks of the six dimensions as stored after both refresh runs."""
-    wh, _ = refreshed_warehouse(spark, folder)
+    wh, _, _ = refreshed_warehouse(spark, folder)
     parts = [Q.scd2_integrity(wh.read(name), spec) for name, spec in DIMENSIONS.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -51,7 +51,7 @@ def duplicate_source_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the stored raw layer against the stored fact after both refresh runs."""
-    wh, _ = refreshed_warehouse(spark, folder)
+    wh, _, _ = refreshed_warehouse(spark, folder)
     return Q.layer_reconciliation(stage_sales(wh.read("raw_sales")), wh.read("fact_transaction"))
 
 

@@ -90,7 +90,7 @@ def late_lines_lost(spark: SparkSession, folder: str) -> DataFrame:
 def late_line_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """After both refresh runs, load the late export lines the raw layer lacks into raw
     and fact; returns the recovered raw rows."""
-    wh, t = refreshed_warehouse(spark, folder)
+    wh, t, _ = refreshed_warehouse(spark, folder)
     return wh.recover_late_lines(t.src)
 
 
@@ -202,18 +202,18 @@ def dim_barang_kemasan(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- the whole refresh -------------------------------------------------------------------------
 
-def refreshed_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, SalesTables]:
+def refreshed_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, SalesTables, DataFrame]:
     """Run 1 over the raw layer, then run 2 with the current export (an empty raw layer
-    would make run 2 a first load without cutoff)."""
+    would make run 2 a first load without cutoff); also returns run 2's row counts."""
     wh, t = seeded_warehouse(spark, folder)
     wh.refresh()
-    wh.refresh(t.src, cutoff=None)
-    return wh, t
+    counts = wh.refresh(t.src, cutoff=None)
+    return wh, t, counts
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    wh, _ = refreshed_warehouse(spark, folder)
-    return wh.row_counts(("raw_sales", *WAREHOUSE_TABLES))
+    """Row counts per table after run 1 over the raw layer and run 2 with the export."""
+    return refreshed_warehouse(spark, folder)[2]
 
 
 def warehouse_rerun_noop(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +222,7 @@ def warehouse_rerun_noop(spark: SparkSession, folder: str) -> DataFrame:
     A table whose committed segments did not change is unchanged without reading it;
     any other table is compared row by row (a multiset difference both ways).
     """
-    wh, t = refreshed_warehouse(spark, folder)
+    wh, t, _ = refreshed_warehouse(spark, folder)
     names = ("raw_sales", *WAREHOUSE_TABLES)
     before = {n: wh.tables[n].snapshot() for n in names}
     wh.refresh(t.src, cutoff=None)
@@ -242,7 +242,7 @@ def warehouse_rerun_noop(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every warehouse table from the whole raw layer after the incremental run."""
-    wh, t = refreshed_warehouse(spark, folder)
+    wh, _, _ = refreshed_warehouse(spark, folder)
     return wh.full_refresh()
 
 
@@ -255,7 +255,7 @@ def high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 41 declared column checks after both refresh runs."""
-    wh, _ = refreshed_warehouse(spark, folder)
+    wh, _, _ = refreshed_warehouse(spark, folder)
     raw = wh.read("raw_sales")
     tables = {"raw_sales": raw, "stg_sales": stage_sales(raw), "fact_transaction": wh.read("fact_transaction")}
     tables.update({name: wh.read(name) for name in DIMENSIONS})
