@@ -96,14 +96,19 @@ class Warehouse:
         rows = store.read(snapshot, hidden=True).filter(F.col(month_column) == F.lit(newest))
         return rows.agg(F.max(date_expr).alias("m")).first()["m"]
 
-    def load_raw(self, src: DataFrame, cutoff: dt.date | None = FIRST_LOAD_CUTOFF, load_at: dt.datetime | None = None) -> str:
-        """Append the export lines the raw layer lacks; returns the committed segment.
+    def load_raw(
+        self, src: DataFrame, cutoff: dt.date | None = FIRST_LOAD_CUTOFF, load_at: dt.datetime | None = None
+    ) -> str | None:
+        """Append the export lines the raw layer lacks; returns the committed segment, or
+        None when there is nothing to append (a rerun adds no empty segment).
 
         An empty raw layer takes lines up to the cutoff (None: all dated lines); otherwise
         lines dated after the raw mark. The mark comes from committed segments only.
         """
         mark = self.raw_mark()
         rows = initial_cutoff(src, cutoff) if mark is None else watermark_filter(src, mark)
+        if rows.isEmpty():
+            return None
         stamp = load_at or dt.datetime.now(dt.timezone.utc)
         return self.tables["raw_sales"].append(stamp_rows(rows, load_at=F.lit(stamp).cast("timestamp")))
 
