@@ -39,10 +39,6 @@ def number_text(text: Column) -> Column:
     return F.replace(F.trim(text), F.lit(","), F.lit(""))
 
 
-def is_number_text(text: Column) -> Column:
-    return number_text(text).rlike(NUMBER_PATTERN)
-
-
 def parse_number(text: Column, target: str) -> Column:
     """Read number text as `target` (a decimal, int or bigint type name).
 

@@ -31,6 +31,7 @@ def _pct(part: Column, whole: Column) -> Column:
 
 
 def with_month(lines: DataFrame) -> DataFrame:
+    """The lines with `month`, the first day of each line's month."""
     return lines.withColumn("month", month_start(F.col("tgl_referensi")))
 
 
@@ -96,6 +97,7 @@ def filter_cities(lines: DataFrame, dim_kota: DataFrame, names: list[str]) -> Da
 
 
 def daily_sales_by_city(lines: DataFrame) -> DataFrame:
+    """Sales and line count per day and city."""
     return lines.groupBy("tgl_referensi", "kode_kota").agg(_sum("total", "sales"), F.count(F.lit(1)).alias("line_count"))
 
 
@@ -122,6 +124,7 @@ def monthly_targets(targets: DataFrame) -> DataFrame:
 
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
+    """Sales and line count per month."""
     return with_month(lines).groupBy("month").agg(_sum("total", "sales"), F.count(F.lit(1)).alias("line_count"))
 
 
@@ -160,12 +163,14 @@ def person_target_attainment(lines: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def monthly_sales_by_person(lines: DataFrame, dim_employee_sales: DataFrame) -> DataFrame:
+    """Sales and line count per month and salesperson, with the salesperson's current name."""
     agg = with_month(lines).groupBy("month", "kode_sales").agg(_sum("total", "sales"), F.count(F.lit(1)).alias("line_count"))
     named = attach_current(agg, dim_employee_sales, ["kode_sales"], [("nama_sales", "nama_sales")])
     return named.select("month", "kode_sales", "nama_sales", "sales", "line_count")
 
 
 def monthly_sales_by_person_city(lines: DataFrame) -> DataFrame:
+    """Sales and line count per month, salesperson and city."""
     return (
         with_month(lines)
         .groupBy("month", "kode_sales", "kode_kota")
@@ -202,10 +207,12 @@ def top_customers(lines: DataFrame, dim_customer: DataFrame, n: int = 10) -> Dat
 
 
 def sales_by_customer(lines: DataFrame) -> DataFrame:
+    """Quantities, sales, discount, net, tax and line count per customer code."""
     return line_totals(lines, ["kode_konsumen"])
 
 
 def sales_by_product(lines: DataFrame, dim_barang: DataFrame) -> DataFrame:
+    """Quantities and amounts per product and unit, with the current name and pack size."""
     key = ["kode_barang", "satuan", "satuan_standart"]
     agg = line_totals(lines, key)
     named = attach_current(agg, dim_barang, key, [("nama_jenis_barang", "nama_jenis_barang"), ("quantity_standart", "units_per_pack")])
@@ -213,11 +220,13 @@ def sales_by_product(lines: DataFrame, dim_barang: DataFrame) -> DataFrame:
 
 
 def sales_by_city(lines: DataFrame, dim_kota: DataFrame) -> DataFrame:
+    """Quantities and amounts per city, with the city's current name."""
     named = attach_current(line_totals(lines, ["kode_kota"]), dim_kota, ["kode_kota"], [("nama_kota", "nama_kota")])
     return named.select("kode_kota", "nama_kota", "quantity", "quantity_std", "sales", "discount", "net", "tax", "line_count")
 
 
 def sales_by_tax_code(lines: DataFrame, dim_pajak: DataFrame) -> DataFrame:
+    """Quantities and amounts per tax code, with the current category and stored rate."""
     named = attach_current(
         line_totals(lines, ["pajak"]), dim_pajak, ["pajak"], [("kategori_pajak", "kategori_pajak"), ("persen", "persen")]
     )
@@ -225,6 +234,7 @@ def sales_by_tax_code(lines: DataFrame, dim_pajak: DataFrame) -> DataFrame:
 
 
 def sales_by_channel(lines: DataFrame, dim_panel: DataFrame) -> DataFrame:
+    """Quantities and amounts per sales channel, with the channel's current name."""
     named = attach_current(line_totals(lines, ["kode_panel"]), dim_panel, ["kode_panel"], [("nama_panel", "nama_panel")])
     return named.select("kode_panel", "nama_panel", "quantity", "quantity_std", "sales", "discount", "net", "tax", "line_count")
 
@@ -244,6 +254,7 @@ def salesperson_monthly_rank(lines: DataFrame) -> DataFrame:
 
 
 def customer_purchase_summary(lines: DataFrame) -> DataFrame:
+    """Per customer: first and last purchase day, lines, invoices, sales and active days."""
     return (
         lines.filter(F.col("kode_konsumen").isNotNull())
         .groupBy("kode_konsumen")
@@ -270,6 +281,7 @@ def product_sales_ranking(lines: DataFrame, n: int = 20) -> DataFrame:
 
 
 def tax_summary_monthly(lines: DataFrame) -> DataFrame:
+    """Tax base, tax and net-with-tax per month and tax code."""
     return (
         with_month(lines)
         .groupBy("month", "pajak")
@@ -289,11 +301,13 @@ DISCOUNT_PARTS = (
 
 
 def discount_summary_monthly(lines: DataFrame) -> DataFrame:
+    """Each discount component, the discount subtotal, sales and discount share per month."""
     agg = with_month(lines).groupBy("month").agg(*[_sum(c) for c in DISCOUNT_PARTS], _sum("total", "sales"))
     return agg.withColumn("discount_pct", _pct(F.col("sub_total_diskon_amount"), F.col("sales")))
 
 
 def invoice_summary(lines: DataFrame) -> DataFrame:
+    """Per invoice number: dates, customers, lines and amounts, for reconciliation."""
     return (
         lines.filter(F.col("no_referensi").isNotNull())
         .groupBy("no_referensi")
@@ -369,6 +383,7 @@ def monthly_active_customers(lines: DataFrame) -> DataFrame:
 
 
 def product_price_history(lines: DataFrame) -> DataFrame:
+    """Lowest and highest unit price and line count per product, unit and month."""
     return (
         with_month(lines)
         .filter(F.col("kode_barang").isNotNull())

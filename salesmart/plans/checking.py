@@ -21,10 +21,12 @@ from salesmart.sources.tables import scratch_dir
 
 
 def amount_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines whose copied amounts do not add up."""
     return Q.amount_consistency(SalesTables(spark, folder).raw_staged)
 
 
 def unit_conversion_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines whose pack size disagrees with the product dimension's."""
     t = SalesTables(spark, folder)
     return Q.unit_conversion(t.raw_staged, t.initial_dimension("dim_barang"))
 
@@ -40,12 +42,14 @@ def scd2_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes used by loaded lines without an active dimension row."""
     t = SalesTables(spark, folder)
     dims = {name: t.current_dimension(name) for name in ("dim_customer", "dim_employee_sales", "dim_pajak", "dim_kota", "dim_panel")}
     return Q.orphan_codes(t.lines, dims)
 
 
 def duplicate_source_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines loaded more than once into the raw layer."""
     return Q.duplicate_lines(SalesTables(spark, folder).raw)
 
 
@@ -68,6 +72,7 @@ def _history_schema(spark: SparkSession) -> T.StructType:
 
 
 def dim_customer_daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Full customer history, replayed one sales day at a time over the raw layer."""
     return customer_history(spark, folder)
 
 
@@ -78,6 +83,7 @@ def star_join_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_code_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer codes grouped by case-insensitive equality or shared name and address."""
     return resolve_codes(SalesTables(spark, folder).raw_staged)
 
 

@@ -109,12 +109,14 @@ def staging_invalid_values(spark: SparkSession, folder: str) -> DataFrame:
 # -- fact and dimensions -------------------------------------------------------------------
 
 def fact_initial_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after its first load over the raw layer."""
     wh, _ = seeded_warehouse(spark, folder)
     wh.load_fact()
     return wh.read("fact_transaction")
 
 
 def fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after the raw incremental load and the fact merge."""
     wh, t = seeded_warehouse(spark, folder)
     wh.load_fact()
     wh.load_raw(t.src, cutoff=None)
@@ -128,12 +130,14 @@ def fact_layout_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def initial_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A dimension after its first load over the raw layer."""
     wh, _ = seeded_warehouse(spark, folder)
     wh.load_dimension(name)
     return wh.read(name)
 
 
 def incremental_dimension(spark: SparkSession, folder: str, name: str, null_safe: bool = False) -> DataFrame:
+    """A dimension after its first load and the type 2 update from the export."""
     wh, t = seeded_warehouse(spark, folder)
     wh.load_dimension(name)
     wh.load_raw(t.src, cutoff=None)
