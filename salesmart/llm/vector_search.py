@@ -140,7 +140,8 @@ def _searched(most: int):
         found = []
         for row in index.itertuples():
             ids, low, width = (np.frombuffer(x, np.int64) for x in (row.ids, row.low, row.width))
-            block = Block(ids, low, width, np.frombuffer(row.slices, np.uint64).reshape(int(width.sum()), -1))
+            slices = np.frombuffer(row.slices, np.uint64).reshape(int(width.sum()), -(-len(ids) // 64))
+            block = Block(ids, low, width, slices)
             for query_id, vector in zip(queries["vec_id"], queries["vector"], strict=True):
                 best, scores = block.best(np.asarray(vector, np.int64), query_id, most)
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": best, "score": scores}))
