@@ -1,6 +1,6 @@
 """Command line: run a refresh or a report with spark-submit or python -m salesmart.
 
-    python -m salesmart refresh  --root WAREHOUSE --export EXPORT [--raw RAW] [--cutoff 2025-05-08|none]
+    python -m salesmart refresh  --root WAREHOUSE --export EXPORT [--raw RAW] [--cutoff YYYY-MM-DD]
     python -m salesmart full-refresh --root WAREHOUSE
     python -m salesmart report NAME --tables FOLDER [--out PATH]
 
@@ -17,12 +17,11 @@ import sys
 from pyspark.sql import SparkSession
 
 from salesmart.plans import checking, reporting
-from salesmart.plans.warehouse import FIRST_LOAD_CUTOFF, Warehouse
+from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.tables import read_export, read_raw
 
-
-def _cutoff(text: str) -> dt.date | None:
-    return None if text.lower() == "none" else dt.date.fromisoformat(text)
+#: Rows of a report that are printed.
+SHOWN_ROWS = 50
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -32,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--root", required=True, help="warehouse folder")
     r.add_argument("--export", required=True, help="export (src_sales) Parquet path")
     r.add_argument("--raw", help="existing raw layer to adopt when the warehouse is new")
-    r.add_argument("--cutoff", type=_cutoff, default=FIRST_LOAD_CUTOFF, help="first-load cutoff date or 'none'")
+    r.add_argument("--cutoff", type=dt.date.fromisoformat, help="load a new warehouse up to this date only")
     f = sub.add_parser("full-refresh", help="rebuild warehouse tables from the whole raw layer")
     f.add_argument("--root", required=True)
     q = sub.add_parser("report", help="run a report over a folder of source tables")
@@ -57,7 +56,10 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             df.write.parquet(args.out)
         else:
-            df.show(50, truncate=False)
+            rows = df.limit(SHOWN_ROWS + 1).cache()
+            rows.show(SHOWN_ROWS, truncate=False)
+            if rows.count() > SHOWN_ROWS:
+                print(f"There are more than {SHOWN_ROWS} rows; --out writes them all.")
     return 0
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A plain signed decimal, optionally in exponent form, after commas are removed.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+# Number text without an exponent that has no fraction but zeros.
+WHOLE_PATTERN = r"^[+-]?[0-9]*([.]0*)?\z"
 # Day and month of one or two digits and a four-digit year.
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "d/M/yyyy"
 
 # Wide enough for any bigint with room to test for a fractional part.
@@ -50,7 +52,9 @@ def parse_number(text: Column, target: str) -> Column:
     if target.startswith("decimal"):
         return F.when(valid, cleaned.try_cast(target))
     wide = cleaned.try_cast(_WIDE_DECIMAL)
-    whole = wide == F.floor(wide)
+    # With an exponent, a fraction can be too small for the decimal but not for a double.
+    scaled = cleaned.rlike("[eE]") & (wide.cast("double") == cleaned.try_cast("double"))
+    whole = (wide == F.floor(wide)) & (cleaned.rlike(WHOLE_PATTERN) | scaled)
     return F.when(valid & whole, wide.try_cast(target))
 
 

@@ -3,9 +3,8 @@
 Codes are linked when they are equal up to case, or when lines of both carry the same
 name and the same address. Links go through hub nodes (the upper-cased code; the
 name-and-address pair), so no pair of codes is ever materialised: a hub with many codes
-costs one row per code. Components come from iterated minimum-label propagation over
-this bipartite graph, one join and two aggregations per round, checkpointed each round
-so the plan stays short. It converges in about half the graph's diameter rounds.
+costs one row per code. However long a chain of links is, the components of this graph
+are found in a number of rounds that grows with the logarithm of its length.
 """
 
 from __future__ import annotations
@@ -13,6 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.components import connected_components
+
+# Marks the nodes that are codes; hubs begin otherwise.
+_CODE = "K\u001f"
+
 
 def code_links(staged: DataFrame) -> DataFrame:
     """(kode_konsumen, hub) edges: its upper-cased code, and each name-and-address pair it used."""
@@ -24,19 +28,14 @@ def code_links(staged: DataFrame) -> DataFrame:
     return by_case.unionByName(by_party).distinct()
 
 
-def resolve_codes(staged: DataFrame, max_rounds: int = 100) -> DataFrame:
+def resolve_codes(staged: DataFrame) -> DataFrame:
     """kode_konsumen, group_key (smallest upper-cased code of its group), group_size."""
-    links = code_links(staged).checkpoint()
-    label = links.select("kode_konsumen").distinct().select("kode_konsumen", F.upper("kode_konsumen").alias("label"))
-    label = label.checkpoint()
-    for _ in range(max_rounds):
-        hub_label = links.join(label, "kode_konsumen").groupBy("hub").agg(F.min("label").alias("label"))
-        new = links.join(hub_label, "hub").groupBy("kode_konsumen").agg(F.min("label").alias("label")).checkpoint()
-        moved = new.join(label.withColumnRenamed("label", "_old"), "kode_konsumen").filter(F.col("label") != F.col("_old"))
-        label = new
-        if moved.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"code groups did not settle in {max_rounds} rounds")
-    sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return label.join(sizes, "label").select("kode_konsumen", F.col("label").alias("group_key"), "group_size")
+    code = F.concat(F.lit(_CODE), "kode_konsumen")
+    groups = connected_components(code_links(staged).select(code.alias("a"), F.col("hub").alias("b")))
+    codes = groups.filter(F.startswith("node", F.lit(_CODE))).select(
+        F.substring("node", len(_CODE) + 1, 2**31 - 1).alias("kode_konsumen"), "component"
+    )
+    named = codes.groupBy("component").agg(
+        F.min(F.upper("kode_konsumen")).alias("group_key"), F.count(F.lit(1)).alias("group_size")
+    )
+    return codes.join(named, "component").select("kode_konsumen", "group_key", "group_size")

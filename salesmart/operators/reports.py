@@ -345,9 +345,12 @@ def sales_per_workday_monthly(lines: DataFrame, calendar: DataFrame) -> DataFram
 
 
 def sales_by_weekday(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Sales by day of week with the calendar's Indonesian names and workday flag."""
-    days = calendar.select(F.col("date_day").alias("tgl_referensi"), "day_of_week", "day_of_week_name_id", "is_workday")
-    joined = lines.join(F.broadcast(days), "tgl_referensi", "inner")
+    """Sales by day of week with the calendar's Indonesian names and workday flag.
+
+    The calendar is matched by day of week, so lines dated outside its years count too.
+    """
+    days = calendar.select(F.col("day_of_week").cast("int"), "day_of_week_name_id", "is_workday").distinct()
+    joined = lines.withColumn("day_of_week", F.dayofweek("tgl_referensi")).join(F.broadcast(days), "day_of_week", "left")
     return joined.groupBy("day_of_week", "day_of_week_name_id", "is_workday").agg(
         _sum("total", "sales"), F.count(F.lit(1)).alias("line_count"), F.countDistinct("tgl_referensi").alias("selling_days")
     ).select(F.col("day_of_week").cast("int"), "day_of_week_name_id", "is_workday", "sales", "line_count", "selling_days")
@@ -414,13 +417,14 @@ def customer_change_log(dim_customer: DataFrame, since: dt.datetime | Column) ->
     )
 
 
-def monthly_sales_forecast(lines: DataFrame, targets: DataFrame, history_months: int = 6) -> DataFrame:
-    """Next month's sales per salesperson from a least-squares trend over past months.
+def monthly_sales_forecast(lines: DataFrame, targets: DataFrame) -> DataFrame:
+    """Sales per salesperson in the month after the last complete one, from a least-squares trend.
 
-    The series is each salesperson's monthly sales over the `history_months` months up
-    to the latest month in the data, a month without sales counting as zero. The
-    forecast is the fitted line one month past the window, floored at zero, shown beside
-    the salesperson's target in force for that month.
+    A month is complete once the data reach its last day. Each salesperson's series runs
+    from their first month with sales to the last complete month, a month without sales
+    counting as zero. The forecast is the fitted line one month on, floored at zero, shown
+    beside the salesperson's target in force for that month. Who first sold after the last
+    complete month has no history to forecast from.
     """
     per = (
         with_month(lines)
@@ -428,17 +432,16 @@ def monthly_sales_forecast(lines: DataFrame, targets: DataFrame, history_months:
         .groupBy("kode_sales", "month")
         .agg(F.sum("total").cast("double").alias("sales"))
     )
-    last_month = per.agg(F.max("month").alias("m")).first()["m"]
-    if last_month is None:
-        last_month = dt.date(1970, 1, 1)
-    first_month = F.add_months(F.lit(last_month), -(history_months - 1))
-    recent = per.filter(F.col("month") >= first_month)
-    grid = recent.select("kode_sales").distinct().select(
-        "kode_sales", F.explode(F.sequence(first_month, F.lit(last_month), F.expr("interval 1 month"))).alias("month")
+    newest = lines.agg(F.max("tgl_referensi")).first()[0] or dt.date(1970, 1, 1)
+    forecast_month = (newest + dt.timedelta(days=1)).replace(day=1)
+    last_month = F.add_months(F.lit(forecast_month), -1)
+    past = per.filter(F.col("month") <= last_month)
+    grid = past.groupBy("kode_sales").agg(F.min("month").alias("first_month")).select(
+        "kode_sales", "first_month", F.explode(F.sequence("first_month", last_month, F.expr("interval 1 month"))).alias("month")
     )
-    series = grid.join(recent, ["kode_sales", "month"], "left").select(
+    series = grid.join(past, ["kode_sales", "month"], "left").select(
         "kode_sales",
-        F.months_between(F.col("month"), first_month).cast("double").alias("x"),
+        F.months_between("month", last_month).cast("double").alias("x"),
         F.coalesce(F.col("sales"), F.lit(0.0)).alias("y"),
     )
     fit = series.groupBy("kode_sales").agg(
@@ -447,10 +450,10 @@ def monthly_sales_forecast(lines: DataFrame, targets: DataFrame, history_months:
         F.avg("y").alias("_mean"),
         F.count(F.lit(1)).alias("months_used"),
     )
-    trend = F.coalesce(F.col("_intercept") + F.col("_slope") * F.lit(float(history_months)), F.col("_mean"))
+    trend = F.coalesce(F.col("_intercept") + F.col("_slope"), F.col("_mean"))
     forecast = fit.select(
         "kode_sales",
-        F.add_months(F.lit(last_month), 1).alias("forecast_month"),
+        F.lit(forecast_month).alias("forecast_month"),
         F.greatest(trend, F.lit(0.0)).cast(SUM_TYPE).alias("forecast_sales"),
         F.col("months_used").cast("bigint"),
     )

@@ -35,12 +35,10 @@ from salesmart.operators.staging import stage_sales
 from salesmart.schemas import EXPORT_NAMES, FACT_SCHEMA, RAW_SCHEMA, STG_SCHEMA
 from salesmart.sources.store import Layout, SegmentTable
 
-FIRST_LOAD_CUTOFF = dt.date(2025, 5, 8)
-
 RAW_LAYOUT = Layout(partition=(("line_month", lambda: month_start(line_date())),))
 FACT_LAYOUT = Layout(
     partition=(("tgl_month", lambda: month_start(F.col("tgl_referensi"))),),
-    cluster=("tgl_referensi", "kode_konsumen"),
+    cluster=("tgl_referensi", "kode_konsumen", "unique_key"),
 )
 
 WAREHOUSE_TABLES = (
@@ -97,7 +95,7 @@ class Warehouse:
         return rows.agg(F.max(date_expr).alias("m")).first()["m"]
 
     def load_raw(
-        self, src: DataFrame, cutoff: dt.date | None = FIRST_LOAD_CUTOFF, load_at: dt.datetime | None = None
+        self, src: DataFrame, cutoff: dt.date | None = None, load_at: dt.datetime | None = None
     ) -> str | None:
         """Append the export lines the raw layer lacks; returns the committed segment, or
         None when there is nothing to append (a rerun adds no empty segment).
@@ -168,9 +166,10 @@ class Warehouse:
     def merge_fact_rows(self, rows: DataFrame) -> None:
         """Upsert fact rows on unique_key; nothing is deleted.
 
-        The rows are checkpointed once. If none of their ids is in the fact yet, they are
+        The rows are checkpointed once, and those already in the fact as they are, such as
+        a replayed batch's, are left out. If no id of the rest is in the fact yet, they are
         appended as a segment; otherwise the fact is rewritten with them replacing their
-        namesakes, which leaves a replayed batch's rows exactly as they were.
+        namesakes.
 
         An id is minted once per raw line and raw lines are never rewritten, so a fact row
         with a delta row's id has that row's date: the id check reads only the month
@@ -182,9 +181,13 @@ class Warehouse:
         if not months:
             return
         fact = store.read(hidden=True)
-        candidates = fact.filter(F.col("tgl_month").isin(months)).select("unique_key")
-        clash = candidates.join(delta.select("unique_key"), "unique_key", "left_semi")
-        if clash.isEmpty():
+        near = fact.filter(F.col("tgl_month").isin(months)).drop("tgl_month")
+        namesakes = near.join(delta.select("unique_key"), "unique_key", "left_semi").select(*delta.columns)
+        if namesakes.isEmpty():
+            store.append(delta)
+        elif (delta := delta.exceptAll(namesakes).checkpoint()).isEmpty():
+            return
+        elif namesakes.join(delta, "unique_key", "left_semi").isEmpty():
             store.append(delta)
         else:
             store.replace(merge_upsert(fact.drop("tgl_month"), delta, "unique_key"))
@@ -235,7 +238,7 @@ class Warehouse:
         lowest = min(known) if len(known) == len(marks) else None
         return self.staged(after=lowest).checkpoint()
 
-    def refresh(self, src: DataFrame | None = None, cutoff: dt.date | None = FIRST_LOAD_CUTOFF, full_refresh: bool = False) -> DataFrame:
+    def refresh(self, src: DataFrame | None = None, cutoff: dt.date | None = None, full_refresh: bool = False) -> DataFrame:
         """Run raw, staging and warehouse loads in order; returns row counts per table."""
         if src is not None:
             self.load_raw(src, cutoff=cutoff)

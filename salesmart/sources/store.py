@@ -45,7 +45,6 @@ class Layout:
     cluster: tuple[str, ...] = ()
     max_records_per_file: int = 5_000_000
     target_bytes: int = 256 * 1024 * 1024
-    max_range_partitions: int = 200_000
 
 
 class SegmentTable:
@@ -93,10 +92,11 @@ class SegmentTable:
         return tuple(visible)
 
     def committed_tagged(self, tag: str) -> str | None:
-        """The visible segment written with `tag`, if one has been committed."""
-        for path in self.snapshot():
-            if path.endswith(f"-{tag}"):
-                return path
+        """The segment written with `tag`, if one has been committed, also if a compaction
+        has since folded its rows into a new base."""
+        for _, _, committed, name in self._segment_dirs():
+            if committed and name.endswith(f"-{tag}"):
+                return f"{self.path}/{name}"
         return None
 
     def exists(self) -> bool:
@@ -165,7 +165,7 @@ class SegmentTable:
         divided by the target file size, so each task writes files of about that size
         whatever the volume (no job is run to measure it)."""
         estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        return max(1, min(self.layout.max_range_partitions, -(-estimate // self.layout.target_bytes)))
+        return max(1, -(-estimate // self.layout.target_bytes))
 
     def append(self, df: DataFrame, tag: str | None = None) -> str:
         """Add rows as one new committed segment; `tag` names it for replay checks."""

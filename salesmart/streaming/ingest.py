@@ -2,13 +2,15 @@
 
 Each stream reads the export folder with the declared schema (no inference), keeps its
 progress in a checkpoint folder and writes through `foreachBatch` into segment tables.
-A micro-batch's raw segment is tagged with the batch id, so a batch replayed after a
-failure finds its committed segment and writes nothing twice.
+A micro-batch's raw segment is tagged with the stream's own id and the batch number, so a
+batch replayed after a failure finds its committed segment and writes nothing twice, and
+several streams can feed one warehouse.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,31 +29,29 @@ def read_export_stream(spark: SparkSession, export_path: str, files_per_batch: i
     return spark.readStream.schema(SRC_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(export_path)
 
 
-_MARK_SCHEMA = struct([("mark", "date")])
+_START_SCHEMA = struct([("mark", "date"), ("stream", "string")])
 
 
-def fixed_mark(wh: Warehouse, checkpoint: str) -> dt.date | None:
-    """The raw mark when the stream first started, kept beside its checkpoint.
+def stream_start(wh: Warehouse, checkpoint: str) -> tuple[dt.date | None, str]:
+    """The raw mark when the stream first started, and the stream's id, kept beside its checkpoint.
 
-    A restarted stream reuses it, so lines it has already appended do not move the mark.
+    A restarted stream reuses both: lines it has already appended do not move the mark,
+    and it recognises its own batches.
     """
-    store = SegmentTable(wh.spark, f"{checkpoint}/start_mark", _MARK_SCHEMA)
-    if store.exists():
-        return store.read().first()["mark"]
-    mark = wh.raw_mark()
-    store.replace(wh.spark.createDataFrame([(mark,)], _MARK_SCHEMA))
-    return mark
-
+    store = SegmentTable(wh.spark, f"{checkpoint}/start_mark", _START_SCHEMA)
+    if not store.exists():
+        store.replace(wh.spark.createDataFrame([(wh.raw_mark(), uuid.uuid4().hex)], _START_SCHEMA))
+    return tuple(store.read().first())
 
 
 def _new_lines(stream: DataFrame, mark: dt.date | None) -> DataFrame:
     return stream.filter(line_date().isNotNull()) if mark is None else watermark_filter(stream, mark)
 
 
-def append_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
+def append_batch(wh: Warehouse, batch: DataFrame, batch_id: int, stream: str) -> DataFrame:
     """Append one micro-batch to the raw layer once; returns the committed rows."""
     raw = wh.tables["raw_sales"]
-    tag = f"b{batch_id}"
+    tag = f"{stream}.b{batch_id}"
     path = raw.committed_tagged(tag)
     if path is None:
         stamp = dt.datetime.now(dt.timezone.utc)
@@ -61,10 +61,10 @@ def append_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
 
 def ingest_stream(wh: Warehouse, export_path: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Append the export to the raw layer as a stream until every file is consumed."""
-    mark = fixed_mark(wh, checkpoint)
+    mark, stream = stream_start(wh, checkpoint)
     lines = _new_lines(read_export_stream(wh.spark, export_path, files_per_batch), mark)
     query = (
-        lines.writeStream.foreachBatch(lambda df, bid: append_batch(wh, df, bid))
+        lines.writeStream.foreachBatch(lambda df, bid: append_batch(wh, df, bid, stream))
         .option("checkpointLocation", f"{checkpoint}/stream")
         .trigger(availableNow=True)
         .start()
@@ -74,11 +74,11 @@ def ingest_stream(wh: Warehouse, export_path: str, checkpoint: str, files_per_ba
 
 def upsert_stream(wh: Warehouse, export_path: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Per micro-batch: append to the raw layer, then upsert its staged lines into the fact."""
-    mark = fixed_mark(wh, checkpoint)
+    mark, stream = stream_start(wh, checkpoint)
     lines = _new_lines(read_export_stream(wh.spark, export_path, files_per_batch), mark)
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        committed = append_batch(wh, df, batch_id)
+        committed = append_batch(wh, df, batch_id, stream)
         wh.merge_fact_rows(fact_projection(stage_sales(committed)))
 
     query = (

@@ -114,3 +114,10 @@ def test_code_groups_on_made_up_lines(spark):
     got = {r.kode_konsumen: (r.group_key, r.group_size) for r in resolve_codes(staged(spark)).collect()}
     assert got["c1"] == got["C1"] == ("C1", 2)
     assert got["C2"] == ("C2", 1)
+
+
+def test_code_groups_settle_on_a_long_chain(spark):
+    """300 codes of which each shares a name and address with the next."""
+    rows = [(f"K{k:03d}", f"N{k + step}", "A") for k in range(300) for step in (0, 1)]
+    lines = spark.createDataFrame(rows, "kode_konsumen string, nama_konsumen string, alamat_konsumen string")
+    assert {(r.group_key, r.group_size) for r in resolve_codes(lines).collect()} == {("K000", 300)}

@@ -129,3 +129,9 @@ def test_staging_matches_duckdb(spark, tables_root, folder):
     assert got.keys() == expected.keys()
     mismatched = [k for k in got if got[k] != expected[k]]
     assert not mismatched, mismatched[:3]
+
+
+def test_only_whole_number_text_is_an_integer(spark):
+    texts = ["12\n", "1e-20", "1.0000000000000000000000001", "12.000", "1.2e1", "-7", "+8.", "9007199254740993", ".0", "1.5e0"]
+    got = one_column(spark, texts, "string", lambda c: parse_number(c, "bigint"))
+    assert got == [None, None, None, 12, 12, -7, 8, 9007199254740993, 0, None]

@@ -49,10 +49,15 @@ def test_stream_ingest_equals_batch_load(spark, tables_root, landing):
 def test_replayed_batch_is_not_appended_twice(spark, tables_root, landing):
     wh = seeded(spark, tables_root)
     batch = read_export(spark, landing).filter("tgl_ref LIKE '%/06/2025%'")
-    first = append_batch(wh, batch, 0).count()
-    again = append_batch(wh, batch, 0).count()
+    first = append_batch(wh, batch, 0, "a").count()
+    again = append_batch(wh, batch, 0, "a").count()
     assert first == again
     assert wh.read("raw_sales").count() == 6459 + first
+    wh.compact(("raw_sales",))
+    assert append_batch(wh, batch, 0, "a").count() == first
+    assert wh.read("raw_sales").count() == 6459 + first
+    assert append_batch(wh, batch.limit(7), 0, "b").count() == 7
+    assert wh.read("raw_sales").count() == 6459 + first + 7
 
 
 def test_stream_upsert_equals_batch_merge(spark, tables_root, landing):
@@ -63,7 +68,9 @@ def test_stream_upsert_equals_batch_merge(spark, tables_root, landing):
     raw = streamed.read("raw_sales")
     assert fact.count() == raw.count() == 6459 + 1469
     assert fact.select("unique_key").exceptAll(raw.select("unique_key")).count() == 0
+    segments = streamed.tables["fact_transaction"].snapshot()
     streamed.merge_fact_rows(fact.limit(5))
+    assert streamed.tables["fact_transaction"].snapshot() == segments
     assert streamed.read("fact_transaction").count() == fact.count()
 
 
