@@ -53,7 +53,11 @@ def replay_versions(daily: DataFrame, spec: DimensionSpec, seed: DataFrame | Non
     )
     rows = daily.select(*key, elem.alias("e"))
     if seed is not None:
-        seeded = seed.filter(F.col("is_active")).join(daily.select(*key).distinct(), key, "left_semi")
+        touched = daily.select(*[F.col(k).alias(f"_k_{k}") for k in key]).distinct()
+        same_key = F.lit(True)
+        for k in key:
+            same_key = same_key & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        seeded = seed.filter(F.col("is_active")).join(touched, same_key, "left_semi")
         seed_elem = F.struct(
             utc_date(F.col("valid_start")).alias("d"),
             F.lit(True).alias("seeded"),

@@ -116,21 +116,36 @@ class Warehouse:
         Late lines are export lines dated on or before the raw mark. Those the raw layer
         does not hold yet are found as a multiset difference on the 48 export columns
         (a line exported twice but loaded once is recovered once), appended to the raw
-        layer and merged into the fact. Dimensions keep their versions: a late line is
-        older than every version it could open.
+        layer and merged into the fact. Dimensions keep their versions, as a late line is
+        older than every version it could open; only keys they lack get a first version.
+        Of the raw layer, only the months that late lines fall in are read.
         """
         mark = self.raw_mark()
         if mark is None:
             return self.tables["raw_sales"].read().limit(0)
-        raw = self.tables["raw_sales"].read(hidden=True).filter(F.col("line_month") <= F.lit(mark))
-        missing = late_lines(src, mark).select(*EXPORT_NAMES).exceptAll(raw.select(*EXPORT_NAMES))
+        late = late_lines(src, mark).select(*EXPORT_NAMES)
+        months = [r[0] for r in late.select(month_start(line_date())).distinct().collect()]
+        raw = self.tables["raw_sales"].read(hidden=True).filter(F.col("line_month").isin(months))
+        missing = late.exceptAll(raw.select(*EXPORT_NAMES))
         stamp = load_at or dt.datetime.now(dt.timezone.utc)
         path = self.tables["raw_sales"].append(stamp_rows(missing, load_at=F.lit(stamp).cast("timestamp")))
         recovered = self.tables["raw_sales"].read((path,))
         if self.tables["fact_transaction"].exists():
             self.merge_fact_rows(fact_projection(stage_sales(recovered)))
+        self._run_independent([lambda n=n: self._add_missing_keys(n, recovered) for n in DIMENSIONS if self.tables[n].exists()])
         return recovered
 
+    def _add_missing_keys(self, name: str, raw: DataFrame) -> None:
+        """Append a first version for each key of the raw lines that a dimension doesn't hold."""
+        spec, store = DIMENSIONS[name], self.tables[name]
+        known = store.read().select(*[F.col(k).alias(f"_k_{k}") for k in spec.key]).distinct()
+        same_key = F.lit(True)
+        for k in spec.key:
+            same_key = same_key & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        new = scd2_initial(stage_sales(raw), spec).join(known, same_key, "left_anti").checkpoint()
+        if not new.isEmpty():
+            store.append(new)
+
     def staged(self, after: dt.date | None = None) -> DataFrame:
         """Staged raw lines, only those dated after `after` when given.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from helpers import raw_rows
 
-from salesmart.operators.dimensions import DIM_CUSTOMER
+from salesmart.operators.dimensions import DIM_BARANG, DIM_CUSTOMER
 from salesmart.operators.graph import resolve_codes
 from salesmart.operators.scd2 import scd2_apply, scd2_initial
 from salesmart.operators.staging import stage_sales
@@ -121,3 +121,11 @@ def test_code_groups_settle_on_a_long_chain(spark):
     rows = [(f"K{k:03d}", f"N{k + step}", "A") for k in range(300) for step in (0, 1)]
     lines = spark.createDataFrame(rows, "kode_konsumen string, nama_konsumen string, alamat_konsumen string")
     assert {(r.group_key, r.group_size) for r in resolve_codes(lines).collect()} == {("K000", 300)}
+
+
+def test_missing_units_keep_one_active_version(spark):
+    rows = [{"no_urut": float(n), "tgl_ref": f"0{n}/03/2025", "sat": None, "nama_jns_brg": f"sabun {n}"} for n in (1, 2, 3)]
+    lines = stage_sales(raw_rows(spark, rows))
+    store = SegmentTable(spark, scratch_dir(spark, "products"), scd2_initial(lines, DIM_BARANG).schema)
+    history = backfill_history(lines, DIM_BARANG, store, days_per_load=1)
+    assert (history.count(), history.filter("is_active").count()) == (3, 1)

@@ -13,7 +13,7 @@ from salesmart.operators.star import point_in_time_join
 def test_hot_keys_finds_only_heavy_keys(spark):
     rows = [("HOT",)] * 300 + [(f"K{i}",) for i in range(200)] + [(None,)] * 20
     df = spark.createDataFrame(rows, "k string")
-    assert sorted(r.k for r in hot_keys(df, ["k"], share=0.05).collect()) == ["HOT"]
+    assert sorted(r.k for r in hot_keys(df, ["k"], task_rows=30).collect()) == ["HOT"]
 
 
 def test_salted_join_equals_plain_join(spark):
@@ -25,7 +25,7 @@ def test_salted_join_equals_plain_join(spark):
         [("HOT", "u", "hot-name"), ("K1", "u", "one"), ("K3", None, "null-unit"), ("K9", "u", "nine")],
         "_k_k string, _k_u string, name string",
     )
-    salted = salted_left_join(big, small, ["k", "u"], salts=8)
+    salted = salted_left_join(big, small, ["k", "u"], task_rows=100)
     cond = big["k"].eqNullSafe(small["_k_k"]) & big["u"].eqNullSafe(small["_k_u"])
     plain = big.join(small, cond, "left").drop("_k_k", "_k_u")
     assert salted.count() == 3000
@@ -59,7 +59,18 @@ def test_hot_keys_for_several_sets_in_one_pass(spark):
     rows = [("HOT", "x", None)] * 300 + [(f"K{i}", "x" if i % 2 else None, f"P{i}") for i in range(200)]
     df = spark.createDataFrame(rows, "a string, b string, c string")
     sets = [["a"], ["b"], ["a", "c"], ["c"]]
-    got = [sorted(map(tuple, h.collect()), key=str) for h in hot_keys_by_set(df, sets, share=0.05)]
-    expected = [sorted(map(tuple, hot_keys(df, s, share=0.05).collect()), key=str) for s in sets]
+    got = [sorted(map(tuple, h.collect()), key=str) for h in hot_keys_by_set(df, sets, task_rows=30)]
+    expected = [sorted(map(tuple, hot_keys(df, s, task_rows=30).collect()), key=str) for s in sets]
     assert got == expected
-    assert set(got[1]) == {(None,), ("x",)}
+    assert set(got[1]) == {(None, 4), ("x", 14)}
+
+
+def test_keys_of_one_percent_each_are_cut_to_task_size(spark):
+    """No single key stands out here, yet each has more rows than a task should hold."""
+    big = spark.range(20_000).selectExpr("id", "id % 100 as k")
+    hot = hot_keys(big, ["k"], task_rows=60)
+    assert {(r.k, r._buckets) for r in hot.collect()} == {(k, 4) for k in range(100)}
+    small = spark.range(90).selectExpr("id as _k_k", "id * 2 as twice")
+    joined = salted_left_join(big, small, ["k"], task_rows=60)
+    assert joined.count() == 20_000
+    assert joined.filter("not twice <=> if(k < 90, k * 2, null)").count() == 0

@@ -182,6 +182,17 @@ def test_late_lines_are_recovered_once(spark):
     assert wh.read("raw_sales").count() == 12
 
 
+def test_a_customer_seen_only_in_late_lines_gets_a_version(spark):
+    wh = Warehouse(spark, scratch_dir(spark, "late_customer"))
+    wh.refresh(export(spark, 1), cutoff=CUTOFF)
+    day = wh.raw_mark().strftime("%d/%m/%Y")
+    late = export_rows(spark, [{"no_urut": 77.0, "tgl_ref": day, "kode_cust": "LATE1", "nama_cust": "toko l"}])
+    before = wh.read("dim_customer").count()
+    assert wh.recover_late_lines(late).count() == 1
+    assert wh.read("dim_customer").count() == before + 1
+    assert wh.read("dim_customer").filter("kode_konsumen = 'LATE1' and is_active").count() == 1
+
+
 def test_stored_warehouse_equals_the_lazy_plan(spark, tables_root):
     tables = SalesTables(spark, f"{tables_root}/sf0.01")
     wh = Warehouse(spark, scratch_dir(spark, "stored_vs_lazy"))
