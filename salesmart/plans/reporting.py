@@ -2,7 +2,7 @@
 
 The lines are those of the warehouse after the next incremental load (the raw layer
 plus export lines dated after its mark, staged), and names come from the dimensions'
-current rows after that load. See `SalesTables`.
+current rows after that load. Both are read from storage; see `LoadedTables`.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from salesmart.operators import sketches
 from salesmart.operators.fact import fact_projection
 from salesmart.operators.star import star_join
 from salesmart.plans.inputs import LINES_CTE_SQL, STAGED_RAW_SQL, SalesTables, dimension_ctes_sql
+from salesmart.plans.loaded import LoadedTables
 
 RANGE_START = dt.date(2025, 4, 1)
 RANGE_END = dt.date(2025, 6, 30)
@@ -25,180 +26,180 @@ CITY_CODES = ["KT01", "KT04"]
 
 def daily_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per transaction day over the loaded lines."""
-    return R.daily_sales(SalesTables(spark, folder).lines)
+    return R.daily_sales(LoadedTables(spark, folder).lines)
 
 
 def daily_sales_in_range(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales from 2025-04-01 to 2025-06-30, both included."""
-    return R.daily_sales(R.filter_date_range(SalesTables(spark, folder).lines, RANGE_START, RANGE_END))
+    return R.daily_sales(R.filter_date_range(LoadedTables(spark, folder).lines, RANGE_START, RANGE_END))
 
 
-def _chosen_city_lines(t: SalesTables) -> DataFrame:
+def _chosen_city_lines(t: LoadedTables) -> DataFrame:
     kota = t.current_dimension("dim_kota")
     return R.filter_cities(t.lines, kota, R.city_names(kota, CITY_CODES))
 
 
 def sales_in_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales per city for the cities currently named like KT01 and KT04."""
-    return R.daily_sales_by_city(_chosen_city_lines(SalesTables(spark, folder)))
+    return R.daily_sales_by_city(_chosen_city_lines(LoadedTables(spark, folder)))
 
 
 def monthly_target_attainment(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales against the company target in force."""
-    t = SalesTables(spark, folder)
+    t = LoadedTables(spark, folder)
     return R.monthly_target_attainment(t.lines, t.targets)
 
 
 def month_to_date_attainment(spark: SparkSession, folder: str) -> DataFrame:
     """Month-to-date sales against the month's company target, per sales day."""
-    t = SalesTables(spark, folder)
+    t = LoadedTables(spark, folder)
     return R.month_to_date_attainment(t.lines, t.targets)
 
 
 def person_target_attainment(spark: SparkSession, folder: str) -> DataFrame:
     """Each salesperson's monthly sales against their own target in force."""
-    t = SalesTables(spark, folder)
+    t = LoadedTables(spark, folder)
     return R.person_target_attainment(t.lines, t.targets)
 
 
 def latest_sales_targets(spark: SparkSession, folder: str) -> DataFrame:
     """The target in force per salesperson and month, with its number of revisions."""
-    return R.targets_in_force(SalesTables(spark, folder).targets)
+    return R.targets_in_force(LoadedTables(spark, folder).targets)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest customers by sales, named from the current customer dimension."""
-    t = SalesTables(spark, folder)
+    t = LoadedTables(spark, folder)
     return R.top_customers(t.lines, t.current_dimension("dim_customer"))
 
 
 def top_customers_filtered(spark: SparkSession, folder: str) -> DataFrame:
     """Top customers within 2025-04-01..2025-06-30 and the KT01/KT04 city names."""
-    t = SalesTables(spark, folder)
+    t = LoadedTables(spark, folder)
     lines = R.filter_date_range(_chosen_city_lines(t), RANGE_START, RANGE_END)
     return R.top_customers(lines, t.current_dimension("dim_customer"))
 
 
 def monthly_sales_by_person(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales per salesperson, named from the current salesperson dimension."""
-    t = SalesTables(spark, folder)
+    t = LoadedTables(spark, folder)
     return R.monthly_sales_by_person(t.lines, t.current_dimension("dim_employee_sales"))
 
 
 def monthly_sales_by_person_city(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales per salesperson and city."""
-    return R.monthly_sales_by_person_city(SalesTables(spark, folder).lines)
+    return R.monthly_sales_by_person_city(LoadedTables(spark, folder).lines)
 
 
 def sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Quantities and amounts per customer."""
-    return R.sales_by_customer(SalesTables(spark, folder).lines)
+    return R.sales_by_customer(LoadedTables(spark, folder).lines)
 
 
 def sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Quantities and amounts per product and unit, with the current product attributes."""
-    t = SalesTables(spark, folder)
+    t = LoadedTables(spark, folder)
     return R.sales_by_product(t.lines, t.current_dimension("dim_barang"))
 
 
 def sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Quantities and amounts per city, with the current city name."""
-    t = SalesTables(spark, folder)
+    t = LoadedTables(spark, folder)
     return R.sales_by_city(t.lines, t.current_dimension("dim_kota"))
 
 
 def sales_by_tax_code(spark: SparkSession, folder: str) -> DataFrame:
     """Quantities and amounts per tax code, with the current category and rate."""
-    t = SalesTables(spark, folder)
+    t = LoadedTables(spark, folder)
     return R.sales_by_tax_code(t.lines, t.current_dimension("dim_pajak"))
 
 
 def sales_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Quantities and amounts per sales channel, with the current channel name."""
-    t = SalesTables(spark, folder)
+    t = LoadedTables(spark, folder)
     return R.sales_by_channel(t.lines, t.current_dimension("dim_panel"))
 
 
 def daily_sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per day and city."""
-    return R.daily_sales_by_city(SalesTables(spark, folder).lines)
+    return R.daily_sales_by_city(LoadedTables(spark, folder).lines)
 
 
 def salesperson_monthly_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Salespeople ranked by sales within each month."""
-    return R.salesperson_monthly_rank(SalesTables(spark, folder).lines)
+    return R.salesperson_monthly_rank(LoadedTables(spark, folder).lines)
 
 
 def customer_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
     """First and last purchase, lines, invoices and sales per customer."""
-    return R.customer_purchase_summary(SalesTables(spark, folder).lines)
+    return R.customer_purchase_summary(LoadedTables(spark, folder).lines)
 
 
 def product_sales_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty products that sold the most standard units."""
-    return R.product_sales_ranking(SalesTables(spark, folder).lines)
+    return R.product_sales_ranking(LoadedTables(spark, folder).lines)
 
 
 def tax_summary_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Tax base and tax per month and tax code."""
-    return R.tax_summary_monthly(SalesTables(spark, folder).lines)
+    return R.tax_summary_monthly(LoadedTables(spark, folder).lines)
 
 
 def discount_summary_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Discount components and discount share per month."""
-    return R.discount_summary_monthly(SalesTables(spark, folder).lines)
+    return R.discount_summary_monthly(LoadedTables(spark, folder).lines)
 
 
 def invoice_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, dates, customers and amounts per invoice."""
-    return R.invoice_summary(SalesTables(spark, folder).lines)
+    return R.invoice_summary(LoadedTables(spark, folder).lines)
 
 
 def sales_per_workday_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales per working day of the calendar."""
-    t = SalesTables(spark, folder)
+    t = LoadedTables(spark, folder)
     return R.sales_per_workday_monthly(t.lines, t.calendar())
 
 
 def sales_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by day of week with the calendar's Indonesian names."""
-    t = SalesTables(spark, folder)
+    t = LoadedTables(spark, folder)
     return R.sales_by_weekday(t.lines, t.calendar())
 
 
 def sales_cube_city_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by city and channel with both subtotals and a grand total."""
-    return R.sales_cube_city_channel(SalesTables(spark, folder).lines)
+    return R.sales_cube_city_channel(LoadedTables(spark, folder).lines)
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Buying and first-time customers per month."""
-    return R.monthly_active_customers(SalesTables(spark, folder).lines)
+    return R.monthly_active_customers(LoadedTables(spark, folder).lines)
 
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly unit price range per product and unit."""
-    return R.product_price_history(SalesTables(spark, folder).lines)
+    return R.product_price_history(LoadedTables(spark, folder).lines)
 
 
 def channel_share_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales channel's share of monthly sales."""
-    return R.channel_share_monthly(SalesTables(spark, folder).lines)
+    return R.channel_share_monthly(LoadedTables(spark, folder).lines)
 
 
 def returns_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales, returns and return rate over the loaded lines."""
-    return R.returns_by_month(SalesTables(spark, folder).lines)
+    return R.returns_by_month(LoadedTables(spark, folder).lines)
 
 
 def customer_cohorts_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Retention of customers by month of first purchase over the loaded lines."""
-    return R.customer_cohorts_monthly(SalesTables(spark, folder).lines)
+    return R.customer_cohorts_monthly(LoadedTables(spark, folder).lines)
 
 
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's sales per salesperson from a trend over recent months."""
-    t = SalesTables(spark, folder)
+    t = LoadedTables(spark, folder)
     return R.monthly_sales_forecast(t.lines, t.targets)
 
 
@@ -211,17 +212,17 @@ def customer_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buying customers per month."""
-    return sketches.approx_distinct_customers(SalesTables(spark, folder).lines)
+    return sketches.approx_distinct_customers(LoadedTables(spark, folder).lines)
 
 
 def approx_line_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of net line value per month."""
-    return sketches.approx_line_value_quantiles(SalesTables(spark, folder).lines)
+    return sketches.approx_line_value_quantiles(LoadedTables(spark, folder).lines)
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products on at least one percent of the lines, with their line counts."""
-    return sketches.frequent_products(SalesTables(spark, folder).lines)
+    return sketches.frequent_products(LoadedTables(spark, folder).lines)
 
 
 def star_join_active(spark: SparkSession, folder: str) -> DataFrame:
