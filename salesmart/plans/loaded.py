@@ -39,12 +39,19 @@ class LoadedTables(SalesTables):
     """Source tables whose loaded lines and current dimensions are read from storage."""
 
     @cached_property
-    def warehouse(self) -> Warehouse:
+    def _key(self) -> tuple:
         state = source_state(self.spark, [self.path("raw_sales"), self.path("src_sales")])
-        key = (self.spark.sparkContext.applicationId, state)
-        if key not in _warehouses:
-            _warehouses[key] = Warehouse(self.spark, scratch_dir(self.spark, "loaded"))
-        return _warehouses[key]
+        return self.spark.sparkContext.applicationId, state
+
+    @property
+    def warehouse(self) -> Warehouse:
+        if self._key not in _warehouses:
+            _warehouses[self._key] = Warehouse(self.spark, scratch_dir(self.spark, "loaded"))
+        return _warehouses[self._key]
+
+    def serve_from(self, warehouse: Warehouse) -> None:
+        """Let this session's reports read a warehouse that already holds these source tables."""
+        _warehouses[self._key] = warehouse
 
     def _stored(self, name: str, derive) -> DataFrame:
         table = self.warehouse.tables[name]
