@@ -174,7 +174,14 @@ def orphan_codes(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_lines(raw: DataFrame) -> DataFrame:
-    """Groups of raw rows identical in all 48 export columns (NULL equals NULL)."""
+    """Groups of raw rows identical in all 48 export columns (NULL equals NULL).
+
+    Rows are compared whole only if the hash of their columns repeats, so that of most
+    rows only the hash is shuffled.
+    """
+    raw = raw.withColumn("_hash", F.xxhash64(*EXPORT_NAMES))
+    repeated = raw.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash")
+    raw = raw.join(repeated, "_hash", "left_semi")
     groups = raw.groupBy(*EXPORT_NAMES).agg(F.min("unique_key").alias("first_unique_key"), F.count(F.lit(1)).alias("copies"))
     return groups.filter(F.col("copies") > 1).select("first_unique_key", "copies", "no_urut", "no_ref", "tgl_ref")
 

@@ -34,10 +34,10 @@ def frequent_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least `share` of all lines, with their line counts.
 
     Counted with a grouped aggregation whose map-side partials keep one counter per
-    product per task, so the pass over lines is single and the counts are exact; the
-    total line count is a scalar subquery over the per-product counts.
+    product per task, and written once, so the pass over lines is single and the counts
+    are exact; the total line count is a scalar subquery over the per-product counts.
     """
-    counts = lines.groupBy("kode_barang").agg(F.count(F.lit(1)).alias("est_lines"))
+    counts = lines.groupBy("kode_barang").agg(F.count(F.lit(1)).alias("est_lines")).checkpoint()
     total = counts.agg(F.sum("est_lines")).scalar()
     return counts.filter(F.col("kode_barang").isNotNull() & (F.col("est_lines") >= total * F.lit(share))).select(
         "kode_barang", F.col("est_lines").cast("bigint")
