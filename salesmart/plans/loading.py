@@ -6,6 +6,8 @@ runs the loads it describes and returns the resulting table as read back from di
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ from salesmart.sources.tables import DECLARED, check_source_schemas, scratch_dir
 from salesmart.schemas import EXPORT_COLUMNS, FACT_COLUMNS, SRC_SCHEMA, STAGED
 
 
+#: The last day that the first load of the raw layer takes.
+FIRST_LOAD_CUTOFF = dt.date(2025, 5, 8)
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_dir(spark, "warehouse"))
 
@@ -63,7 +69,7 @@ def raw_first_load(spark: SparkSession, folder: str) -> DataFrame:
     tables = SalesTables(spark, folder)
     tables.require_declared_schemas()
     wh = new_warehouse(spark)
-    wh.load_raw(tables.src)
+    wh.load_raw(tables.src, cutoff=FIRST_LOAD_CUTOFF)
     return wh.read("raw_sales")
 
 

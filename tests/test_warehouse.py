@@ -13,6 +13,8 @@ from salesmart.operators import reports as R
 from salesmart.operators.quality import scd2_integrity
 from salesmart.operators.dimensions import DIMENSIONS
 from salesmart.operators.fact import fact_projection
+from salesmart.operators.ingest import line_date
+from salesmart.plans import loading
 from salesmart.plans.inputs import SalesTables
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import RAW_SCHEMA
@@ -207,3 +209,9 @@ def test_stored_warehouse_equals_the_lazy_plan(spark, tables_root):
     fact, lines = wh.read("fact_transaction"), fact_projection(tables.lines)
     assert fact.count() == lines.count()
     assert fact.select(*cols).exceptAll(lines.select(*cols)).count() == 0
+
+
+def test_first_raw_load_ends_at_its_cutoff(spark, tables_root):
+    loaded = loading.raw_first_load(spark, f"{tables_root}/sf0.01")
+    dates = loaded.select(line_date().alias("day")).toPandas()["day"]
+    assert len(dates) and dates.max() <= dt.date(2025, 5, 8)
