@@ -16,9 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from salesmart.plans import checking, reporting
+from salesmart.plans import checking, insight, reporting
+from salesmart.plans.auditing import run_column_checks
 from salesmart.plans.warehouse import Warehouse
-from salesmart.sources.tables import read_export, read_raw
+from salesmart.sources.tables import read_export, read_raw, require_schema
 
 #: Rows of a report that are printed.
 SHOWN_ROWS = 50
@@ -42,14 +43,16 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"salesmart {args.command}").getOrCreate()
     if args.command == "refresh":
+        require_schema(spark, "src_sales", args.export)
         wh = Warehouse(spark, args.root)
         if args.raw and not wh.tables["raw_sales"].exists():
             wh.adopt_raw(read_raw(spark, args.raw))
         wh.refresh(read_export(spark, args.export), cutoff=args.cutoff).show(truncate=False)
+        run_column_checks(wh).filter("failed").show(truncate=False)
     elif args.command == "full-refresh":
         Warehouse(spark, args.root).full_refresh().show(truncate=False)
     else:
-        job = getattr(reporting, args.name, None) or getattr(checking, args.name, None)
+        job = getattr(reporting, args.name, None) or getattr(checking, args.name, None) or getattr(insight, args.name, None)
         if job is None:
             parser.error(f"unknown report {args.name}")
         df = job(spark, args.tables)

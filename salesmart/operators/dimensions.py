@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import calendar as cal
 from salesmart.functions.keys import surrogate_key, tax_percent, units_per_pack, version_key
-from salesmart.operators.scd2 import DimensionSpec, scd2_apply, scd2_initial
+from salesmart.operators.scd2 import DimensionSpec
 
 DIM_CUSTOMER = DimensionSpec(
     name="dim_customer",
@@ -81,13 +81,6 @@ DIMENSIONS: dict[str, DimensionSpec] = {
 }
 
 
-def build_dimension(lines: DataFrame, spec: DimensionSpec, existing: DataFrame | None = None, null_safe: bool = False) -> DataFrame:
-    """First load when there is no existing dimension, else a type 2 update."""
-    if existing is None:
-        return scd2_initial(lines, spec)
-    return scd2_apply(lines, existing, spec, null_safe=null_safe)
-
-
 def dim_barang_kemasan(lines: DataFrame) -> DataFrame:
     """Packaging: per (product, sold unit, product name) the line with the highest no_urut.
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.components import connected_components
+from salesmart.operators.joins import salted_left_join
+from salesmart.operators.reports import SUM_TYPE
 
 # Marks the nodes that are codes; hubs begin otherwise.
 _CODE = "K\u001f"
@@ -39,3 +41,44 @@ def resolve_codes(staged: DataFrame) -> DataFrame:
         F.min(F.upper("kode_konsumen")).alias("group_key"), F.count(F.lit(1)).alias("group_size")
     )
     return codes.join(named, "component").select("kode_konsumen", "group_key", "group_size")
+
+
+def customer_masters(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """One record per customer: its codes' latest name and address, first and last date, invoices, lines, sales.
+
+    `groups` is what `resolve_codes` found. Name and address each come from the latest day
+    with a line that has one, the smallest text if that day has several. Lines are summed
+    up per code and invoice before they meet their group, and an invoice shared by several
+    codes of a customer counts once.
+    """
+    newest = lambda text: F.min(F.when(F.col(text).isNotNull(), F.struct(-F.unix_date("tgl_referensi"), F.col(text).alias("text"))))
+    invoices = lines.filter("kode_konsumen is not null").groupBy("kode_konsumen", "no_referensi").agg(
+        newest("nama_konsumen").alias("name"),
+        newest("alamat_konsumen").alias("address"),
+        F.min("tgl_referensi").alias("first_date"),
+        F.max("tgl_referensi").alias("last_date"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("total").cast(SUM_TYPE).alias("sales"),
+    )
+    members = groups.select(F.col("kode_konsumen").alias("_k_kode_konsumen"), "group_key", "group_size")
+    grouped = salted_left_join(invoices, members, ["kode_konsumen"])
+    merged = [
+        F.min("name").alias("name"),
+        F.min("address").alias("address"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("sales").cast(SUM_TYPE).alias("sales"),
+    ]
+    per_invoice = grouped.groupBy("group_key", "group_size", "no_referensi").agg(*merged)
+    return per_invoice.groupBy("group_key", "group_size").agg(*merged, F.count("no_referensi").alias("invoice_count")).select(
+        "group_key",
+        F.col("group_size").alias("code_count"),
+        F.col("name.text").alias("nama_konsumen"),
+        F.col("address.text").alias("alamat_konsumen"),
+        "first_date",
+        "last_date",
+        "invoice_count",
+        "line_count",
+        "sales",
+    )

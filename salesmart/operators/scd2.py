@@ -155,21 +155,6 @@ def scd2_changes(
     return joined.select(F.inline(F.filter(versions, lambda v: v.isNotNull())))
 
 
-def scd2_new_or_changed(changes: DataFrame) -> DataFrame:
-    """The versions a load opens (new keys and changed keys)."""
-    return changes.filter(F.col("is_active"))
-
-
-def scd2_close_versions(changes: DataFrame) -> DataFrame:
-    """The versions a load closes, with valid_end set to the new version's start."""
-    return changes.filter(~F.col("is_active"))
-
-
-def scd2_change_set(closed: DataFrame, opened: DataFrame) -> DataFrame:
-    """Closed and opened versions together, the rows a load merges on sgt_key."""
-    return closed.unionByName(opened)
-
-
 def merge_versions(existing: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert changed versions into the dimension on sgt_key; nothing is deleted."""
     kept = existing.join(changes.select("sgt_key"), "sgt_key", "left_anti")

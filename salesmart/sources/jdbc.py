@@ -8,7 +8,6 @@ numeric or date column, so a large table is not pulled through one connection.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_jdbc(
@@ -69,12 +68,6 @@ def write_jdbc(
     )
 
 
-def layer_row_count(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> int:
-    """Row count of a database table, computed by the database."""
-    q = f"(SELECT COUNT(*) AS n FROM {table}) c"
-    return int(spark.read.format("jdbc").options(url=url, dbtable=q, **(properties or {})).load().select(F.col("n")).first()[0])
-
-
 def jdbc_io(
     spark: SparkSession, url: str, table: str, df: DataFrame | None = None, properties: dict[str, str] | None = None
 ) -> DataFrame:

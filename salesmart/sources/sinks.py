@@ -1,4 +1,4 @@
-"""Writing tables: append, upsert, replace, publish as a view, and laid-out writes.
+"""Writing tables: append, upsert and replace.
 
 The stored tables are `SegmentTable`s (see `salesmart.sources.store`), so every write
 commits atomically and a failed write leaves the previous version readable.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from salesmart.operators.fact import merge_upsert
-from salesmart.sources.store import Layout, SegmentTable
+from salesmart.sources.store import SegmentTable
 
 
 def sink_append(df: DataFrame, table: SegmentTable) -> str:
@@ -26,16 +26,3 @@ def sink_merge(table: SegmentTable, delta: DataFrame, key: str | list[str]) -> s
 def sink_table(df: DataFrame, table: SegmentTable) -> str:
     """Replace the whole table."""
     return table.replace(df)
-
-
-def sink_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a relation under a name without storing it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
-def sink_layout(df: DataFrame, path: str, partition_by: dict, sort_by: list[str]) -> str:
-    """Write `df` as a new table at `path`, split into hidden partition folders
-    (name -> function building its expression) and range-clustered by `sort_by`."""
-    layout = Layout(partition=tuple(partition_by.items()), cluster=tuple(sort_by))
-    return SegmentTable(df.sparkSession, path, df.schema, layout).replace(df)
