@@ -8,13 +8,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from salesmart.llm.batches import text_slices
 from salesmart.llm.tokens import word_encoder
 
-#: Documents that one task packs: enough that its last, partly filled sequences hardly count.
+#: Documents that one task packs: enough that its last, partly filled sequence hardly counts.
 PACKER_DOCUMENTS = 50_000
 
 
@@ -30,7 +31,7 @@ class SumOfSquares:
         self.window = window
         self.levels = np.zeros(window + 1, np.int64)
         self._open: dict[int, list[int]] = defaultdict(list)
-        self._next = 0
+        self.windows = 0
 
     def place(self, length: int) -> tuple[int, int]:
         """The window number and the offset in it for a piece of 1 to `window` tokens."""
@@ -39,12 +40,17 @@ class SumOfSquares:
             self.levels[fill] -= 1
             number = self._open[fill].pop()
         else:
-            number, self._next = self._next, self._next + 1
+            number, self.windows = self.windows, self.windows + 1
         if fill + length < self.window:
             self.levels[fill + length] += 1
             self._open[fill + length].append(number)
         return number, fill
 
+    @property
+    def unfinished(self) -> np.ndarray:
+        """The numbers of the windows that are still open."""
+        return np.array([number for level in self._open.values() for number in level], np.int64)
+
     def _best(self, length: int) -> int:
         if length == self.window:
             return 0
@@ -77,6 +83,19 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, window:
     return documents.select("doc_id", "text").mapInArrow(pieces, _PIECES)
 
 
+def refill(pieces: pa.Table, window: int, first: int) -> pa.Table:
+    """Cut pieces of unfinished windows anew so that all windows but the last are full; these are numbered from `first`."""
+    rows, end = [], 0
+    for piece in pieces.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).to_pylist():
+        done = 0
+        while done < piece["length"]:
+            length = min(piece["length"] - done, window - end % window)
+            part = {"start": piece["start"] + done, "length": length, "ids": piece["ids"][4 * done : 4 * (done + length)]}
+            rows.append(piece | part | {"sequence_id": first + end // window, "offset": end % window})
+            done, end = done + length, end + length
+    return pa.Table.from_pylist(rows, pieces.schema)
+
+
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
 
@@ -94,7 +113,9 @@ def pack_documents(
     window fills whole windows first; its rest is packed with the others'. The pieces are
     dealt to tasks of about `packer_documents` documents, each of which packs its own
     sequences, so sequence ids are unique but not gapless. Within a sequence the offsets
-    are gapless from 0; what is left at its end is padding.
+    are gapless from 0; what is left at its end is padding. When a task has no more pieces,
+    those in unfinished sequences are cut to fill each other's gaps, so only the last
+    sequence of a task has padding.
 
     A null or empty text is the end id alone. Repeated rows are packed each time they
     occur, rows without an id too. An empty table gives no pieces. Further columns are
@@ -104,11 +125,18 @@ def pack_documents(
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, first = SumOfSquares(window), TaskContext.get().partitionId() << 40
+        waiting = []  # pieces in unfinished windows, one of each document at most
         for batch in batches:
             places = [packer.place(length) for length in batch.column("length").to_pylist()]
             numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
             columns = [*batch.columns, pa.array(numbers + first), pa.array(np.ascontiguousarray(offsets))]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "sequence_id", "offset"])
+            placed = pa.Table.from_arrays(columns, [*batch.schema.names, "sequence_id", "offset"])
+            placed = pa.concat_tables([*waiting, placed])
+            waits = pc.is_in(placed["sequence_id"], pa.array(packer.unfinished + first))
+            waiting = [placed.filter(waits)]
+            yield from placed.filter(pc.invert(waits)).to_batches()
+        for rest in waiting:
+            yield from refill(rest, window, first + packer.windows).to_batches()
 
     # Sorted, a task that runs again places the same pieces in the same sequences.
     dealt = token_pieces(documents, tokenizer_path, end_id, window).repartition(packers, "doc_id", "start")

@@ -79,6 +79,8 @@ def test_packed_sequences_hold_each_id_once(odd_documents, no_documents, word_pa
     for doc_id, ids in whole_ids.items():
         together = b"".join(ids for _, ids in sorted(pieces[doc_id].items()))
         assert zlib.crc32(together) == zlib.crc32(np.array([*ids, 1], "<u4").tobytes())
+    padded = [number >> 40 for number, lengths in sequences.items() if sum(lengths.values()) < 256]
+    assert len(padded) == len(set(padded))  # one for each packing task at most
     for lengths in sequences.values():
         filled = 0
         for offset, length in sorted(lengths.items()):
