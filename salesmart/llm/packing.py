@@ -16,7 +16,10 @@ from salesmart.llm.batches import text_slices
 from salesmart.llm.tokens import word_encoder
 
 #: Documents that one task packs: enough that its last, partly filled sequence hardly counts.
-PACKER_DOCUMENTS = 50_000
+PACKER_DOCUMENTS = 10_000
+
+#: Pieces placed at a time; up to 8 MB of ids with windows of 2048.
+PIECES_TOGETHER = 1_000
 
 
 class SumOfSquares:
@@ -126,7 +129,7 @@ def pack_documents(
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, first = SumOfSquares(window), TaskContext.get().partitionId() << 40
         waiting = []  # pieces in unfinished windows, one of each document at most
-        for batch in batches:
+        for batch in (b.slice(at, PIECES_TOGETHER) for b in batches for at in range(0, b.num_rows, PIECES_TOGETHER)):
             places = [packer.place(length) for length in batch.column("length").to_pylist()]
             numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
             columns = [*batch.columns, pa.array(numbers + first), pa.array(np.ascontiguousarray(offsets))]
