@@ -141,6 +141,8 @@ def _linked(distance: int):
         held = [empty, empty, empty]
 
         def compare(bucket: np.ndarray, bits: np.ndarray, node: np.ndarray) -> Iterator[pa.RecordBatch]:
+            if not len(bucket):
+                return
             again = bucket[1:] == bucket[:-1]
             shared = np.append(again, False) | np.append(False, again)
             bucket, bits, node = bucket[shared], bits[shared].view(np.uint64), node[shared]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 import xxhash
 
 from salesmart.llm import simhash
@@ -70,3 +72,14 @@ def test_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "fingerprints", lambda documents, words: documents)
     found = {r.doc_id: r.component_id for r in simhash.near_duplicates(rows).collect()}
     assert found == groups_of(dict(enumerate(bits.tolist())), 2)
+
+
+@pytest.mark.parametrize("rows", [1, 2, 3])
+def test_a_bucket_may_span_several_batches(rows):
+    buckets = np.repeat([3, 5, 8], [7, 1, 6])
+    bits = np.arange(14) % 2
+    table = pa.table({"bucket": buckets, "fingerprint": bits, "node": np.arange(14)})
+    links = pa.Table.from_batches(simhash._linked(1)(iter(table.to_batches(max_chunksize=rows)))).to_pydict()
+    found = set(zip(links["a"], links["b"], strict=True))
+    assert {a for a, _ in found} == {*range(1, 7), *range(9, 14)}
+    assert all(b < a for a, b in found)
