@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import textwrap
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -90,3 +92,25 @@ def test_licences_in_any_dress(spark, known, odd_documents, no_documents):
     assert rows == {0: ("MIT", ["MIT"]), 1: (None, ["CC-BY-NC-4.0"]), **dict.fromkeys((2, 3, 4, 5, None), (None, []))}
     assert licences.scan_licences(odd_documents, known).count() == odd_documents.count()
     assert licences.scan_licences(no_documents, known).count() == 0
+
+
+def test_whole_licences_and_their_headers(spark, known):
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in (files("salesmart.llm") / "licence_texts").iterdir()}
+    bsd = texts["BSD-3-Clause"].replace("the University", "Acme Inc.").replace("THE REGENTS", "ACME INC.").replace("REGENTS", "ACME INC.")
+    copies = {
+        **{name.removesuffix("_bullets"): text for name, text in texts.items()},
+        "BSD-3-Clause": "Copyright (c) 2031, Acme Inc.\nAll rights reserved.\n\n" + "\n".join(textwrap.wrap(bsd.partition("\n\n")[2], 50)),
+        "Apache-2.0": texts["Apache-2.0"].partition("APPENDIX")[0],
+    }
+    apache = texts["Apache-2.0"].rpartition("[name of copyright owner]")[2]
+    gpl = texts["GPL-3.0"].partition("<name of author>")[2].partition("Also add")[0]
+    headers = {
+        "Apache-2.0": "# Copyright 2031 Acme\n#\n" + textwrap.indent(apache.strip(), "# ", lambda _: True) + "\n\nimport os",
+        "GPL-3.0": "\n".join(textwrap.wrap(gpl, 43)),
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed */",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License. Ask before you print it.",
+    }
+    expected = [*((name, name, text) for name, text in copies.items()), *((None, name, text) for name, text in headers.items())]
+    documents = spark.createDataFrame([(k, text) for k, (_, _, text) in enumerate(expected)], "doc_id long, text string")
+    rows = licences.scan_licences(documents, known).sort("doc_id").collect()
+    assert [(r.whole_text, r.licences) for r in rows] == [(whole, [name]) for whole, name, _ in expected]
