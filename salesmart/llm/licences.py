@@ -22,10 +22,13 @@ EQUIVALENT = {
     "https://": "http://",
 }
 
-#: Canonical lines that name years and holders. Licence texts themselves go on after "copyright" with one of the words listed.
-COPYRIGHT_LINE = (
-    r"^(copyright(?! (also|and|are|disclaimer|doctrines|holders?|if|interest|law|license|like|line|notices?|of|on|or|owner|ownership"
-    r"|patent|permission|resulting|statement|those|treaty)\b)|c [0-9]{4}|all rights reserved)\b"
+#: Words with which a licence statement begins that shares a line with a copyright notice.
+STATEMENT = r"\b(licensed|released|this (work|program|library|software|source code form)|spdx license identifier|permission|redistribution)\b"
+
+#: Years and holders at the start of a canonical line. Licence texts themselves go on after "copyright" with one of the words listed.
+COPYRIGHT_NOTICE = (
+    r"^ ?(copyright(?! (also|and|are|disclaimer|doctrines|holders?|if|interest|law|license|like|line|notices?|of|on|or|owner|ownership"
+    r"|patent|permission|resulting|statement|those|treaty)\b)|c [0-9]{4}|all rights reserved)\b.*?(?=" + STATEMENT + "|$)"
 )
 
 #: Where a sentence ends: a full stop that no number follows, a blank line, or the mark after "... is free software" and '(the "License")'.
@@ -109,12 +112,12 @@ def _plain(text: str) -> Column:
 
 
 def _canonical(parts: Column) -> Column:
-    words = F.transform(parts, lambda part: F.trim(F.regexp_replace(part, r"[^\p{L}\p{N}]+", " ")))
-    return F.filter(words, lambda part: (part != "") & ~part.rlike(COPYRIGHT_LINE))
+    words = F.transform(parts, lambda part: F.regexp_replace(part, r"[^\p{L}\p{N}]+", " "))
+    return F.filter(F.transform(words, lambda part: F.trim(F.regexp_replace(part, COPYRIGHT_NOTICE, ""))), lambda part: part != "")
 
 
 def canonical_lines(text: str) -> Column:
-    """The text's lines in lower case and plain words, without empty lines and copyright lines."""
+    """The text's lines in lower case and plain words, without copyright notices and empty lines."""
     return _canonical(F.split(_plain(text), "\n"))
 
 
@@ -144,8 +147,9 @@ def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
 
     whole_text is the licence that the entire text is a copy of, or null. `licences` lists
     in order the licences of which the text, or a line or sentence of it, is a copy. Case, punctuation,
-    blanks, copyright lines and equivalent spellings make no difference. `known` holds
-    licence and text; if two licences share a canonical text, the first by name counts.
+    blanks, copyright notices and equivalent spellings make no difference. "All rights
+    reserved" belongs to the copyright notice and is no licence. `known` holds licence and
+    text; if two licences share a canonical text, the first by name counts.
 
     Null, empty and unreadable texts hold no licence, nor do rows without an id. Rows that
     repeat an id share what is found in any of them. Further columns are ignored.

@@ -114,3 +114,10 @@ def test_whole_licences_and_their_headers(spark, known):
     documents = spark.createDataFrame([(k, text) for k, (_, _, text) in enumerate(expected)], "doc_id long, text string")
     rows = licences.scan_licences(documents, known).sort("doc_id").collect()
     assert [(r.whole_text, r.licences) for r in rows] == [(whole, [name]) for whole, name, _ in expected]
+
+
+def test_licence_on_the_line_of_a_copyright_notice(spark, known):
+    texts = ["Prose.\nCopyright 2031 Acme. Licensed under CC BY 4.0.", "Prose.\n(c) 2031 Acme, all rights reserved, released under the MIT License", "All rights reserved."]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licences.scan_licences(documents, known).sort("doc_id").collect()
+    assert [r.licences for r in rows] == [["CC-BY-4.0"], ["MIT"], []]
