@@ -21,9 +21,6 @@ from salesmart.llm.batches import text_slices
 #: One edit is allowed for this many characters of an item.
 CHARACTERS_PER_EDIT = 20
 
-#: Shorter items say too little to prove that a text contains them.
-LEAST_CHARACTERS = 20
-
 #: Characters of items searched for in one pass; more items take more passes.
 BLOCK_CHARACTERS = 2_000_000
 
@@ -67,13 +64,19 @@ def closest(item: str, text: str, anchored: bool = False) -> tuple[int, int]:
     return best, end
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across the start or the end of this part of the text."""
+    return not any(0 < k < len(text) and text[k - 1].isalnum() and text[k].isalnum() for k in (start, end))
+
+
 class Finder:
     """Finds occurrences of benchmark items in texts."""
 
     def __init__(self, items: Items) -> None:
         from ahocorasick import Automaton
 
-        self.items = {number: normalise(text).strip() for number, text in items}
+        normal = ((number, normalise(text).strip()) for number, text in items)
+        self.items = {number: item for number, item in normal if any(map(str.isalnum, item))}
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, item in self.items.items():
             parts = edits(item) + 1
@@ -93,6 +96,8 @@ class Finder:
         for last, owners in self._pieces.iter(text):
             for number, stop in owners:
                 item, slack = self.items[number], edits(self.items[number])
+                if not slack and not _whole_words(text, last + 1 - len(item), last + 1):
+                    continue
                 start, end = max(0, last + 1 - stop - slack), last + 1 - stop + len(item) + slack
                 known = windows[number]
                 if known and known[-1][0] <= start <= known[-1][1]:
@@ -121,7 +126,7 @@ def _finder(items: Items) -> Finder:
 
 def _blocks(items: DataFrame) -> Iterator[Items]:
     """The items in blocks of about BLOCK_CHARACTERS, each small enough to send to all tasks."""
-    usable = items.filter(F.length(F.trim("text")) >= LEAST_CHARACTERS).select("item_id", "text").distinct()
+    usable = items.filter("text is not null").select("item_id", "text").distinct()
     block, held = [], 0
     for row in usable.orderBy("item_id", "text").toLocalIterator():
         block.append((row.item_id, row.text))
@@ -138,9 +143,10 @@ def find_items(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     Positions count characters of the text; letter case and kinds of white space make no
     difference. An item counts as contained if one edit for each 20 of its characters
-    turns it into a part of the text. Items under 20 characters and null items are never
-    found, null and empty texts contain none, and repeated rows are reported each. Further
-    columns are ignored. The documents are read once for each 2,000,000 characters of items.
+    turns it into a part of the text; one under 20 characters must occur as it is, in whole
+    words. Null items and items without a letter or digit are never found, null and empty
+    texts contain none, and repeated rows are reported each. Further columns are ignored.
+    The documents are read once for each 2,000,000 characters of items.
     """
     schema = "doc_id long, item_id long, distance int, start int, end int"
     names = ["doc_id", "item_id", "distance", "start", "end"]

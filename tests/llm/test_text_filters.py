@@ -51,6 +51,15 @@ def test_leaks_are_found_within_the_edit_budget(spark, odd_documents, no_documen
     assert contamination.drop_contaminated(odd_documents, items.limit(0)).count() == odd_documents.count()
 
 
+def test_short_items_are_found_in_whole_words(spark):
+    texts = ["Tell me: who is\nAda? Now.", "who is Adam", "Somewho is Ada", "awho is ada, who is ada", "?"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who is Ada"), (2, "\n"), (3, "?")], "item_id long, text string")
+    found = contamination.find_items(documents, items).sort("doc_id").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 0, 9, 19), (3, 1, 0, 13, 23)]
+    assert [r.doc_id for r in contamination.drop_contaminated(documents, items).sort("doc_id").collect()] == [1, 2, 4]
+
+
 def test_trees_learn_a_rule_of_two_features():
     rng = np.random.default_rng(0)
     features = rng.random((4000, 5))
