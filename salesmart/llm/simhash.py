@@ -202,10 +202,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, distance: int
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, with all its columns.
+    """One row of each near-duplicate group, with all its columns: the one with the smallest id.
 
-    Rows repeated under one id stay or go together; rows without an id stay.
+    Each row counts by its own text, also if rows share an id. Of rows with equal ids one
+    stays, and rows without an id stay only in groups where no row has one.
     """
-    groups = near_duplicates(documents, shingle_words, distance)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    # Row numbers may change when rows are computed again, so they are stored with the rows.
+    rows = documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle_words, distance)
+    members = rows.select("row", "document.doc_id").join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first"))
+    copies = rows.select("row").join(first.select("first.row"), "row", "left_anti")
+    return rows.join(copies, "row", "left_anti").select("document.*")

@@ -83,3 +83,11 @@ def test_a_bucket_may_span_several_batches(rows):
     found = set(zip(links["a"], links["b"], strict=True))
     assert {a for a, _ in found} == {*range(1, 7), *range(9, 14)}
     assert all(b < a for a, b in found)
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    first, second, third = "old ships cross the deep water", "small birds sing under a quiet sky", "many bright fish"
+    rows = [(1, first), (1, first), (2, first), (2, second), (None, second), (None, third), (None, third)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in simhash.drop_near_duplicates(documents).collect()]
+    assert sorted(kept, key=str) == [(1, first), (2, second), (None, third)]
