@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
+    alignment,
+    byte_pairs,
     contamination,
     licences,
+    manifest,
     packing,
     quality,
     shards,
@@ -117,3 +120,42 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of its ids and of what they decode to."""
+    ranks = tokenizer("byte_bpe_50k.tiktoken")
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(read(spark, folder, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary correspond in each document."""
+    documents = read(spark, folder, "documents")
+    return alignment.align_documents(documents, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a Merkle manifest, and whether a copy with some altered rows passes the check.
+
+    In the copy, a seventh of the documents (by the checksum of their id) has one more in n_chars.
+    """
+    names = ("doc_id", "source", "lang", "n_chars", "text")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    copy = manifest.row_digest(*(F.col(name) + 1 if name == "n_chars" else F.col(name) for name in names))
+    leaves = (
+        read(spark, folder, "documents")
+        .withColumn("leaf", manifest.row_digest(*map(F.col, names)))
+        .select("doc_id", F.col("lang").alias("tree"), "leaf", F.when(altered, copy).otherwise(F.col("leaf")).alias("copied"))
+    )
+    proved = manifest.build_manifest(leaves)
+    return proved.select(
+        *("doc_id", "leaf", "subroot", "root"),
+        manifest.siblings_digest(F.col("proof")).alias("proof_sha256"),
+        manifest.fold(F.col("copied"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
