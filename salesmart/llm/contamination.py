@@ -8,7 +8,7 @@ text; around each hit, Myers' bit-parallel edit distance decides.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -28,10 +28,8 @@ Items = tuple[tuple[int, str], ...]
 
 
 def normalise(text: str) -> str:
-    """Lower case, line ends and tabs as blanks, every character in its place."""
-    lower = text.lower()
-    if len(lower) != len(text):
-        lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    """Lower case, line ends and tabs as blanks, every character in its place and changed alike wherever it stands."""
+    lower = text.replace("İ", "i").lower().replace("ς", "σ")
     return lower.replace("\n", " ").replace("\t", " ").replace("\r", " ")
 
 
@@ -40,10 +38,10 @@ def edits(item: str) -> int:
     return len(item) // CHARACTERS_PER_EDIT
 
 
-def closest(item: str, text: str, anchored: bool = False) -> tuple[int, int]:
+def closest(item: str, text: str, anchored: bool = False, ends: Container[int] | None = None) -> tuple[int, int]:
     """The smallest edit distance of the item to a part of the text, and where the first such part ends.
 
-    `anchored`: the part begins where the text does.
+    `anchored`: the part begins where the text does. `ends`: where it may end, if not anywhere.
     """
     full, high = (1 << len(item)) - 1, 1 << (len(item) - 1)
     places: dict[str, int] = defaultdict(int)
@@ -59,14 +57,15 @@ def closest(item: str, text: str, anchored: bool = False) -> tuple[int, int]:
         distance += bool(more & high) - bool(less & high)
         more, less = more << 1 | anchored, less << 1
         up, down = full & (less | ~(vertical | more)), more & vertical & full
-        if distance < best:
+        if distance < best and (ends is None or k + 1 in ends):
             best, end = distance, k + 1
     return best, end
 
 
-def _whole_words(text: str, start: int, end: int) -> bool:
-    """Whether no word goes on across the start or the end of this part of the text."""
-    return not any(0 < k < len(text) and text[k - 1].isalnum() and text[k].isalnum() for k in (start, end))
+def _word_edges(text: str, start: int, stop: int) -> list[int]:
+    """The places from `start` to `stop` in the text that no word goes on across."""
+    places = range(max(0, start), min(stop, len(text)) + 1)
+    return [k for k in places if not 0 < k < len(text) or not (text[k - 1].isalnum() and text[k].isalnum())]
 
 
 class Finder:
@@ -92,31 +91,36 @@ class Finder:
         """(item, distance, start, end) of the closest occurrence of each item that the text contains."""
         if not self.items:
             return []
-        text, windows = normalise(text), defaultdict(list)
+        text, places = normalise(text), defaultdict(set)
         for last, owners in self._pieces.iter(text):
             for number, stop in owners:
-                item, slack = self.items[number], edits(self.items[number])
-                if not slack and not _whole_words(text, last + 1 - len(item), last + 1):
-                    continue
-                start, end = max(0, last + 1 - stop - slack), last + 1 - stop + len(item) + slack
-                known = windows[number]
-                if known and known[-1][0] <= start <= known[-1][1]:
-                    known[-1][1] = max(known[-1][1], end)
-                else:
-                    known.append([start, end])
+                places[number].add(last + 1 - stop)
         found = []
-        for number, spans in sorted(windows.items()):
-            item, best = self.items[number], None
-            for start, end in spans:
-                distance, stop = closest(item, text[start:end])
-                if distance <= edits(item) and (best is None or distance < best[0]):
-                    best = distance, start, start + stop
-            if best:
-                distance, start, stop = best
-                length = closest(item[::-1], text[start:stop][::-1], anchored=True)[1]
-                found.append((number, distance, stop - length, stop))
+        for number, starts in sorted(places.items()):
+            if best := self._best(self.items[number], text, sorted(starts)):
+                found.append((number, *best))
         return found
 
+    @staticmethod
+    def _best(item: str, text: str, starts: list[int]) -> tuple[int, int, int] | None:
+        """(distance, start, end) of the closest part of whole words that begins near one of `starts`."""
+        slack, size, best = edits(item), len(item), None
+        tried: set[int] = set()
+        for about in starts:
+            if closest(item, text[max(0, about - slack) : about + size + slack])[0] > slack:
+                continue
+            for start in _word_edges(text, about - slack, about + slack):
+                if start in tried:
+                    continue
+                tried.add(start)
+                ends = {k - start for k in _word_edges(text, start + size - slack, start + size + slack)}
+                distance, stop = closest(item, text[start : start + size + slack], anchored=True, ends=ends)
+                if stop and distance <= slack and (best is None or distance < best[0]):
+                    best = distance, start, start + stop
+                    if not distance:
+                        return best
+        return best
+
 
 @lru_cache(maxsize=1)
 def _finder(items: Items) -> Finder:
@@ -142,8 +146,8 @@ def find_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, item_id, distance, start, end: the closest occurrence of each item in each whole text.
 
     Positions count characters of the text; letter case and kinds of white space make no
-    difference. An item counts as contained if one edit for each 20 of its characters
-    turns it into a part of the text; one under 20 characters must occur as it is, in whole
+    difference. An item counts as contained if one edit for each 20 of its characters (none
+    for a shorter one) turns it into a part of the text that begins and ends with whole
     words. Null items and items without a letter or digit are never found, null and empty
     texts contain none, and repeated rows are reported each. Further columns are ignored.
     The documents are read once for each 2,000,000 characters of items.

@@ -151,8 +151,9 @@ def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     reserved" belongs to the copyright notice and is no licence. `known` holds licence and
     text; if two licences share a canonical text, the first by name counts.
 
-    Null, empty and unreadable texts hold no licence, nor do rows without an id. Rows that
-    repeat an id share what is found in any of them. Further columns are ignored.
+    Null, empty and unreadable texts hold no licence. What is found belongs to the text, so
+    rows without an id and rows that repeat one get their own text's licences. Further
+    columns are ignored.
     """
     entire = canonical_whole("lines")
     digests = (
@@ -161,18 +162,17 @@ def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy(digest(entire).alias("digest"))
         .agg(F.min("licence").alias("licence"))
     )
-    lines = documents.select("doc_id", canonical_lines("text").alias("lines"), canonical_sentences("text").alias("sentences")).filter(
-        "doc_id is not null and size(lines) > 0"
-    )
+    texts = documents.select("doc_id", digest(F.col("text")).alias("of"), "text")
+    lines = texts.select("of", canonical_lines("text").alias("lines"), canonical_sentences("text").alias("sentences")).filter("size(lines) > 0")
     units = F.array_append(
         F.transform(F.array_union("lines", "sentences"), lambda line: F.struct(digest(line).alias("digest"), F.lit(False).alias("whole"))),
         F.struct(digest(entire).alias("digest"), F.lit(True).alias("whole")),
     )
     found = (
-        lines.select("doc_id", F.inline(units))
+        lines.select("of", F.inline(units))
         .join(digests, "digest")
-        .groupBy("doc_id")
+        .groupBy("of")
         .agg(F.min(F.when(F.col("whole"), F.col("licence"))).alias("whole_text"), F.array_sort(F.collect_set("licence")).alias("licences"))
     )
     none = F.array().cast("array<string>")
-    return documents.select("doc_id").join(found, "doc_id", "left").select("doc_id", "whole_text", F.coalesce("licences", none).alias("licences"))
+    return texts.select("doc_id", "of").join(found, "of", "left").select("doc_id", "whole_text", F.coalesce("licences", none).alias("licences"))

@@ -56,7 +56,8 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENT
 
     A document is held out, for tests of the classifier, if crc32 of its id's decimal text
     is divisible by 5. Of the others the `most` with the smallest id hashes are taken.
-    Null labels and labels without a document teach nothing.
+    Null labels and labels without a document teach nothing; of documents that share an id
+    one teaches.
     """
     learnt = labels.filter(F.col("quality").isin(0, 1) & ~held_out("doc_id")).select("doc_id", "quality").distinct()
     sample = learnt.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
@@ -68,7 +69,8 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENT
 
     names = ["doc_id", "quality", "features"]
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "quality", "text")
-    rows = labelled.mapInArrow(measured, "doc_id long, quality int, features array<double>").toPandas()
+    rows = labelled.mapInArrow(measured, "doc_id long, quality int, features array<double>")
+    rows = rows.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).toPandas()
     rows = rows.sort_values(["doc_id", "quality"])
     features = np.array(rows["features"].tolist(), float).reshape(-1, _FEATURES)
     return fit(features, rows["quality"].to_numpy(float))
@@ -101,5 +103,5 @@ def score_documents(documents: DataFrame, trees: Trees) -> DataFrame:
 
 
 def keep_good(documents: DataFrame, trees: Trees) -> DataFrame:
-    """The documents that the classifier doesn't reject, with all their columns."""
+    """The documents that the classifier doesn't reject, with all their columns; a null text is judged as an empty one."""
     return documents.filter(_score(trees)("text") >= LEAST_SCORE)

@@ -9,6 +9,7 @@ picked from the most significant slice downward, without looking at single score
 from __future__ import annotations
 
 import math
+from operator import mul
 
 import numpy as np
 import pandas as pd
@@ -16,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_VECTORS = 1 << 16
-QUERIES_TOGETHER = 256
+#: Each block of vectors travels once to so many queries.
+QUERIES_TOGETHER = 1024
 
-#: Vectors with larger quantised components take no part: their scores might not fit a long.
-LARGEST = 1 << 26
+#: Quantised components must be smaller, so that their differences fit a long.
+LARGEST = 1 << 62
 
 _INDEX = "size int, block long, ids binary, low binary, width binary, slices binary"
 _BEST = "query_id long, vec_id long, score long"
@@ -78,9 +80,12 @@ class Block:
         self._all = _bitmap(np.ones(len(ids), bool))
 
     def best(self, query: np.ndarray, own_id: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the `most` highest inner products, ties to smaller ids; the query's own id is left out."""
+        """Ids and scores of the `most` highest inner products, ties to smaller ids; the query's own id is left out.
+
+        Slices and scores may have any number of bits; a score that doesn't fit a long raises OverflowError.
+        """
         columns: list[list[np.ndarray]] = [[]]
-        constant = int(query @ self.low)
+        constant = sum(map(mul, query.tolist(), self.low.tolist()))
         for k in np.flatnonzero(query):
             factor, width = int(query[k]), int(self.width[k])
             # A negative factor times x is the positive one times x's complement, less a constant.
@@ -95,11 +100,12 @@ class Block:
                         columns[shift + bit].append(slices[self._first[k] + bit])
         total = add_bitmaps(columns)
         rows = self._pick(total, own_id, most)
-        scores = np.full(len(rows), constant, np.int64)
+        scores = [constant] * len(rows)
         for weight, bits in enumerate(total):
             if bits is not None:
-                scores += (bits[rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)).astype(np.int64) << weight
-        return self.ids[rows], scores
+                ones = bits[rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)
+                scores = [score + (one << weight) for score, one in zip(scores, ones.tolist(), strict=True)]
+        return self.ids[rows], np.array(scores, np.int64)
 
     def _pick(self, total: list[np.ndarray], own_id: int, most: int) -> np.ndarray:
         tied, sure = self._all.copy(), np.zeros_like(self._all)
@@ -123,9 +129,11 @@ class Block:
 
 
 def quantise(embedding: str, scale: int) -> Column:
-    """floor(scale * x) of each component, or null where a component is null, not finite or out of range."""
-    fits = F.forall(embedding, lambda x: F.coalesce(F.abs(x.cast("double") * scale) < LARGEST, F.lit(False)))
-    return F.when(fits, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
+    """floor(scale * x) of each component, or null where a component is null or not finite; too large a component ends the job."""
+    finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    too_large = F.exists(embedding, lambda x: F.abs(x.cast("double") * scale) >= float(LARGEST))
+    error = F.raise_error(F.lit(f"vector component times {scale} is 2^62 or more")).cast("array<bigint>")
+    return F.when(finite, F.when(too_large, error).otherwise(F.transform(embedding, lambda x: F.floor(x.cast("double") * scale))))
 
 
 def _indexed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -156,9 +164,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, most: int = 20, scal
     Both tables hold vec_id and embedding; components are quantised to floor(scale * x).
     All vectors of a query's length but those with its own id are candidates, ties go to
     the smaller id, and fewer rows come back if there are fewer candidates. Vectors that
-    are null or hold a null, non-finite or huge component (scale * x of 2**26 or more)
-    take no part, nor do rows without an id. Repeated query rows count once, repeated
-    candidates each time. Further columns are ignored.
+    are null or hold a null or non-finite component take no part, nor do rows without an
+    id. Repeated query rows count once, repeated candidates each time. Further columns are
+    ignored. The job ends with an error if a best score doesn't fit a long or a quantised
+    component reaches 2**62.
 
     The index is dealt out in blocks by a hash of the id and the queries in groups; every
     group meets every block in a task of its own, so a task's size never grows.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import textwrap
 from importlib.resources import files
 
@@ -26,6 +27,17 @@ def edit_distance_in(item: str, text: str) -> int:
     return min(row)
 
 
+def whole_distance(a: str, b: str) -> int:
+    """The edit distance of two texts."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
+        for j, y in enumerate(b, 1):
+            new.append(min(row[j - 1] + (x != y), row[j] + 1, new[j - 1] + 1))
+        row = new
+    return row[-1]
+
+
 def test_bit_parallel_distance_equals_the_table():
     rng = random.Random(2)
     for _ in range(300):
@@ -51,6 +63,34 @@ def test_leaks_are_found_within_the_edit_budget(spark, odd_documents, no_documen
     assert contamination.drop_contaminated(odd_documents, items.limit(0)).count() == odd_documents.count()
 
 
+def test_the_search_equals_the_table_over_all_parts_of_whole_words(monkeypatch):
+    monkeypatch.setattr(contamination, "CHARACTERS_PER_EDIT", 4)
+    rng, hits = random.Random(9), 0
+    for _ in range(1500):
+        item = "".join(rng.choices("ab c", k=rng.randint(2, 14))).strip()
+        text = "".join(rng.choices("ab c", k=rng.randint(0, 30)))
+        if rng.random() < 0.6:  # made up for the test: the item somewhere in the text, perhaps with a letter changed
+            text = text[:9] + rng.choice(["", " "]) + item.replace(rng.choice("abc"), rng.choice("abc"), 1) + rng.choice(["", " "]) + text[9:]
+        found = contamination.Finder(((1, item),)).find(text)
+        edges = [k for k in range(len(text) + 1) if not 0 < k < len(text) or not (text[k - 1].isalnum() and text[k].isalnum())]
+        parts = {(whole_distance(item, text[a:b]), a, b) for a in edges for b in edges if a < b} if any(map(str.isalnum, item)) else set()
+        least = min((part[0] for part in parts), default=99)
+        if least <= len(item) // 4:
+            assert len(found) == 1 and found[0][1] == least and found[0][1:] in parts
+            hits += 1
+        else:
+            assert not found
+    assert 200 < hits < 1300
+
+
+def test_letters_are_changed_alike_wherever_they_stand(spark):
+    item = "Ποιος είναι ο μεγαλύτερος ΠΟΤΑΜΟΣ της χώρας;"
+    documents = spark.createDataFrame([(1, f"İstanbul. {item}"), (2, item.upper()), (3, "İ")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, item), (6, "İstanbul")], "item_id long, text string")
+    found = contamination.find_items(documents, items).collect()
+    assert {(r.doc_id, r.item_id, r.start) for r in found if r.distance == 0} >= {(1, 5, 10), (1, 6, 0)}
+
+
 def test_short_items_are_found_in_whole_words(spark):
     texts = ["Tell me: who is\nAda? Now.", "who is Adam", "Somewho is Ada", "awho is ada, who is ada", "?"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -70,6 +110,20 @@ def test_trees_learn_a_rule_of_two_features():
     assert (fit(np.ones((50, 2)), np.ones(50)).scores(np.ones((1, 2))) > 0.9).all()
 
 
+def test_flat_trees_equal_a_walk_node_by_node():
+    rng = np.random.default_rng(1)
+    features = rng.integers(0, 6, (500, 4)).astype(float)
+    trees = fit(features, (features.sum(axis=1) > 10).astype(float), trees=9, depth=3)
+    for row, score in zip(features, trees.scores(features), strict=True):
+        total = trees.base
+        for feature, above, leaf in zip(trees.feature, trees.above, trees.leaf, strict=True):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + (2 if row[feature[node]] > above[node] else 1)
+            total += leaf[node - len(feature)]
+        assert score == pytest.approx(1 / (1 + np.exp(-total)))
+
+
 def test_held_out_documents_are_judged_well(spark, tables_root):
     folder = f"{tables_root}/sf0.01"
     scores = queries.quality_scores(spark, folder).join(queries.read(spark, folder, "labels"), "doc_id")
@@ -96,9 +150,10 @@ def test_licences_in_any_dress(spark, known, odd_documents, no_documents):
     mit = dict(reversed(licences.KNOWN_LICENCES[:2]))["MIT"]
     dressed = "Copyright © 2031 Somebody\n\n" + mit.upper().replace('"', "''").replace(", ", " ,\t")
     texts = [dressed, "Some prose.\nLicenced to ill.\nlicensed under  CC-BY-NC 4.0", "Some MIT licence talk", None, "", mit[:400]]
-    documents = spark.createDataFrame(list(enumerate(texts)) + [(None, mit)], "doc_id long, text string")
-    rows = {r.doc_id: (r.whole_text, r.licences) for r in licences.scan_licences(documents, known).collect()}
-    assert rows == {0: ("MIT", ["MIT"]), 1: (None, ["CC-BY-NC-4.0"]), **dict.fromkeys((2, 3, 4, 5, None), (None, []))}
+    documents = spark.createDataFrame(list(enumerate(texts)) + [(None, mit), (None, None), (0, "Some prose")], "doc_id long, text string")
+    rows = [(r.doc_id, r.whole_text, r.licences) for r in licences.scan_licences(documents, known).collect()]
+    nothing = [(k, None, []) for k in (0, 2, 3, 4, 5, None)]
+    assert sorted(rows, key=repr) == sorted([(0, "MIT", ["MIT"]), (None, "MIT", ["MIT"]), (1, None, ["CC-BY-NC-4.0"]), *nothing], key=repr)
     assert licences.scan_licences(odd_documents, known).count() == odd_documents.count()
     assert licences.scan_licences(no_documents, known).count() == 0
 
@@ -125,6 +180,27 @@ def test_whole_licences_and_their_headers(spark, known):
     assert [(r.whole_text, r.licences) for r in rows] == [(whole, [name]) for whole, name, _ in expected]
 
 
+def test_licences_equal_a_plain_scan(spark):
+    """Random texts from parts of two made-up licences, against string comparison of whole texts, lines and sentences."""
+    rng = random.Random(6)
+    known = [("A", "You may copy this.\nYou may not sell it."), ("B", "do what you like"), ("C", "you may copy this")]
+    parts = ["You may copy this", "you may NOT sell it", "Do what you like", "Do what", "Prose, more prose"]
+    texts = ["".join(rng.choice(parts) + rng.choice([".\n", ". ", "\n", " "]) for _ in range(rng.randint(0, 4))) for _ in range(300)]
+
+    def plain(text: str) -> str:
+        return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
+
+    wanted = []
+    for text in texts:
+        whole = min((name for name, licence in known if plain(licence) == plain(text)), default=None)
+        units = {plain(unit) for unit in [text, *text.split("\n"), *re.split(r"\.(?=\s|$)", text)]}
+        wanted.append((whole, sorted(name for name, licence in known if plain(licence) in units)))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licences.scan_licences(documents, licences.known_licences(spark, known)).sort("doc_id").collect()
+    assert [(r.whole_text, r.licences) for r in rows] == wanted
+    assert len({name for whole, _ in wanted for name in [whole]}) > 2
+
+
 def test_licence_on_the_line_of_a_copyright_notice(spark, known):
     texts = ["Prose.\nCopyright 2031 Acme. Licensed under CC BY 4.0.", "Prose.\n(c) 2031 Acme, all rights reserved, released under the MIT License", "All rights reserved."]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -36,6 +36,17 @@ def test_nearest_vectors_with_ties_and_odd_rows(spark, monkeypatch, block):
     assert vector_search.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_large_vectors_take_part_and_overflow_is_an_error(spark):
+    vectors = [(0, [1.0, 1.0]), (1, [2e6, 1.0]), (2, [3.0, 1.0]), (20, [-(2.0**50), 0.5]), (21, [2.0**40, 2.0**45])]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table, table.filter("vec_id = 0"), most=3)
+    assert {tuple(r) for r in found.collect()} == plain_search(vectors, {0}, 3)
+    with pytest.raises(Exception, match="too large|overflow|too big"):
+        vector_search.nearest_vectors(table, table.filter("vec_id = 20"), most=5).collect()
+    with pytest.raises(Exception, match="2\\^62 or more"):
+        vector_search.nearest_vectors(spark.createDataFrame([(1, [1e300])], table.schema), table, most=5).collect()
+
+
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"), ("a.b.org", "/fr/x", "block")]
 
 
