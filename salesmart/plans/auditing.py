@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.dimensions import DIMENSIONS
@@ -13,7 +13,7 @@ from salesmart.operators.quality import REPORT_SCHEMA, quality_report
 from salesmart.operators.reports import SUM_TYPE
 from salesmart.operators.staging import invalid_values, stage_sales
 from salesmart.plans.warehouse import Warehouse
-from salesmart.schemas import RAW_SCHEMA, SRC_SCHEMA
+from salesmart.schemas import EXPORT_NAMES, RAW_SCHEMA, SRC_SCHEMA
 from salesmart.sources.store import SegmentTable
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,18 @@ def run_column_checks(wh: Warehouse) -> DataFrame:
     return store.read()
 
 
+def lacking(lines: DataFrame, held: DataFrame) -> DataFrame:
+    """The lines that `held` lacks, repeats counted: of n equal lines with m equals there, n - m stay.
+
+    Lines are equal if all 48 export columns are; both tables hold unique_key besides.
+    """
+    line = F.struct(*EXPORT_NAMES)
+    numbered = lines.withColumn("_line", line).withColumn("_number", F.row_number().over(Window.partitionBy("_line").orderBy("unique_key")))
+    known = held.groupBy(line.alias("_known")).agg(F.count("*").alias("_times"))
+    joined = numbered.join(known, F.col("_line") == F.col("_known"), "left")
+    return joined.filter(F.col("_number") > F.coalesce("_times", F.lit(0))).select(*lines.columns)
+
+
 def audited_refresh(wh: Warehouse, src: DataFrame) -> DataFrame:
     """Refresh the warehouse from an export; returns what became of the export's lines.
 
@@ -48,8 +60,9 @@ def audited_refresh(wh: Warehouse, src: DataFrame) -> DataFrame:
 
     An export whose columns or types differ from the declared ones stops the load before
     anything is written. Lines that do not load are kept in the warehouse's table
-    `unloaded_lines` and cells that staging cannot read in `invalid_cells`; both tables
-    describe the latest export. The column checks run last, see `run_column_checks`.
+    `unloaded_lines`, except those that the raw layer already holds from an earlier run, and
+    cells that staging cannot read in `invalid_cells`; both tables describe the latest
+    export. The column checks run last, see `run_column_checks`.
     """
     found, declared = ([(f.name, f.dataType) for f in schema] for schema in (src.schema, SRC_SCHEMA))
     if found != declared:
@@ -58,12 +71,12 @@ def audited_refresh(wh: Warehouse, src: DataFrame) -> DataFrame:
     date = line_date()
     # Without a mark, every line with a date loads.
     loads = date.isNotNull() if mark is None else F.coalesce(date > F.lit(mark), F.lit(False))
+    rest = stamp_rows(src.filter(~loads)).checkpoint()
     unloaded = SegmentTable(wh.spark, f"{wh.root}/unloaded_lines", RAW_SCHEMA)
-    unloaded.replace(stamp_rows(src.filter(~loads)))
+    unloaded.replace(lacking(rest, wh.raw_near(rest)))
     segment = wh.load_raw(src)
     wh.refresh()
 
-    rest = unloaded.read()
     new = wh.tables["raw_sales"].read((segment,) if segment else ())
     parts = dict(zip(OUTCOMES, (new, rest.filter(date.isNotNull()), rest.filter(date.isNull())), strict=True))
     cells = [invalid_values(lines).withColumn("outcome", F.lit(outcome)) for outcome, lines in parts.items()]

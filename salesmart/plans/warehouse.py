@@ -6,9 +6,9 @@ staging, then the warehouse tables, in that order:
 1. raw: the first load takes export lines up to a cutoff; later loads append export
    lines dated after the raw layer's high-water mark. Rows are stamped and committed
    before anything reads them, so their random ids are fixed.
-2. staging: a lazy projection over raw, never stored. On an incremental run only the
-   lines after the lowest table mark are staged, and that batch is checkpointed once
-   because seven tables read it.
+2. staging: a lazy projection over raw, never stored. The warehouse records up to which
+   raw segment its tables are loaded; a later run stages only the segments after that one,
+   once for all seven tables, and a run without new segments stages nothing.
 3. fact and dimensions: first loads, or a merge (fact) and type 2 updates.
 4. calendar: rebuilt.
 
@@ -33,7 +33,7 @@ from salesmart.operators.ingest import initial_cutoff, late_lines, line_date, st
 from salesmart.operators.scd2 import dimension_mark, merge_versions, scd2_changes, scd2_initial
 from salesmart.operators.staging import stage_sales
 from salesmart.schemas import EXPORT_NAMES, FACT_SCHEMA, RAW_SCHEMA, STG_SCHEMA
-from salesmart.sources.store import Layout, SegmentTable
+from salesmart.sources.store import NO_MONTH, Layout, SegmentTable
 
 RAW_LAYOUT = Layout(partition=(("line_month", lambda: month_start(line_date())),))
 FACT_LAYOUT = Layout(
@@ -46,6 +46,14 @@ WAREHOUSE_TABLES = (
 )
 
 
+#: Marks raw segments of lines that came after their day was loaded.
+LATE = "late"
+
+
+def segment_number(path: str) -> int:
+    return int(path.rsplit("/", 1)[1].split("-")[0])
+
+
 def _nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
@@ -58,6 +66,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.concurrent_loads = concurrent_loads
         empty_stg = spark.createDataFrame([], STG_SCHEMA)
+        self._progress = SegmentTable(spark, f"{self.root}/loaded_segments", T.StructType([T.StructField("segment", T.LongType())]))
         self.tables: dict[str, SegmentTable] = {
             "raw_sales": SegmentTable(spark, f"{self.root}/raw_sales", RAW_SCHEMA, RAW_LAYOUT),
             "fact_transaction": SegmentTable(spark, f"{self.root}/fact_transaction", FACT_SCHEMA, FACT_LAYOUT),
@@ -87,7 +96,7 @@ class Warehouse:
         folder names, and only that month's rows are read."""
         store = self.tables[name]
         snapshot = store.snapshot()
-        months = [m for m in store.partition_values(month_column, snapshot) if m != "__HIVE_DEFAULT_PARTITION__"]
+        months = [m for m in store.partition_values(month_column, snapshot) if m != NO_MONTH]
         if not months:
             return None
         newest = dt.date.fromisoformat(months[-1])
@@ -115,25 +124,80 @@ class Warehouse:
 
         Late lines are export lines dated on or before the raw mark. Those the raw layer
         does not hold yet are found as a multiset difference on the 48 export columns
-        (a line exported twice but loaded once is recovered once), appended to the raw
-        layer and merged into the fact. Dimensions keep their versions, as a late line is
-        older than every version it could open; only keys they lack get a first version.
-        Of the raw layer, only the months that late lines fall in are read.
+        (a line exported twice but loaded once is recovered once) and appended to the raw
+        layer as a segment marked late. Of the raw layer, only the months that late lines
+        fall in are read.
+
+        Late segments are then merged into the fact. Dimensions keep their versions, as the
+        newer lines of a key have already been compared; only keys they lack get a first
+        version. A recovery that stopped after the append is completed by the next one or by
+        the next refresh.
         """
-        mark = self.raw_mark()
+        raw, mark = self.tables["raw_sales"], self.raw_mark()
         if mark is None:
-            return self.tables["raw_sales"].read().limit(0)
-        late = late_lines(src, mark).select(*EXPORT_NAMES)
-        months = [r[0] for r in late.select(month_start(line_date())).distinct().collect()]
-        raw = self.tables["raw_sales"].read(hidden=True).filter(F.col("line_month").isin(months))
-        missing = late.exceptAll(raw.select(*EXPORT_NAMES))
-        stamp = load_at or dt.datetime.now(dt.timezone.utc)
-        path = self.tables["raw_sales"].append(stamp_rows(missing, load_at=F.lit(stamp).cast("timestamp")))
-        recovered = self.tables["raw_sales"].read((path,))
+            return raw.read().limit(0)
+        missing = late_lines(src, mark).select(*EXPORT_NAMES).exceptAll(self.raw_near(late_lines(src, mark)).select(*EXPORT_NAMES)).checkpoint()
+        if not missing.isEmpty():
+            stamp = load_at or dt.datetime.now(dt.timezone.utc)
+            raw.append(stamp_rows(missing, load_at=F.lit(stamp).cast("timestamp")), tag=LATE)
+        pending = tuple(p for p in self.new_segments() if p.endswith(f"-{LATE}"))
+        self._load_new_segments()
+        return raw.read(pending)
+
+    def raw_near(self, lines: DataFrame) -> DataFrame:
+        """The raw lines of the months that the given export lines fall in."""
+        months = [r[0] for r in lines.select(month_start(line_date())).distinct().collect()]
+        return self.tables["raw_sales"].read(hidden=True).filter(F.col("line_month").isin(months))
+
+    def _load_late_lines(self, segments: tuple[str, ...]) -> None:
+        late = self.tables["raw_sales"].read(segments)
         if self.tables["fact_transaction"].exists():
-            self.merge_fact_rows(fact_projection(stage_sales(recovered)))
-        self._run_independent([lambda n=n: self._add_missing_keys(n, recovered) for n in DIMENSIONS if self.tables[n].exists()])
-        return recovered
+            self.merge_fact_rows(fact_projection(stage_sales(late)))
+        self._run_independent([lambda n=n: self._add_missing_keys(n, late) for n in DIMENSIONS if self.tables[n].exists()])
+
+    # -- progress ------------------------------------------------------------------------
+    def _loaded_until(self) -> int | None:
+        """Number of the last raw segment that the fact and the dimensions have taken in."""
+        return self._progress.read().first()["segment"] if self._progress.exists() else None
+
+    def _record_progress(self, segments: tuple[str, ...]) -> None:
+        last = max(map(segment_number, segments), default=0)
+        self._progress.replace(self.spark.createDataFrame([(last,)], self._progress.schema).coalesce(1))
+
+    def new_segments(self) -> tuple[str, ...]:
+        """Raw segments that the fact and the dimensions have not taken in yet."""
+        until = self._loaded_until() or 0
+        return tuple(p for p in self.tables["raw_sales"].snapshot() if segment_number(p) > until)
+
+    def _load_new_segments(self) -> None:
+        """Bring the fact and the dimensions up to date with the raw layer.
+
+        The record of progress is written last. After a failure the same segments load
+        again, which changes nothing where they had already arrived: the fact is merged by
+        id, and a line that opened no version the first time equals its key's open one.
+        """
+        new, marks = self.new_segments(), None
+        if all(self.tables[n].exists() for n in ("fact_transaction", *DIMENSIONS)):
+            if not new:
+                return
+            marks = self.table_marks()
+        late = tuple(p for p in new if p.endswith(f"-{LATE}"))
+        usual = tuple(p for p in new if p not in late)
+        if marks is None:
+            self._run_independent([self.load_fact] + [lambda n=n: self.load_dimension(n) for n in DIMENSIONS])
+        elif usual:
+            lines = self.tables["raw_sales"].read(usual)
+            if self._loaded_until() is None:  # tables loaded one by one: what is older than all of them has arrived
+                known = [m for m in marks.values() if m is not None]
+                lines = lines.filter(line_date() > F.lit(min(known))) if len(known) == len(marks) else lines
+            batch = stage_sales(lines).checkpoint()
+            self._run_independent(
+                [lambda: self.load_fact(batch, mark=marks["fact_transaction"])]
+                + [lambda n=n: self.load_dimension(n, batch, mark=marks[n]) for n in DIMENSIONS]
+            )
+        if late:
+            self._load_late_lines(late)
+        self._record_progress(new)
 
     def _add_missing_keys(self, name: str, raw: DataFrame) -> None:
         """Append a first version for each key of the raw lines that a dimension doesn't hold."""
@@ -182,9 +246,9 @@ class Warehouse:
         """Upsert fact rows on unique_key; nothing is deleted.
 
         The rows are checkpointed once, and those already in the fact as they are, such as
-        a replayed batch's, are left out. If no id of the rest is in the fact yet, they are
-        appended as a segment; otherwise the fact is rewritten with them replacing their
-        namesakes.
+        a replayed batch's, are left out. Months of the fact that hold an id of the rest are
+        rewritten with the new rows in place of their namesakes; all other rows are appended
+        as a segment.
 
         An id is minted once per raw line and raw lines are never rewritten, so a fact row
         with a delta row's id has that row's date: the id check reads only the month
@@ -202,10 +266,18 @@ class Warehouse:
             store.append(delta)
         elif (delta := delta.exceptAll(namesakes).checkpoint()).isEmpty():
             return
-        elif namesakes.join(delta, "unique_key", "left_semi").isEmpty():
-            store.append(delta)
         else:
-            store.replace(merge_upsert(fact.drop("tgl_month"), delta, "unique_key"))
+            month = month_start(F.col("tgl_referensi"))
+            changed = {str(r[0] or NO_MONTH) for r in namesakes.join(delta, "unique_key", "left_semi").select(month).distinct().collect()}
+            if not changed:
+                store.append(delta)
+                return
+            inside = store.in_months(changed)
+            delta = delta.withColumn("tgl_month", month)
+            old, new, rest = fact.filter(inside).drop("tgl_month"), delta.filter(inside).drop("tgl_month"), delta.filter(~inside).drop("tgl_month")
+            store.replace_months(merge_upsert(old, new, "unique_key"))
+            if not rest.isEmpty():
+                store.append(rest)
 
     def load_dimension(
         self, name: str, batch: DataFrame | None = None, null_safe: bool = False, mark: dt.date | None = None
@@ -246,29 +318,14 @@ class Warehouse:
             out = out.unionByName(p)
         return {r["name"]: r["mark"] for r in out.collect()}
 
-    def _shared_batch(self, marks: dict[str, dt.date | None]) -> DataFrame:
-        """The staged lines after the lowest table mark, checkpointed once because the fact
-        and the six dimensions all read them."""
-        known = [m for m in marks.values() if m is not None]
-        lowest = min(known) if len(known) == len(marks) else None
-        return self.staged(after=lowest).checkpoint()
-
     def refresh(self, src: DataFrame | None = None, cutoff: dt.date | None = None, full_refresh: bool = False) -> DataFrame:
         """Run raw, staging and warehouse loads in order; returns row counts per table."""
         if src is not None:
             self.load_raw(src, cutoff=cutoff)
         if full_refresh:
             return self.full_refresh()
-        marks = self.table_marks()
-        if marks is None:
-            loads = [self.load_fact] + [lambda n=n: self.load_dimension(n) for n in DIMENSIONS]
-        else:
-            batch = self._shared_batch(marks)
-            loads = [lambda: self.load_fact(batch, mark=marks["fact_transaction"])] + [
-                lambda n=n: self.load_dimension(n, batch, mark=marks[n]) for n in DIMENSIONS
-            ]
-        loads.append(self.load_calendar)
-        self._run_independent(loads)
+        self._load_new_segments()
+        self.load_calendar()
         return self.row_counts(("raw_sales", *WAREHOUSE_TABLES))
 
     def _run_independent(self, loads: list) -> None:
@@ -285,16 +342,26 @@ class Warehouse:
 
     def full_refresh(self) -> DataFrame:
         """Rebuild every warehouse table from the whole raw layer; raw is not rewritten."""
-        staged = self.staged()
+        segments, staged = self.tables["raw_sales"].snapshot(), self.staged()
         loads = [lambda: self.tables["fact_transaction"].replace(fact_projection(staged))] + [
             lambda n=n, spec=spec: self.tables[n].replace(scd2_initial(staged, spec)) for n, spec in DIMENSIONS.items()
         ]
         self._run_independent([*loads, self.load_calendar])
+        self._record_progress(segments)
         return self.row_counts(WAREHOUSE_TABLES)
 
     def compact(self, names: tuple[str, ...] = ("raw_sales", "fact_transaction")) -> dict[str, str | None]:
-        """Fold the append segments of the given tables into one base segment each."""
-        return {name: self.tables[name].compact() for name in names}
+        """Bring together the segments of the given tables, see `SegmentTable.compact`.
+
+        The raw layer's new segment holds no new lines, so it counts as loaded if all
+        before it were; otherwise its lines are compared once more.
+        """
+        written, loaded = {}, self._loaded_until() is not None and not self.new_segments()
+        for name in names:
+            written[name] = self.tables[name].compact()
+            if name == "raw_sales" and written[name] and loaded:
+                self._record_progress((written[name],))
+        return written
 
     def row_counts(self, names: tuple[str, ...]) -> DataFrame:
         """table_name, row_count and active_rows (NULL for tables without versions), in one job."""

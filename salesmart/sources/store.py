@@ -5,15 +5,15 @@ one Spark job into its own folder:
 
     <table>/000001-base/    the whole table as of that write
     <table>/000002-delta/   rows appended after it
-    <table>/000003-delta/
+    <table>/000003-months/  all rows of some months, in place of what earlier segments hold of them
 
 A segment becomes visible only once Spark's output committer has written its `_SUCCESS`
 marker, which happens after every task's files are in place. A job that dies part-way
 leaves a folder without the marker, which readers skip, so no partial rows are ever
 visible; the retry takes the next number. The table is the latest committed base plus
-every committed delta after it. Appends cost only the new rows; replacing the table
-(an upsert that touches old rows, a dimension update, a full refresh) writes a new base
-and leaves the previous version readable until the new one commits.
+every committed segment after it. Appends cost only the new rows; an upsert that touches
+old rows rewrites their months, and replacing the table (a dimension update, a full
+refresh) writes a new base. The previous version stays readable until the new one commits.
 
 A segment may be split into hidden partition folders (the fact by month of its date, the
 raw layer by month of its line date), so date predicates prune folders.
@@ -21,6 +21,8 @@ raw layer by month of its line date), so date predicates prune folders.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,6 +32,9 @@ from pyspark.sql import types as T
 
 SUCCESS = "_SUCCESS"
 
+#: What Spark names the folder of rows without a month.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -74,7 +79,7 @@ class SegmentTable:
             if not status.isDirectory() or "-" not in name:
                 continue
             number, kind = name.split("-")[:2]
-            if not number.isdigit() or kind not in ("base", "delta"):
+            if not number.isdigit() or kind not in ("base", "delta", "months"):
                 continue
             committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS))
             found.append((int(number), kind, committed, name))
@@ -89,7 +94,26 @@ class SegmentTable:
             if kind == "base":
                 visible = []
             visible.append(f"{self.path}/{name}")
-        return tuple(visible)
+        replaced = self._replaced(visible)
+        return tuple(p for p in visible if not replaced[p] or not replaced[p].issuperset(self._months(p)))
+
+    def _months(self, segment: str) -> list[str]:
+        return self.partition_values(self.partition_columns[0], (segment,))
+
+    def _replaced(self, segments: list[str] | tuple[str, ...]) -> dict[str, set[str]]:
+        """For each segment, the months that later ones hold anew, from folder names only."""
+        replaced, later = {}, set()
+        for segment in reversed(segments):
+            replaced[segment] = set(later)
+            if segment.rsplit("/", 1)[1].split("-")[1] == "months":
+                later.update(self._months(segment))
+        return replaced
+
+    def in_months(self, months: set[str]) -> Column:
+        """Whether a row read with hidden=True lies in one of these month folders."""
+        month = F.col(self.partition_columns[0])
+        dated = F.coalesce(month.isin([dt.date.fromisoformat(m) for m in months if m != NO_MONTH]), F.lit(False))
+        return dated | month.isNull() if NO_MONTH in months else dated
 
     def committed_tagged(self, tag: str) -> str | None:
         """The segment written with `tag`, if one has been committed, also if a compaction
@@ -134,6 +158,8 @@ class SegmentTable:
             df = self.spark.createDataFrame([], stored)
         else:
             parts = [self.spark.read.schema(stored).parquet(p) for p in paths]
+            replaced = self._replaced(paths)
+            parts = [part.filter(~self.in_months(replaced[p])) if replaced[p] else part for part, p in zip(parts, paths, strict=True)]
             df = parts[0]
             for p in parts[1:]:
                 df = df.unionByName(p)
@@ -175,14 +201,26 @@ class SegmentTable:
         """Write the whole table as a new base; earlier segments stop being read."""
         return self._write(df, "base")
 
+    def replace_months(self, df: DataFrame) -> str:
+        """Write all rows of the months that `df` falls in; what the table held of them stops being read."""
+        return self._write(df, "months")
+
     def compact(self) -> str | None:
-        """Rewrite the visible segments as one base, so reads open one segment again.
+        """Bring together what is spread over several segments, so that reads open few again.
 
-        Returns the new base, or None when the table already is a single segment. The
-        older segments stay on disk (and readable by snapshot) until an operator removes
-        them.
+        A table split by month has only those months rewritten that lie in more than one
+        segment; any other table is written as one base. Returns the new segment, or None
+        when there is nothing to do. The older segments stay on disk (and readable by
+        snapshot) until an operator removes them.
         """
         snapshot = self.snapshot()
         if len(snapshot) <= 1:
             return None
-        return self.replace(self.read(snapshot))
+        if not self.layout.partition:
+            return self.replace(self.read(snapshot))
+        replaced = self._replaced(snapshot)
+        held = Counter(month for p in snapshot for month in set(self._months(p)) - replaced[p])
+        spread = {month for month, segments in held.items() if segments > 1}
+        if not spread:
+            return None
+        return self.replace_months(self.read(snapshot, hidden=True).filter(self.in_months(spread)))

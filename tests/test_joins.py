@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import hot_keys, hot_keys_by_set, salted_left_join
-from salesmart.operators.star import point_in_time_join
+from salesmart.operators.star import point_in_time_join, versions_by_day
 
 
 def test_hot_keys_finds_only_heavy_keys(spark):
@@ -55,6 +55,22 @@ def test_point_in_time_join_matches_a_scan_of_versions(spark):
     assert point_in_time_join(fact, history).agg(F.sum("total")).first()[0] == fact.agg(F.sum("total")).first()[0]
 
 
+def test_lines_and_versions_of_one_customer_are_not_multiplied(spark):
+    """10,000 lines on 50 days and 400 versions: the as-of step sees days and versions, not their product."""
+    start = dt.datetime(2024, 1, 1)
+    lines = spark.range(10_000).selectExpr("concat('u', id) as unique_key", "date_add(date'2024-01-05', cast(id % 50 as int)) as tgl_referensi",
+                                           "'C1' as kode_konsumen", "1.0D as total")
+    history = spark.createDataFrame(
+        [("C1", f"n{k}", None, start + dt.timedelta(k), start + dt.timedelta(k + 1) if k < 399 else None, k == 399) for k in range(400)],
+        "kode_konsumen string, nama_konsumen string, alamat_konsumen string, valid_start timestamp, valid_end timestamp, is_active boolean")
+    days = lines.select("kode_konsumen", "tgl_referensi").distinct()
+    assert versions_by_day(days, history).count() == 50
+    joined = point_in_time_join(lines, history)
+    assert joined.filter("nama_konsumen = concat('n', datediff(tgl_referensi, date'2024-01-01'))").count() == 10_000
+    joins = [line for line in joined._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 1 and "valid" not in joins[0]
+
+
 def test_hot_keys_for_several_sets_in_one_pass(spark):
     rows = [("HOT", "x", None)] * 300 + [(f"K{i}", "x" if i % 2 else None, f"P{i}") for i in range(200)]
     df = spark.createDataFrame(rows, "a string, b string, c string")

@@ -14,10 +14,11 @@ from salesmart.operators.quality import scd2_integrity
 from salesmart.operators.dimensions import DIMENSIONS
 from salesmart.operators.fact import fact_projection
 from salesmart.operators.ingest import line_date
-from salesmart.plans import loading
+from salesmart.plans import auditing, loading, warehouse
 from salesmart.plans.inputs import SalesTables
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import RAW_SCHEMA
+from salesmart.sources.store import SegmentTable
 from salesmart.sources.tables import scratch_dir
 
 # Thirteen made-up export lines; `run` is the first run whose export contains the line.
@@ -184,6 +185,70 @@ def test_late_lines_are_recovered_once(spark):
     assert wh.read("raw_sales").count() == 12
 
 
+def test_a_recovery_that_stopped_after_the_raw_append_is_completed(spark, monkeypatch):
+    for finish in ("recovery", "refresh"):
+        wh = Warehouse(spark, scratch_dir(spark, "late_stopped"))
+        wh.refresh(export(spark, 1), cutoff=CUTOFF)
+        wh.refresh(export(spark, 2), cutoff=CUTOFF)
+        with monkeypatch.context() as broken:
+            broken.setattr(wh, "merge_fact_rows", lambda rows: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                wh.recover_late_lines(export(spark, 2))
+        assert (wh.read("raw_sales").count(), wh.read("fact_transaction").count()) == (12, 11)
+        if finish == "recovery":
+            assert [int(r.no_urut) for r in wh.recover_late_lines(export(spark, 2)).collect()] == [9]
+        else:
+            wh.refresh(export(spark, 2))
+        assert wh.read("fact_transaction").count() == 12
+        assert wh.read("dim_customer").filter("kode_konsumen = 'C5' and is_active").count() == 1
+        assert wh.new_segments() == () and wh.recover_late_lines(export(spark, 2)).count() == 0
+
+
+def test_a_refresh_stages_only_new_segments(spark, monkeypatch):
+    """Customers change daily here, channels never: their old mark must not bring old lines back."""
+    wh = Warehouse(spark, scratch_dir(spark, "new_segments"))
+    staged = []
+    monkeypatch.setattr(warehouse, "stage_sales", lambda lines, stage=warehouse.stage_sales: staged.append(lines.count()) or stage(lines))
+    for day in range(1, 6):
+        lines = [{"no_urut": float(10 * day + k), "tgl_ref": f"0{day}/05/2025", "nama_cust": f"toko {day}"} for k in range(3)]
+        wh.refresh(export_rows(spark, lines))
+        wh.refresh(export_rows(spark, lines))
+    assert set(staged[-4:]) == {3} and staged.count(3) >= 4
+    assert wh.read("fact_transaction").count() == 15
+    assert wh.read("dim_customer").count() == 5 and wh.read("dim_panel").count() == 1
+
+    before = len(staged)
+    assert wh.compact()["raw_sales"] and len(wh.tables["raw_sales"].snapshot()) == 1
+    wh.refresh()
+    assert len(staged) == before and wh.read("fact_transaction").count() == 15
+
+
+def test_one_changed_row_rewrites_one_month(spark):
+    wh = Warehouse(spark, scratch_dir(spark, "one_month"))
+    dates = ["05/03/2025", "06/03/2025", "07/04/2025", "08/05/2025"]
+    wh.refresh(export_rows(spark, [{"no_urut": float(k), "tgl_ref": date} for k, date in enumerate(dates)]))
+    fact = wh.tables["fact_transaction"]
+    old = fact.snapshot()
+    rows = fact.read()
+    changed = rows.filter("tgl_referensi = date'2025-04-07'").withColumn("total", F.lit(5).cast("decimal(20,4)").cast(rows.schema["total"].dataType))
+    new = rows.filter("tgl_referensi = date'2025-05-08'").withColumn("unique_key", F.lit("new"))
+    wh.merge_fact_rows(changed.unionByName(new))
+    assert [fact.partition_values("tgl_month", (path,)) for path in fact.snapshot()[1:]] == [["2025-04-01"], ["2025-05-01"]]
+    assert sorted((r.tgl_referensi.month, float(r.total)) for r in fact.read().collect()) == [(3, 2000), (3, 2000), (4, 5), (5, 2000), (5, 2000)]
+    assert fact.read(old).count() == 4  # a reader that began earlier
+    assert fact.compact() and fact.partition_values("tgl_month", fact.snapshot()[-1:]) == ["2025-05-01"]
+    assert fact.read().count() == 5 and fact.compact() is None
+
+
+def test_a_second_audited_refresh_keeps_no_loaded_line(spark):
+    wh = Warehouse(spark, scratch_dir(spark, "audited_twice"))
+    wh.refresh(export(spark, 1), cutoff=CUTOFF)
+    for _ in range(2):
+        auditing.audited_refresh(wh, export(spark, 2))
+        kept = spark.read.parquet(SegmentTable(spark, f"{wh.root}/unloaded_lines", RAW_SCHEMA).snapshot()[0])
+        assert sorted(int(r.no_urut) for r in kept.collect()) == [7, 9]
+
+
 def test_a_customer_seen_only_in_late_lines_gets_a_version(spark):
     wh = Warehouse(spark, scratch_dir(spark, "late_customer"))
     wh.refresh(export(spark, 1), cutoff=CUTOFF)
