@@ -14,12 +14,14 @@ period, a bound set by the calendar, not by the data volume.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import utc_date, utc_midnight
 from salesmart.functions.keys import version_key
-from salesmart.operators.scd2 import DATE, DimensionSpec, candidate_lines
+from salesmart.operators.scd2 import DATE, DimensionSpec, candidate_lines, dimension_mark
 
 
 def daily_latest(lines: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -76,15 +78,86 @@ def replay_versions(daily: DataFrame, spec: DimensionSpec, seed: DataFrame | Non
         return F.when(changed, F.concat(opened, F.array(x))).otherwise(opened)
 
     rest = F.slice(F.col("days"), 2, F.size("days") - 1)
-    opened = F.aggregate(rest, F.array(F.col("days")[0]), step)
+    return _changed_versions(days, F.aggregate(rest, F.array(F.col("days")[0]), step), spec)
+
+
+def _changed_versions(folded: DataFrame, opened: Column, spec: DimensionSpec) -> DataFrame:
+    """The versions in each key's array `opened`, without seeds that stay open; each ends where the next begins."""
+    key = list(spec.key)
     spans = F.transform(opened, lambda v, i: F.struct(v.alias("v"), F.try_element_at(opened, i + 2)["d"].alias("next_d")))
-    flat = days.select(*key, F.explode(spans).alias("s")).select(*key, "s.v.*", F.col("s.next_d").alias("next_d"))
+    flat = folded.select(*key, F.explode(spans).alias("s")).select(*key, "s.v.*", F.col("s.next_d").alias("next_d"))
     changed_rows = flat.filter(~F.col("seeded") | F.col("next_d").isNotNull())
-    by_name = {c: F.col(c) for c in spec.columns}
     return changed_rows.select(
         F.when(F.col("seeded"), F.col("sgt")).otherwise(version_key(key, F.col("d"))).alias("sgt_key"),
-        *[by_name[c] for c in spec.columns],
+        *spec.columns,
         F.when(F.col("seeded"), F.col("vstart")).otherwise(utc_midnight(F.col("d"))).alias("valid_start"),
         utc_midnight(F.col("next_d")).alias("valid_end"),
         F.col("next_d").isNull().alias("is_active"),
     )
+
+
+def _newest_by_load(lines: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Each key's newest line after every load run that brought a newer one; `load` is the run's time in microseconds."""
+    lines = candidate_lines(lines.withColumn("load", F.unix_micros("load_at")), spec, keep=("load",))
+    newness = F.struct(F.col(DATE), F.col("no_urut").isNull(), F.col("no_urut"), F.col("unique_key"))
+    in_run = Window.partitionBy(*spec.key, "load").orderBy(F.col(DATE).desc(), F.col("no_urut").desc_nulls_first(), F.col("unique_key").desc())
+    newest = lines.withColumn("_rn", F.row_number().over(in_run)).filter("_rn = 1").withColumn("_newness", newness)
+    earlier = Window.partitionBy(*spec.key).orderBy("load").rowsBetween(Window.unboundedPreceding, -1)
+    newest = newest.withColumn("_before", F.max("_newness").over(earlier))
+    return newest.filter(F.col("_before").isNull() | (F.col("_newness") > F.col("_before")))
+
+
+def replay_loads(lines: DataFrame, spec: DimensionSpec, existing: DataFrame | None = None, done: int | None = None) -> DataFrame:
+    """Versions that past load runs gave a dimension, from staged lines that carry load_at.
+
+    A run compares each key's newest line so far with the key's open version, but only if
+    that line is dated after the dimension's mark, the latest valid_start before the run.
+    The lines are read once: each key keeps its newest line per run, at most one for each
+    run, and these are folded in order.
+
+    The marks depend on what earlier runs opened. They are found by folding with assumed
+    marks and reading off the true ones until both agree; the first k marks are right
+    after k rounds at the latest, usually all after two.
+
+    existing, done: the dimension after the run at `done` (microseconds), to go on from
+    there. Returns the changed rows only, as `replay_versions` does.
+    """
+    key, attrs = list(spec.key), [c for c in spec.columns if c not in spec.key]
+    newest = _newest_by_load(lines, spec)
+    if done is not None:
+        newest = newest.filter(F.col("load") > done)
+    line = F.struct(
+        *("load", F.col(DATE).alias("d"), F.lit(False).alias("seeded")),
+        *(F.lit(None).cast("string").alias("sgt"), F.lit(None).cast("timestamp").alias("vstart"), *attrs),
+    )
+    rows, mark = newest.select(*key, line.alias("e")), None
+    if existing is not None:
+        start = F.col("valid_start")
+        seed = F.struct(F.lit(0).cast("long").alias("load"), utc_date(start).alias("d"), F.lit(True).alias("seeded"), F.col("sgt_key").alias("sgt"), start.alias("vstart"), *attrs)
+        rows = existing.filter("is_active").select(*key, seed.alias("e")).unionByName(rows)
+        mark = dimension_mark(existing)
+    loads = rows.groupBy(*key).agg(F.array_sort(F.collect_list("e")).alias("loads")).checkpoint()
+    runs = sorted(r[0] for r in loads.select(F.explode("loads.load")).filter("col > 0").distinct().collect())
+    none_yet = dt.date(1000, 1, 1)
+
+    def folded(marks: list[dt.date]) -> Column:
+        after = F.map_from_arrays(F.lit(runs), F.lit(marks)) if runs else F.create_map()
+
+        def step(opened: Column, x: Column) -> Column:
+            last = F.try_element_at(opened, F.lit(-1))
+            changed = F.size(opened) == 0
+            for a in spec.tracked:
+                changed = changed | _differs(last[a], x[a], null_safe=False)
+            return F.when(x["seeded"] | ((x["d"] > after[x["load"]]) & changed), F.array_append(opened, x)).otherwise(opened)
+
+        return F.aggregate("loads", F.slice("loads", 1, 0), step)
+
+    marks, true = None, [mark or none_yet] * len(runs)
+    while marks != true:
+        marks = true
+        opened = loads.select(F.explode(folded(marks)).alias("v")).filter("not v.seeded").groupBy("v.load").agg(F.max("v.d")).collect()
+        latest, before, true = dict(map(tuple, opened)), mark or none_yet, []
+        for run in runs:
+            true.append(before)
+            before = max(before, latest.get(run, before))
+    return _changed_versions(loads, folded(marks), spec)

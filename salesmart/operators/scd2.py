@@ -61,8 +61,8 @@ def latest_per_key(lines: DataFrame, key: tuple[str, ...] | list[str]) -> DataFr
     return lines.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def candidate_lines(lines: DataFrame, spec: DimensionSpec, after: dt.date | None = None) -> DataFrame:
-    """Staged lines reduced to the spec's attributes plus the ordering columns.
+def candidate_lines(lines: DataFrame, spec: DimensionSpec, after: dt.date | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged lines reduced to the spec's attributes plus the ordering columns and those of `keep`.
 
     With `after`, only lines dated after it are kept. Filtering before ranking gives the
     same newest line per key as ranking first (the newest line is after the mark exactly
@@ -72,7 +72,7 @@ def candidate_lines(lines: DataFrame, spec: DimensionSpec, after: dt.date | None
     if after is not None:
         selected = selected.filter(F.col(DATE) > F.lit(after))
     attrs = [(F.col(e) if isinstance(e, str) else e()).alias(n) for n, e in spec.attributes]
-    return selected.select(*attrs, DATE, "no_urut", "unique_key")
+    return selected.select(*attrs, DATE, "no_urut", "unique_key", *keep)
 
 
 def open_versions(df: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from salesmart.operators.history import daily_latest, replay_versions
-from salesmart.operators.scd2 import DimensionSpec, dimension_mark, merge_versions
+from salesmart.operators.history import daily_latest, replay_loads, replay_versions
+from salesmart.operators.scd2 import DimensionSpec, dimension_mark, merge_versions, scd2_initial
 from salesmart.sources.store import SegmentTable
 
 
@@ -42,3 +43,32 @@ def backfill_history(
         else:
             store.replace(replay_versions(daily, spec, null_safe=null_safe))
     return store.read()
+
+
+def backfill_loads(staged: DataFrame, dimensions: dict[str, DimensionSpec], root: str) -> dict[str, SegmentTable]:
+    """Store every dimension with the versions that the load runs of the staged lines gave it.
+
+    Each dimension's table lies under `root`, beside a record of the last run it contains.
+    A restart, or a call after further runs, goes on after that run; a dimension that is up
+    to date is left alone. If the job stops between a table and its record, the runs are
+    replayed on the finished table, which changes nothing.
+    """
+    spark = staged.sparkSession
+    last = staged.agg(F.max(F.unix_micros("load_at"))).first()[0]
+    stores = {}
+    for name, spec in dimensions.items():
+        schema = scd2_initial(spark.createDataFrame([], staged.schema), spec).schema
+        stores[name] = store = SegmentTable(spark, f"{root}/{name}", T.StructType([T.StructField(f.name, f.dataType) for f in schema]))
+        record = SegmentTable(spark, f"{root}/{name}_runs", T.StructType([T.StructField("load", T.LongType())]))
+        done = record.read().first()["load"] if record.exists() else None
+        if store.exists() and done == last:
+            continue
+        if store.exists():
+            existing = store.read()
+            changes = replay_loads(staged, spec, existing, done).checkpoint()
+            if not changes.isEmpty():
+                store.replace(merge_versions(existing, changes))
+        else:
+            store.replace(replay_loads(staged, spec))
+        record.replace(spark.createDataFrame([(last,)], record.schema).coalesce(1))
+    return stores

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.operators import quality as Q
 from salesmart.operators.dimensions import DIM_CUSTOMER, DIMENSIONS
 from salesmart.operators.fact import fact_projection
 from salesmart.operators.graph import resolve_codes
-from salesmart.operators.scd2 import scd2_initial
+from salesmart.operators.scd2 import VALIDITY, scd2_initial
 from salesmart.operators.staging import stage_sales
 from salesmart.operators.star import point_in_time_join
-from salesmart.plans.backfill import backfill_history
+from salesmart.plans.backfill import backfill_history, backfill_loads
 from salesmart.plans.inputs import LINES_CTE_SQL, STAGED_RAW_SQL, SalesTables, dimension_ctes_sql
 from salesmart.plans.loading import refreshed_warehouse
 from salesmart.schemas import EXPORT_NAMES, STG_SCHEMA
@@ -76,6 +79,32 @@ def dim_customer_daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return customer_history(spark, folder)
 
 
+#: Where each dimension keeps its code, its name and what it carries besides.
+_CODE_LABEL_CARRIED = {
+    "dim_customer": ("kode_konsumen", "nama_konsumen", None),
+    "dim_barang": ("kode_barang", "nama_jenis_barang", "quantity_standart"),
+    "dim_employee_sales": ("kode_sales", "nama_sales", None),
+    "dim_kota": ("kode_kota", "nama_kota", None),
+    "dim_pajak": ("pajak", "kategori_pajak", "persen"),
+    "dim_panel": ("kode_panel", "nama_panel", None),
+}
+
+
+def dimension_history_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """All six dimensions with the versions that the past load runs gave them, recovered from the raw layer alone."""
+    stores = backfill_loads(SalesTables(spark, folder).raw_staged, DIMENSIONS, scratch_dir(spark, "history_by_load"))
+    parts = []
+    for name, (code, label, carried) in _CODE_LABEL_CARRIED.items():
+        versions = stores[name].read()
+        own = {column: F.col(column) if column in versions.columns else F.lit(None).cast("string") for column in ("satuan", "satuan_standart", "alamat_konsumen")}
+        parts.append(versions.select(
+            F.lit(name).alias("dimension"), F.col(code).alias("code"), own["satuan"].alias("satuan"), own["satuan_standart"].alias("satuan_standart"),
+            F.col(label).alias("label"), own["alamat_konsumen"].alias("alamat_konsumen"),
+            (F.col(carried) if carried else F.lit(None)).cast("int").alias("carried"), *VALIDITY,
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def star_join_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     """First-load fact lines with the customer version valid on each line's date."""
     t = SalesTables(spark, folder)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 from helpers import raw_rows
 
-from salesmart.operators.dimensions import DIM_BARANG, DIM_CUSTOMER
+from salesmart.operators.dimensions import DIM_BARANG, DIM_CUSTOMER, DIM_PANEL
 from salesmart.operators.graph import resolve_codes
 from salesmart.operators.scd2 import scd2_apply, scd2_initial
 from salesmart.operators.staging import stage_sales
-from salesmart.plans.backfill import backfill_history
+from salesmart.plans.backfill import backfill_history, backfill_loads
 from salesmart.sources.store import SegmentTable
 from salesmart.sources.tables import read_raw, scratch_dir
 
@@ -129,3 +132,40 @@ def test_missing_units_keep_one_active_version(spark):
     store = SegmentTable(spark, scratch_dir(spark, "products"), scd2_initial(lines, DIM_BARANG).schema)
     history = backfill_history(lines, DIM_BARANG, store, days_per_load=1)
     assert (history.count(), history.filter("is_active").count()) == (3, 1)
+
+
+def as_text(table):
+    return sorted((tuple(map(str, r)) for r in table.collect()))
+
+
+def test_replayed_loads_equal_one_load_after_another(spark):
+    """Made-up runs: late lines in a later run, a quiet dimension, a customer that changes back, equal dates."""
+    rng, runs = random.Random(5), []
+    for run in range(6):
+        lines = []
+        for k in range(14):
+            day = 1 + 3 * run + rng.randint(-4, 2)  # some days lie before the last run's
+            lines.append({
+                "no_urut": float(20 * run + k) if k % 5 else None, "unique_key": f"r{run}k{k}", "tgl_ref": f"{max(day, 1):02d}/03/2025",
+                "kode_cust": rng.choice(["C1", "C2", "C3", ""]), "nama_cust": rng.choice(["toko a", "toko b"]), "alamat_cust": rng.choice([None, "jl. satu"]),
+                "sat": rng.choice([None, "BOX"]), "nama_jns_brg": rng.choice(["sabun", "sikat"]), "qty_std": rng.choice([12.0, 24.0]),
+            })
+        runs.append(raw_rows(spark, lines, load_at=dt.datetime(2025, 3, 4 + 3 * run, 5)))
+    specs = {spec.name: spec for spec in (DIM_CUSTOMER, DIM_BARANG, DIM_PANEL)}
+    expected = dict.fromkeys(specs)
+    root, loaded = scratch_dir(spark, "by_load"), None
+    for number, run in enumerate(runs):
+        loaded = run if loaded is None else loaded.unionByName(run)
+        lines = stage_sales(loaded)
+        for name, spec in specs.items():
+            table = scd2_initial(lines, spec) if expected[name] is None else scd2_apply(lines, expected[name], spec)
+            expected[name] = table.checkpoint()
+        if number in (2, 5):  # the first call ends after three runs, the second goes on from there
+            stores = backfill_loads(lines, specs, root)
+            for name, table in expected.items():
+                assert as_text(stores[name].read()) == as_text(table.select(*stores[name].read().columns)), (number, name)
+    assert expected["dim_customer"].count() > 5
+    written = {name: store.snapshot() for name, store in stores.items()}
+    assert {name: store.snapshot() for name, store in backfill_loads(lines, specs, root).items()} == written
+    whole = backfill_loads(lines, specs, scratch_dir(spark, "by_load_at_once"))
+    assert all(as_text(whole[name].read()) == as_text(stores[name].read()) for name in specs)
