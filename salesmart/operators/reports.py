@@ -325,7 +325,7 @@ def invoice_summary(lines: DataFrame) -> DataFrame:
 
 
 def sales_per_workday_monthly(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Monthly sales divided by the month's working days from the calendar.
+    """Monthly sales divided by the month's working days from the calendar; a month outside the calendar has none.
 
     The calendar has one row per day of a fixed span, so its monthly summary is small
     by construction and is broadcast.
@@ -338,7 +338,7 @@ def sales_per_workday_monthly(lines: DataFrame, calendar: DataFrame) -> DataFram
     return out.select(
         "month",
         "sales",
-        F.col("workdays").cast("bigint"),
+        F.coalesce("workdays", F.lit(0)).cast("bigint").alias("workdays"),
         F.when(F.col("workdays") != 0, F.col("sales").cast("double") / F.col("workdays")).alias("sales_per_workday"),
         "selling_days",
     )

@@ -23,16 +23,15 @@ _writing = Lock()
 
 
 def source_state(spark: SparkSession, paths: list[str]) -> tuple:
-    """Name, size and time of change of every file under the paths."""
+    """Size, number of files and time of change of each path: two calls for a table, however many files it has."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     found = []
     for path in paths:
         root = jvm.org.apache.hadoop.fs.Path(path)
-        files = root.getFileSystem(conf).listFiles(root, True)
-        while files.hasNext():
-            file = files.next()
-            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    return tuple(sorted(found))
+        fs = root.getFileSystem(conf)
+        size = fs.getContentSummary(root)
+        found.append((path, size.getLength(), size.getFileCount(), fs.getFileStatus(root).getModificationTime()))
+    return tuple(found)
 
 
 class LoadedTables(SalesTables):

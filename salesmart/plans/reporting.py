@@ -376,7 +376,7 @@ _WORKDAYS = """cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2020-01-01
 workdays AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(*) FILTER (WHERE dayofweek(day) <> 0) AS workdays
              FROM cal GROUP BY 1)"""
 SALES_PER_WORKDAY_MONTHLY_SQL = _sql("""
-SELECT s.month, s.sales, w.workdays, CAST(s.sales AS DOUBLE) / w.workdays AS sales_per_workday, s.selling_days
+SELECT s.month, s.sales, coalesce(w.workdays, 0) AS workdays, CAST(s.sales AS DOUBLE) / w.workdays AS sales_per_workday, s.selling_days
 FROM (SELECT month, CAST(sum(total) AS DECIMAL(30,4)) AS sales, count(DISTINCT tgl_referensi) AS selling_days
       FROM month_lines GROUP BY 1) s LEFT JOIN workdays w ON w.month = s.month""", ctes=(_WORKDAYS,))
 SALES_BY_WEEKDAY_SQL = _sql("""
