@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept. What a stage returns is
 written to the shared scratch folder and read back, so a lost executor never costs more
 than the running stage.
+
+Null and empty texts are judged as texts of no words, which the classifier usually rejects.
+Rows without an id and rows that repeat one are documents like any other: of equal rows one
+stays. Further columns are carried along, and empty tables give an empty result.
 """
 
 from __future__ import annotations
