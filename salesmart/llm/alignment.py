@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -52,25 +53,6 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in seen} | {chr(256 + k): byte for k, byte in enumerate(hidden)}
 
 
-def align(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> list[tuple[list[int], list[int]]]:
-    """The ids of each group, for two lists of (id, bytes) that cover the same bytes."""
-    groups, at, end_a = [], 0, 0
-    ids_a: list[int] = []
-    ids_b: list[int] = []
-    end_b = 0
-    for token, size in a:
-        ids_a.append(token)
-        end_a += size
-        while end_b < end_a:
-            ids_b.append(b[at][0])
-            end_b += b[at][1]
-            at += 1
-        if end_a == end_b:
-            groups.append((ids_a, ids_b))
-            ids_a, ids_b = [], []
-    return groups
-
-
 class Aligner:
     """Aligns a byte-level BPE tokenizer (A) with a sentencepiece model that writes blanks as "▁" (B)."""
 
@@ -90,6 +72,9 @@ class Aligner:
         self._bytes_b = {
             i: bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in pieces.items()
         }
+        self._sizes_a, self._sizes_b = (
+            np.array([len(known.get(i, b"")) for i in range(max(known) + 1)], np.int64) for known in (self._bytes_a, self._bytes_b)
+        )
         self._blank = self._b.piece_to_id("▁")
         self._limit = known_words
         self._known: dict[str, tuple[str, bytes, int, int] | None] = {}
@@ -110,17 +95,36 @@ class Aligner:
         # B puts a blank before what it is given, unless that is empty: a word's own first blank
         # is left out for that, and before a line feed the added blank is a token too many.
         in_b = self._b.encode([word[1:] if word[0] == " " else word for word in words], num_threads=1)
-        for word, a, b in zip(words, self._a.encode_batch_fast(words, add_special_tokens=False), in_b, strict=True):
-            b = [self._blank] if word == " " else b if word[0] == " " else b[1:]
-            self._known[word] = self._aligned(word, a.ids, b)
-
-    def _aligned(self, word: str, a: list[int], b: list[int]) -> tuple[str, bytes, int, int] | None:
-        parts_a, parts_b = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
-        if not b"".join(parts_a) == b"".join(parts_b) == word.encode():
-            return None
-        groups = align(list(zip(a, map(len, parts_a), strict=True)), list(zip(b, map(len, parts_b), strict=True)))
-        text = ";".join(f"{','.join(map(str, some_a))}|{','.join(map(str, some_b))}" for some_a, some_b in groups)
-        return text, np.array([some_a[-1] << 32 | some_b[-1] for some_a, some_b in groups], np.int64).tobytes(), len(a), len(b)
+        in_b = [[self._blank] if word == " " else ids if word[0] == " " else ids[1:] for word, ids in zip(words, in_b, strict=True)]
+        in_a = [encoded.ids for encoded in self._a.encode_batch_fast(words, add_special_tokens=False)]
+        same = [self._unchanged(*row) for row in zip(words, in_a, in_b, strict=True)]
+        self._known.update(dict.fromkeys((word for word, ok in zip(words, same, strict=True) if not ok)))
+        words, in_a, in_b = (list(compress(rows, same)) for rows in (words, in_a, in_b))
+        self._known.update(zip(words, self._aligned(in_a, in_b), strict=True))
+
+    def _unchanged(self, word: str, a: list[int], b: list[int]) -> bool:
+        return b"".join(map(self._bytes_a.__getitem__, a)) == b"".join(map(self._bytes_b.__getitem__, b)) == word.encode()
+
+    def _aligned(self, in_a: list[list[int]], in_b: list[list[int]]) -> Iterator[tuple[str, bytes, int, int]]:
+        """Groups, links, and numbers of tokens of words given by their ids; all words are aligned as one long text."""
+        ids, counts, ends = [], [], []
+        for words, sizes in ((in_a, self._sizes_a), (in_b, self._sizes_b)):
+            counts.append(np.fromiter(map(len, words), np.int64, len(words)))
+            ids.append(np.fromiter(chain.from_iterable(words), np.int64, counts[-1].sum()))
+            ends.append(np.cumsum(sizes[ids[-1]]))
+        shared = np.intersect1d(*ends, assume_unique=True)
+        last_a, last_b = (np.searchsorted(places, shared) for places in ends)
+        links = (ids[0][last_a] << 32 | ids[1][last_b]).tobytes()
+        # In a group, A's tokens come before B's.
+        order = np.argsort(np.concatenate([2 * np.searchsorted(shared, places) + side for side, places in enumerate(ends)]), kind="stable")
+        marks = np.full(len(order), ",")
+        marks[last_a], marks[len(ids[0]) + last_b] = "|", ";"
+        written = [f"{i}{mark}" for i, mark in zip(np.concatenate(ids)[order].tolist(), marks[order].tolist(), strict=True)]
+        tokens = np.cumsum(counts[0] + counts[1]).tolist()
+        groups = (8 * np.searchsorted(last_a, np.cumsum(counts[0]))).tolist()
+        starts = zip([0, *tokens], [0, *groups], strict=True)
+        for (token, group), token_end, group_end, n_a, n_b in zip(starts, tokens, groups, *(x.tolist() for x in counts), strict=False):
+            yield "".join(written[token:token_end])[:-1], links[group:group_end], n_a, n_b
 
 
 @lru_cache(maxsize=1)
