@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.dimensions import DIMENSIONS
+from salesmart.operators.fact import fact_projection
 from salesmart.operators.ingest import late_lines as late_export_lines
 from salesmart.operators.quality import quality_report as run_checks
 from salesmart.operators.staging import invalid_values, publish_view, stage_sales
@@ -100,6 +101,29 @@ def late_line_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return wh.recover_late_lines(t.src)
 
 
+def load_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Take run 2 of the refresh back out: per table the rows removed, versions opened again, rows left and mark."""
+    wh, _, _ = refreshed_warehouse(spark, folder)
+    names = ("raw_sales", "fact_transaction", *DIMENSIONS)
+    loaded = wh.row_counts(names).select("table_name", F.col("row_count").alias("_rows"), F.col("active_rows").alias("_active"))
+    wh.undo_refresh()
+    removed = F.col("_rows") - F.col("row_count")
+    reopened = F.col("active_rows") - (F.col("_active") - removed)  # every removed version was an open one
+    left = wh.row_counts(names).join(loaded, "table_name").join(wh.marks(), "table_name")
+    return left.select("table_name", removed.alias("removed_rows"), reopened.alias("reopened_rows"), "row_count", "mark")
+
+
+def daily_totals_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored daily totals after three loads: the raw layer, the export's newer lines, its late lines."""
+    wh, t = seeded_warehouse(spark, folder)
+    wh.add_daily_totals()
+    wh.load_raw(t.src)
+    wh.add_daily_totals()
+    wh.append_late_lines(t.src)
+    wh.add_daily_totals()
+    return wh.daily_totals()
+
+
 # -- staging -------------------------------------------------------------------------------
 
 def staging_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +159,21 @@ def fact_layout_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return fact_initial_load(spark, folder)
 
 
+def fact_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact load by load, as past runs did, and compact it: lines, sales and data files per month."""
+    raw = SalesTables(spark, folder).raw
+    fact = new_warehouse(spark).tables["fact_transaction"]
+    runs = sorted(r[0] for r in raw.select(F.unix_micros("load_at")).distinct().collect())
+    for run in runs:
+        fact.append(fact_projection(stage_sales(raw.filter(F.col("load_at") == F.timestamp_micros(F.lit(run))))))
+    before = fact.file_counts().select(F.col("month").alias("_month"), F.col("files").alias("files_before")).checkpoint()
+    fact.compact()
+    fact.remove_superseded()
+    sales = fact.read(hidden=True).groupBy(F.col("tgl_month").alias("_sold")).agg(F.sum("total").cast("decimal(30,4)").alias("sales"))
+    after = fact.file_counts().join(before, F.col("month").eqNullSafe(F.col("_month"))).join(sales, F.col("month").eqNullSafe(F.col("_sold")))
+    return after.select("month", F.col("row_count").alias("line_count"), "sales", "files_before", F.col("files").alias("files_after"))
+
+
 def initial_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A dimension after its first load over the raw layer."""
     wh, _ = seeded_warehouse(spark, folder)
@@ -346,6 +385,36 @@ UNION ALL SELECT 'dim_kota', max(tgl_referensi) FILTER (WHERE kode_kota IS NOT N
 UNION ALL SELECT 'dim_pajak', max(tgl_referensi) FILTER (WHERE pajak IS NOT NULL) FROM stg_raw
 UNION ALL SELECT 'dim_panel', max(tgl_referensi) FILTER (WHERE kode_panel IS NOT NULL) FROM stg_raw"""
 
+LOAD_ROLLBACK_SQL = "WITH " + ",\n".join([LINES_CTE_SQL] + [dimension_ctes_sql(d) for d in _DIMS]) + f""",
+added AS (SELECT (SELECT count(*) FROM lines) - (SELECT count(*) FROM stg_raw) AS n),
+marks AS ({HIGH_WATER_MARKS_SQL})
+SELECT table_name, n AS removed_rows, NULL AS reopened_rows, (SELECT count(*) FROM stg_raw) AS row_count, mark
+FROM marks, added WHERE table_name IN ('raw_sales', 'fact_transaction')
+""" + "\n".join(
+    f"""UNION ALL SELECT '{d}', (SELECT count(*) FILTER (WHERE is_opened) FROM {d}_pairs),
+  (SELECT count(*) FILTER (WHERE is_changed) FROM {d}_pairs), (SELECT count(*) FROM {d}_initial), mark
+FROM marks WHERE table_name = '{d}'""" for d in _DIMS
+)
+
+
+def _daily_totals_sql() -> str:
+    names = ", ".join(f'"{c.source}"' for c in EXPORT_COLUMNS)
+    staged = ", ".join(staged_column_sql(c) for c in EXPORT_COLUMNS)
+    sums = ", ".join(
+        f"CAST(sum({column}) AS DECIMAL(30,4)) AS {name}"
+        for name, column in (("sales", "total"), ("discount", "sub_total_diskon_amount"), ("net", "sub_total_net_amount"), ("tax", "pajak_amount"))
+    )
+    return f"""WITH {LINES_CTE_SQL},
+missing AS (SELECT {names} FROM src_sales EXCEPT ALL SELECT {names} FROM raw_sales),
+late AS (SELECT {staged} FROM missing),
+every AS (SELECT * EXCLUDE (unique_key, load_at) FROM lines
+          UNION ALL BY NAME SELECT late.* FROM late, raw_mark WHERE tgl_referensi <= raw_mark.m)
+SELECT tgl_referensi, 'city' AS dimension, kode_kota AS code, count(*) AS line_count, {sums} FROM every GROUP BY ALL
+UNION ALL SELECT tgl_referensi, 'salesperson', kode_sales, count(*), {sums} FROM every GROUP BY ALL"""
+
+
+DAILY_TOTALS_UPKEEP_SQL = _daily_totals_sql()
+
 WAREHOUSE_REFRESH_SQL = "WITH " + ",\n".join([LINES_CTE_SQL] + [dimension_ctes_sql(d) for d in _DIMS]) + """
 SELECT 'raw_sales' AS table_name, count(*) AS row_count, CAST(NULL AS BIGINT) AS active_rows FROM lines
 UNION ALL SELECT 'fact_transaction', count(*), NULL FROM lines

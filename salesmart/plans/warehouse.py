@@ -10,11 +10,13 @@ staging, then the warehouse tables, in that order:
    raw segment its tables are loaded; a later run stages only the segments after that one,
    once for all seven tables, and a run without new segments stages nothing.
 3. fact and dimensions: first loads, or a merge (fact) and type 2 updates.
-4. calendar: rebuilt.
+4. daily totals: the new segments' lines are added to them.
+5. calendar: rebuilt.
 
 Every table is a `SegmentTable`, so an interrupted run leaves every table readable as
 it was; rerunning the refresh continues from the committed marks. `full_refresh`
-rebuilds the warehouse from the whole raw layer, the recovery path after a failure.
+rebuilds the warehouse from the whole raw layer, the recovery path after a failure, and
+`undo_refresh` takes the last refresh back out of every table.
 """
 
 from __future__ import annotations
@@ -32,8 +34,9 @@ from salesmart.operators.fact import fact_delta, fact_projection, merge_upsert
 from salesmart.operators.ingest import initial_cutoff, late_lines, line_date, stamp_rows, watermark_filter
 from salesmart.operators.scd2 import dimension_mark, merge_versions, scd2_changes, scd2_initial
 from salesmart.operators.staging import stage_sales
+from salesmart.operators.totals import KEY, TOTALS_SCHEMA, add_up, daily_totals
 from salesmart.schemas import EXPORT_NAMES, FACT_SCHEMA, RAW_SCHEMA, STG_SCHEMA
-from salesmart.sources.store import NO_MONTH, Layout, SegmentTable
+from salesmart.sources.store import NO_MONTH, Layout, SegmentTable, segment_number
 
 RAW_LAYOUT = Layout(partition=(("line_month", lambda: month_start(line_date())),))
 FACT_LAYOUT = Layout(
@@ -50,10 +53,6 @@ WAREHOUSE_TABLES = (
 LATE = "late"
 
 
-def segment_number(path: str) -> int:
-    return int(path.rsplit("/", 1)[1].split("-")[0])
-
-
 def _nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
@@ -67,7 +66,11 @@ class Warehouse:
         self.concurrent_loads = concurrent_loads
         empty_stg = spark.createDataFrame([], STG_SCHEMA)
         self._progress = SegmentTable(spark, f"{self.root}/loaded_segments", T.StructType([T.StructField("segment", T.LongType())]))
+        self._refreshes = SegmentTable(
+            spark, f"{self.root}/refreshes", T.StructType.fromDDL("table_name string, segments array<string>")
+        )
         self.tables: dict[str, SegmentTable] = {
+            "daily_totals": SegmentTable(spark, f"{self.root}/daily_totals", T.StructType.fromDDL(TOTALS_SCHEMA)),
             "raw_sales": SegmentTable(spark, f"{self.root}/raw_sales", RAW_SCHEMA, RAW_LAYOUT),
             "fact_transaction": SegmentTable(spark, f"{self.root}/fact_transaction", FACT_SCHEMA, FACT_LAYOUT),
             "dim_date": SegmentTable(spark, f"{self.root}/dim_date", _nullable(dim_date(spark).schema)),
@@ -133,16 +136,21 @@ class Warehouse:
         version. A recovery that stopped after the append is completed by the next one or by
         the next refresh.
         """
+        self.append_late_lines(src, load_at)
+        pending = tuple(p for p in self.new_segments() if p.endswith(f"-{LATE}"))
+        self._load_new_segments()
+        self.add_daily_totals()
+        return self.tables["raw_sales"].read(pending)
+
+    def append_late_lines(self, src: DataFrame, load_at: dt.datetime | None = None) -> None:
+        """Append the late export lines that the raw layer lacks to it, see `recover_late_lines`."""
         raw, mark = self.tables["raw_sales"], self.raw_mark()
         if mark is None:
-            return raw.read().limit(0)
+            return
         missing = late_lines(src, mark).select(*EXPORT_NAMES).exceptAll(self.raw_near(late_lines(src, mark)).select(*EXPORT_NAMES)).checkpoint()
         if not missing.isEmpty():
             stamp = load_at or dt.datetime.now(dt.timezone.utc)
             raw.append(stamp_rows(missing, load_at=F.lit(stamp).cast("timestamp")), tag=LATE)
-        pending = tuple(p for p in self.new_segments() if p.endswith(f"-{LATE}"))
-        self._load_new_segments()
-        return raw.read(pending)
 
     def raw_near(self, lines: DataFrame) -> DataFrame:
         """The raw lines of the months that the given export lines fall in."""
@@ -199,6 +207,25 @@ class Warehouse:
             self._load_late_lines(late)
         self._record_progress(new)
 
+    def _totalled_until(self) -> int:
+        """Number of the last raw segment in the daily totals, which each of their segments carries as its tag."""
+        return max((int(p.rsplit("-", 1)[1]) for p in self.tables["daily_totals"].snapshot()), default=0)
+
+    def add_daily_totals(self) -> None:
+        """Add the lines of raw segments that the stored daily totals lack.
+
+        The new totals and the mark of what they cover are committed as one segment, so a
+        load that is run again adds nothing. Months rewritten by a compaction hold no new lines.
+        """
+        raw, until = self.tables["raw_sales"], self._totalled_until()
+        new = tuple(p for p in raw.snapshot() if segment_number(p) > until and not (until and p.endswith("-months")))
+        if new:
+            self.tables["daily_totals"].append(daily_totals(stage_sales(raw.read(new))), tag=str(segment_number(new[-1])))
+
+    def daily_totals(self) -> DataFrame:
+        """The stored daily totals, those of all loads added up."""
+        return add_up(self.read("daily_totals"), *KEY)
+
     def _add_missing_keys(self, name: str, raw: DataFrame) -> None:
         """Append a first version for each key of the raw lines that a dimension doesn't hold."""
         spec, store = DIMENSIONS[name], self.tables[name]
@@ -320,14 +347,41 @@ class Warehouse:
 
     def refresh(self, src: DataFrame | None = None, cutoff: dt.date | None = None, full_refresh: bool = False) -> DataFrame:
         """Run raw, staging and warehouse loads in order; returns row counts per table."""
+        self._remember_tables()
         if src is not None:
             self.load_raw(src, cutoff=cutoff)
         if full_refresh:
             return self.full_refresh()
         self._load_new_segments()
+        self.add_daily_totals()
         self.load_calendar()
         return self.row_counts(("raw_sales", *WAREHOUSE_TABLES))
 
+    def _remember_tables(self) -> None:
+        """Note what every table consists of before a refresh, so that it can be undone."""
+        rows = [(name, list(table.snapshot())) for name, table in self._restorable().items()]
+        self._refreshes.append(self.spark.createDataFrame(rows, self._refreshes.schema).coalesce(1))
+
+    def _restorable(self) -> dict[str, SegmentTable]:
+        return {**self.tables, "loaded_segments": self._progress}
+
+    def undo_refresh(self) -> bool:
+        """Take the last refresh, and all that was written since, back out of every table.
+
+        Rows it added are gone, versions it closed are open again, and the next refresh works
+        as if it had never run. No row is rewritten: each table returns to the segments it had.
+        The note of the refresh goes last, so an undo that stopped part-way can be run again.
+        Called once more, it undoes the refresh before. Returns False if there is none.
+        """
+        refreshes = self._refreshes.snapshot()
+        if not refreshes:
+            return False
+        before = {r["table_name"]: tuple(r["segments"]) for r in self._refreshes.read(refreshes[-1:]).collect()}
+        for name, table in self._restorable().items():
+            table.restore(before[name])
+        self._refreshes.restore(refreshes[:-1])
+        return True
+
     def _run_independent(self, loads: list) -> None:
         """Run loads that touch different tables; with `concurrent_loads` > 1 their Spark
         jobs are submitted side by side so small tables do not leave the cluster idle.
@@ -354,8 +408,13 @@ class Warehouse:
         """Bring together the segments of the given tables, see `SegmentTable.compact`.
 
         The raw layer's new segment holds no new lines, so it counts as loaded if all
-        before it were; otherwise its lines are compared once more.
+        before it were; otherwise its lines are compared once more. Lines that the daily
+        totals lack are added to them first, and the totals of all loads are folded into one.
         """
+        if "raw_sales" in names:
+            self.add_daily_totals()
+            if len(self.tables["daily_totals"].snapshot()) > 1:
+                self.tables["daily_totals"].replace(self.daily_totals(), tag=str(self._totalled_until()))
         written, loaded = {}, self._loaded_until() is not None and not self.new_segments()
         for name in names:
             written[name] = self.tables[name].compact()

@@ -6,6 +6,7 @@ one Spark job into its own folder:
     <table>/000001-base/    the whole table as of that write
     <table>/000002-delta/   rows appended after it
     <table>/000003-months/  all rows of some months, in place of what earlier segments hold of them
+    <table>/000004-undo-2/  takes back every segment after the second
 
 A segment becomes visible only once Spark's output committer has written its `_SUCCESS`
 marker, which happens after every task's files are in place. A job that dies part-way
@@ -26,7 +27,7 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,13 +44,20 @@ class Layout:
     partition: hidden (column, function building its expression) folders split by. cluster: columns that
     rows are range-partitioned and sorted by inside each folder, so files hold narrow,
     non-overlapping ranges; empty means rows are written as they come, with no shuffle.
-    target_bytes sets the size of a clustered write's range partitions.
+    target_bytes sets the size of a clustered write's range partitions. Compaction brings
+    a folder's rows into files of about rows_per_file rows; the first cluster column must be
+    a date then, as it counts the rows of each day.
     """
 
     partition: tuple[tuple[str, Callable[[], Column]], ...] = ()
     cluster: tuple[str, ...] = ()
     max_records_per_file: int = 5_000_000
     target_bytes: int = 256 * 1024 * 1024
+    rows_per_file: int = 1_000_000
+
+
+def segment_number(path: str) -> int:
+    return int(path.rsplit("/", 1)[1].split("-")[0])
 
 
 class SegmentTable:
@@ -60,6 +68,7 @@ class SegmentTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.layout = layout or Layout()
+        self._written: list[str] = []
 
     # -- file system -------------------------------------------------------------
     def _fs(self):
@@ -79,18 +88,27 @@ class SegmentTable:
             if not status.isDirectory() or "-" not in name:
                 continue
             number, kind = name.split("-")[:2]
-            if not number.isdigit() or kind not in ("base", "delta", "months"):
+            if not number.isdigit() or kind not in ("base", "delta", "months", "undo"):
                 continue
             committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS))
             found.append((int(number), kind, committed, name))
         return sorted(found)
 
+    def _committed(self) -> list[tuple[int, str, str]]:
+        """(number, kind, folder name) of every committed segment that has not been taken back."""
+        kept: list[tuple[int, str, str]] = []
+        for number, kind, committed, name in self._segment_dirs():
+            if committed and kind == "undo":
+                last = int(name.rsplit("-", 1)[1])
+                kept = [segment for segment in kept if segment[0] <= last]
+            elif committed:
+                kept.append((number, kind, name))
+        return kept
+
     def snapshot(self) -> tuple[str, ...]:
         """Paths of the segments that make up the table now."""
         visible: list[str] = []
-        for _, kind, committed, name in self._segment_dirs():
-            if not committed:
-                continue
+        for _, kind, name in self._committed():
             if kind == "base":
                 visible = []
             visible.append(f"{self.path}/{name}")
@@ -118,8 +136,8 @@ class SegmentTable:
     def committed_tagged(self, tag: str) -> str | None:
         """The segment written with `tag`, if one has been committed, also if a compaction
         has since folded its rows into a new base."""
-        for _, _, committed, name in self._segment_dirs():
-            if committed and name.endswith(f"-{tag}"):
+        for _, _, name in self._committed():
+            if name.endswith(f"-{tag}"):
                 return f"{self.path}/{name}"
         return None
 
@@ -171,56 +189,121 @@ class SegmentTable:
         name = f"{(max(numbers) + 1 if numbers else 1):06d}-{kind}"
         return f"{self.path}/{name}" + (f"-{tag}" if tag else "")
 
-    def _write(self, df: DataFrame, kind: str, tag: str | None = None) -> str:
+    def _write(self, df: DataFrame, kind: str, tag: str | None = None, few_files: bool = False) -> str:
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         if self.layout.partition:
             out = out.select("*", *[expr().alias(name) for name, expr in self.layout.partition])
         if self.layout.cluster:
-            out = out.repartitionByRange(self._range_partitions(out), *self.layout.cluster).sortWithinPartitions(
-                *self.partition_columns, *self.layout.cluster
-            )
+            dealt = self._by_whole_days(out) if few_files else out.repartitionByRange(self._range_partitions(out), *self.layout.cluster)
+            out = dealt.sortWithinPartitions(*self.partition_columns, *self.layout.cluster)
         path = self._next_path(kind, tag)
         writer = out.write.mode("errorifexists").option("maxRecordsPerFile", self.layout.max_records_per_file)
         if self.layout.partition:
             writer = writer.partitionBy(*self.partition_columns)
         writer.parquet(path)
+        self._written.append(path)
         return path
 
+    def _by_whole_days(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each month together, a new task for every `rows_per_file` rows.
+
+        Days stay whole unless one alone exceeds that; such a day's rows are dealt out by
+        hash. A month of n rows thus ends in at most 1 + 2n / rows_per_file files. Only the
+        row counts per day, as many as the calendar has, are sent to every task.
+        """
+        month, day, size = self.partition_columns[0], self.layout.cluster[0], self.layout.rows_per_file
+        counts = rows.groupBy(F.col(month).alias("_month"), F.col(day).alias("_day")).agg(F.count(F.lit(1)).alias("_rows"))
+        before = F.sum("_rows").over(Window.partitionBy("_month").orderBy("_day")) - F.col("_rows")
+        days = counts.select(
+            "_month", "_day", F.floor(before / size).alias("_file"), F.ceil(F.col("_rows") / size).alias("_parts")
+        ).checkpoint()
+        files = days.agg(F.count_distinct(F.struct("_month", "_file")) + F.coalesce(F.sum(F.col("_parts") - 1), F.lit(0))).first()[0]
+        same_day = F.col(month).eqNullSafe(F.col("_month")) & F.col(day).eqNullSafe(F.col("_day"))
+        part = F.pmod(F.xxhash64(*self.layout.cluster), F.col("_parts"))
+        dealt = rows.join(F.broadcast(days), same_day).repartition(max(1, files), "_month", "_file", part)
+        return dealt.select(*rows.columns)
+
     def _range_partitions(self, df: DataFrame) -> int:
         """Range partitions for a clustered write: the optimizer's size estimate of the rows
         divided by the target file size, so each task writes files of about that size
-        whatever the volume (no job is run to measure it)."""
+        whatever the volume (no job is run to measure it). Rows that come from outside
+        Spark's readers have no estimate, which shows as an impossible size; they get the
+        session's number of shuffle partitions."""
         estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        return max(1, -(-estimate // self.layout.target_bytes))
+        partitions = max(1, -(-estimate // self.layout.target_bytes))
+        return partitions if partitions < 2**31 else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def append(self, df: DataFrame, tag: str | None = None) -> str:
         """Add rows as one new committed segment; `tag` names it for replay checks."""
         return self._write(df, "delta", tag)
 
-    def replace(self, df: DataFrame) -> str:
+    def replace(self, df: DataFrame, tag: str | None = None) -> str:
         """Write the whole table as a new base; earlier segments stop being read."""
-        return self._write(df, "base")
+        return self._write(df, "base", tag)
 
     def replace_months(self, df: DataFrame) -> str:
         """Write all rows of the months that `df` falls in; what the table held of them stops being read."""
         return self._write(df, "months")
 
+    def file_counts(self) -> DataFrame:
+        """Per month folder, NULL for rows without a month: its rows and the data files that hold them."""
+        month = self.partition_columns[0]
+        rows = self.read(hidden=True).select(F.col(month).alias("month"), F.input_file_name().alias("file"))
+        return rows.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("file").alias("files"))
+
     def compact(self) -> str | None:
         """Bring together what is spread over several segments, so that reads open few again.
 
         A table split by month has only those months rewritten that lie in more than one
-        segment; any other table is written as one base. Returns the new segment, or None
-        when there is nothing to do. The older segments stay on disk (and readable by
-        snapshot) until an operator removes them.
+        segment or, if it is clustered, in more files than their rows need; any other table
+        is written as one base. Returns the new segment, or None when there is nothing to
+        do. Readers of the older segments are not disturbed; see `remove_superseded`.
         """
         snapshot = self.snapshot()
-        if len(snapshot) <= 1:
+        if not snapshot or (len(snapshot) == 1 and not self.layout.cluster):
             return None
         if not self.layout.partition:
             return self.replace(self.read(snapshot))
         replaced = self._replaced(snapshot)
         held = Counter(month for p in snapshot for month in set(self._months(p)) - replaced[p])
         spread = {month for month, segments in held.items() if segments > 1}
+        if self.layout.cluster:
+            needed = 1 + 2 * F.col("row_count") / self.layout.rows_per_file
+            spread |= {str(r["month"] or NO_MONTH) for r in self.file_counts().filter(F.col("files") > needed).collect()}
         if not spread:
             return None
-        return self.replace_months(self.read(snapshot, hidden=True).filter(self.in_months(spread)))
+        rows = self.read(snapshot, hidden=True).filter(self.in_months(spread))
+        return self._write(rows, "months", few_files=True)
+
+    def restore(self, snapshot: tuple[str, ...]) -> None:
+        """Take back everything written after an earlier snapshot; nothing is rewritten.
+
+        Raises ValueError if a segment of that snapshot has been removed since.
+        """
+        if self.snapshot() == snapshot:
+            return
+        gone = set(snapshot) - {f"{self.path}/{name}" for _, _, name in self._committed()}
+        if gone:
+            raise ValueError(f"cannot go back, segments are gone: {sorted(gone)}")
+        last = segment_number(snapshot[-1]) if snapshot else 0
+        self.spark.createDataFrame([], self.schema).write.parquet(self._next_path("undo", str(last)))
+
+    def remove_superseded(self, grace: dt.timedelta = dt.timedelta(0)) -> list[str]:
+        """Remove segments that the table no longer consists of; returns their paths.
+
+        Only segments that this object has written are removed, and none that carry a tag,
+        as replay checks look for those. Nothing happens until the newest segment has been
+        readable for `grace`: by then readers of the older ones should have ended.
+        """
+        jvm, fs, _ = self._fs()
+        snapshot = self.snapshot()
+        if not snapshot:
+            return []
+        newest = fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(snapshot[-1], SUCCESS)).getModificationTime()
+        if dt.datetime.now().timestamp() < newest / 1000 + grace.total_seconds():
+            return []
+        old = [p for p in self._written if p not in snapshot and p.rsplit("/", 1)[1].count("-") == 1]
+        for path in old:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+        self._written = [p for p in self._written if p not in old]
+        return old

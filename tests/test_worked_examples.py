@@ -10,11 +10,14 @@ from helpers import export_rows, raw_rows
 
 from salesmart.operators import quality, repair, reports
 from salesmart.operators.baskets import products_bought_together
+from salesmart.operators.billing import double_billing
 from salesmart.operators.dimensions import DIM_BARANG, dim_date
+from salesmart.operators.drivers import sales_change_drivers
 from salesmart.operators.fact import fact_projection
 from salesmart.operators.returns import last_sale_of_returns
 from salesmart.operators.scd2 import scd2_initial
 from salesmart.operators.staging import stage_sales
+from salesmart.operators.volume import daily_volume_watch
 
 
 def staged(spark, rows):
@@ -79,3 +82,41 @@ def test_restated_months(spark):
     assert {(r.month, r.reported_lines, r.corrected_lines, r.difference) for r in rows} == {
         (dt.date(2025, 3, 1), 2, 2, Decimal(-1500)), (dt.date(2025, 4, 1), 1, 1, Decimal(0)), (None, 0, 1, Decimal(2000)),
     }
+
+
+def test_what_moved_net_sales(spark):
+    """Soap: 10 pieces at 100 with 10% off, then 20 pieces at 110 without discount. Cloth is new, brush was dropped."""
+    line = lambda date, product, pieces, gross, net: {"tgl_ref": date, "kode_barang": product, "qty_std": pieces, "total_mu": gross, "subtot_net_mu": net}
+    rows = [
+        line("03/03/2024", "SOAP", 10.0, "1000", "900"), line("04/03/2024", "BRUSH", 1.0, "50", "50"),
+        line("03/03/2025", "soap", 20.0, "2200", "2200"), line("09/03/2025", "CLOTH", 2.0, "80", "80"),
+    ]
+    found = {r.kode_barang: (r.month, r.net_before, r.at_new_volume, r.at_new_price, r.net) for r in sales_change_drivers(staged(spark, rows)).collect()}
+    march = dt.date(2025, 3, 1)
+    assert found == {
+        "SOAP": (march, 900, 1800.0, 1980.0, 2200), "BRUSH": (march, 50, None, None, 0), "CLOTH": (march, 0, None, None, 80),
+    }
+
+
+def test_goods_billed_twice(spark):
+    """B repeats A's lines in another order, and once more; D has the same content a week after B, E eight days after D."""
+    soap, brush = {"kode_barang": "SOAP"}, {"kode_barang": "BRUSH", "sat": None, "total_mu": "30"}
+    swapped = {"kode_barang": None, "sat": "BRUSH", "total_mu": "30"}
+    bill = lambda number, date, *items, **head: [{"no_ref": number, "tgl_ref": date, **item, **head} for item in items]
+    rows = [
+        *bill("A", "01/03/2025", soap, brush), *bill("B", "03/03/2025", brush, soap, soap, kode_cust="c1"),
+        *bill("C", "03/03/2025", soap, swapped), *bill("D", "10/03/2025", soap, brush), *bill("E", "18/03/2025", soap, brush),
+        *bill("F", "03/03/2025", soap, brush, kode_cust="C2"), *bill("G", "04/03/2025", soap), *bill("G", "04/03/2025", brush, kode_cust="C2"),
+        *bill("H", "10/03/2025", soap, brush, ref="RETUR"),
+    ]
+    found = {(r.no_referensi, r.earlier_no, r.kode_konsumen, r.days_between, r.sales) for r in double_billing(staged(spark, rows)).collect()}
+    assert found == {("B", "A", "C1", 2, 2030), ("D", "B", "C1", 7, 2030)}
+
+
+def test_days_with_unexpected_volume(spark):
+    """One and three lines by turns (2 on average, deviation 1), then nothing, four and nine."""
+    counts = [1, 3, 1, 3, 0, 4, 9]
+    rows = [{"tgl_ref": f"0{day}/03/2025"} for day, count in enumerate(counts, 1) for _ in range(count)]
+    found = daily_volume_watch(staged(spark, rows), days=4, width=1.5).sort("tgl_referensi").collect()
+    assert [(r.line_count, r.suspicious) for r in found] == [(0, True), (4, True), (9, True)]
+    assert (found[0].low, found[0].high) == (0.5, 3.5)
