@@ -111,3 +111,15 @@ def test_charts_from_daily_totals_equal_the_fact(spark):
     wh.add_daily_totals()
     assert len(wh.tables["daily_totals"].snapshot()) == 1
     agree()
+
+
+def test_a_load_writes_whole_days_in_files_of_few_rows(spark):
+    """Ten rows on five days of one month, and six on a single day of the next; files of about three rows."""
+    table = SegmentTable(spark, scratch_dir(spark, "whole_days"), FACT_SCHEMA, replace(FACT_LAYOUT, rows_per_file=3))
+    dates = [f"{1 + k // 2:02d}/03/2025" for k in range(10)] + ["07/04/2025"] * 6
+    table.replace(fact_projection(stage_sales(raw_rows(spark, [{"no_urut": float(k), "tgl_ref": date} for k, date in enumerate(dates)]))))
+    files = table.read(hidden=True).groupBy("tgl_month", F.input_file_name().alias("file")).agg(F.collect_set("tgl_referensi").alias("days"), F.count("*").alias("n")).collect()
+    march = sorted((min(r.days), max(r.days), r.n) for r in files if r.tgl_month.month == 3)
+    day = lambda d: dt.date(2025, 3, d)
+    assert march == [(day(1), day(2), 4), (day(3), day(3), 2), (day(4), day(5), 4)]
+    assert sum(r.n for r in files) == 16 and max(r.n for r in files) < 6
