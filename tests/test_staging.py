@@ -10,7 +10,7 @@ import pytest
 from helpers import raw_rows
 from pyspark.sql import functions as F
 
-from salesmart.functions.cleaning import clean_text, parse_date, parse_number
+from salesmart.functions.cleaning import clean_text, parse_date, parse_float, parse_number
 from salesmart.functions.keys import surrogate_key, tax_percent, units_per_pack
 from salesmart.operators.staging import invalid_values, stage_sales
 from salesmart.plans.inputs import STAGED_RAW_SQL
@@ -135,3 +135,17 @@ def test_only_whole_number_text_is_an_integer(spark):
     texts = ["12\n", "1e-20", "1.0000000000000000000000001", "12.000", "1.2e1", "-7", "+8.", "9007199254740993", ".0", "1.5e0"]
     got = one_column(spark, texts, "string", lambda c: parse_number(c, "bigint"))
     assert got == [None, None, None, 12, 12, -7, 8, 9007199254740993, 0, None]
+
+
+@pytest.mark.parametrize("target", ["decimal(20,4)", "decimal(8,4)", "int", "bigint"])
+def test_floats_read_like_their_text(spark, target):
+    values = [0.0, -0.0, 7.0, -9999.0, 10000.0, 0.1, 12345.67, 16777215.0, 16777216.0, 123456789.0, 3e9, 1e30, float("nan"), float("inf"), None]
+    read = one_column(spark, values, "float", lambda c: parse_float(c, target))
+    assert read == one_column(spark, values, "float", lambda c: parse_number(c.cast("string"), target))
+    assert read[2] == 7
+
+
+def test_decimals_take_no_other_digits_or_control_characters(spark):
+    values = ["\t5", "5\n", "٥", "5٥", "5 ", "1e2", "+.5", "5.", "NaN", "-", ""]
+    read = one_column(spark, values, "string", lambda c: parse_number(c, "decimal(8,4)"))
+    assert read == [None, None, None, None, 5, 100, Decimal("0.5"), 5, None, None, None]

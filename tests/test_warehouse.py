@@ -280,3 +280,14 @@ def test_first_raw_load_ends_at_its_cutoff(spark, tables_root):
     loaded = loading.raw_first_load(spark, f"{tables_root}/sf0.01")
     dates = loaded.select(line_date().alias("day")).toPandas()["day"]
     assert len(dates) and dates.max() <= dt.date(2025, 5, 8)
+
+
+def test_wide_stages_are_cut_into_methods_that_the_jvm_compiles(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.unset(limit)
+    Warehouse(spark, scratch_dir(spark, "limits"))
+    assert int(spark.conf.get(limit)) == 8000
+    spark.conf.set(limit, 4000)
+    Warehouse(spark, scratch_dir(spark, "limits"))
+    assert int(spark.conf.get(limit)) == 4000
+    spark.conf.unset(limit)
