@@ -10,6 +10,7 @@ as the text occurs.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -75,6 +76,7 @@ class Aligner:
         self._sizes_a, self._sizes_b = (
             np.array([len(known.get(i, b"")) for i in range(max(known) + 1)], np.int64) for known in (self._bytes_a, self._bytes_b)
         )
+        self._written = [f"{i}{mark}" for i in range(max(len(self._sizes_a), len(self._sizes_b))) for mark in ",|;"]
         self._blank = self._b.piece_to_id("▁")
         self._limit = known_words
         self._known: dict[str, tuple[str, bytes, int, int] | None] = {}
@@ -87,7 +89,13 @@ class Aligner:
         if len(self._known) + len(new) > self._limit:
             self._known.clear()
             new = words
-        self._learn(list(new))
+        collects = gc.isenabled()
+        gc.disable()  # the collector would walk all known words time and again, and they hold no cycles
+        try:
+            self._learn(list(new))
+        finally:
+            if collects:
+                gc.enable()
         for words in split:
             yield list(map(self._known.__getitem__, words))
 
@@ -97,13 +105,22 @@ class Aligner:
         in_b = self._b.encode([word[1:] if word[0] == " " else word for word in words], num_threads=1)
         in_b = [[self._blank] if word == " " else ids if word[0] == " " else ids[1:] for word, ids in zip(words, in_b, strict=True)]
         in_a = [encoded.ids for encoded in self._a.encode_batch_fast(words, add_special_tokens=False)]
-        same = [self._unchanged(*row) for row in zip(words, in_a, in_b, strict=True)]
+        same = self._unchanged(words, in_a, in_b).tolist()
         self._known.update(dict.fromkeys((word for word, ok in zip(words, same, strict=True) if not ok)))
         words, in_a, in_b = (list(compress(rows, same)) for rows in (words, in_a, in_b))
         self._known.update(zip(words, self._aligned(in_a, in_b), strict=True))
 
-    def _unchanged(self, word: str, a: list[int], b: list[int]) -> bool:
-        return b"".join(map(self._bytes_a.__getitem__, a)) == b"".join(map(self._bytes_b.__getitem__, b)) == word.encode()
+    def _unchanged(self, words: list[str], in_a: list[list[int]], in_b: list[list[int]]) -> np.ndarray:
+        """Whether the tokens of both have each word's bytes. Words whose tokens have the right length are compared as one long text."""
+        same, lengths = np.ones(len(words), bool), np.fromiter(map(len, map(str.encode, words)), np.int64, len(words))
+        for ids, sizes in ((in_a, self._sizes_a), (in_b, self._sizes_b)):
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            places = np.append(0, np.cumsum(sizes[np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())]))
+            same &= np.diff(places[np.cumsum(counts)], prepend=0) == lengths
+        for ids, known in ((in_a, self._bytes_a.__getitem__), (in_b, self._bytes_b.__getitem__)):
+            if b"".join(map(known, chain.from_iterable(compress(ids, same)))) != "".join(compress(words, same)).encode():
+                same &= [fits and b"".join(map(known, word_ids)) == word.encode() for fits, word_ids, word in zip(same.tolist(), ids, words, strict=True)]
+        return same
 
     def _aligned(self, in_a: list[list[int]], in_b: list[list[int]]) -> Iterator[tuple[str, bytes, int, int]]:
         """Groups, links, and numbers of tokens of words given by their ids; all words are aligned as one long text."""
@@ -117,9 +134,9 @@ class Aligner:
         links = (ids[0][last_a] << 32 | ids[1][last_b]).tobytes()
         # In a group, A's tokens come before B's.
         order = np.argsort(np.concatenate([2 * np.searchsorted(shared, places) + side for side, places in enumerate(ends)]), kind="stable")
-        marks = np.full(len(order), ",")
-        marks[last_a], marks[len(ids[0]) + last_b] = "|", ";"
-        written = [f"{i}{mark}" for i, mark in zip(np.concatenate(ids)[order].tolist(), marks[order].tolist(), strict=True)]
+        marks = np.zeros(len(order), np.int64)
+        marks[last_a], marks[len(ids[0]) + last_b] = 1, 2
+        written = list(map(self._written.__getitem__, (3 * np.concatenate(ids) + marks)[order].tolist()))
         tokens = np.cumsum(counts[0] + counts[1]).tolist()
         groups = (8 * np.searchsorted(last_a, np.cumsum(counts[0]))).tolist()
         starts = zip([0, *tokens], [0, *groups], strict=True)

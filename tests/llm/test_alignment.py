@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -75,3 +76,12 @@ def test_measures_equal_those_of_whole_texts(spark, odd_texts, no_documents, pat
 def test_known_words_are_bounded_and_results_stay(odd_texts, paths):
     texts = [text or "" for text in odd_texts]
     assert list(Aligner(*paths, known_words=50).words(texts)) == list(Aligner(*paths).words(texts))
+
+
+def test_a_changed_word_leaves_its_neighbours_and_collection_resumes(paths):
+    aligner = Aligner(*paths)
+    plain, changed = aligner.words(["good words", "good ▁ words"])
+    assert None not in plain
+    assert [word is None for word in changed] == [False, True, False]
+    assert changed[0] == plain[0] and changed[2] == plain[1]
+    assert gc.isenabled()
