@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 
@@ -28,7 +29,8 @@ class WordEncoder:
     """
 
     _LATIN = re.compile(r"[ \n\t!-~À-ÖØ-öø-ÿ]*")
-    _UNITS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
+    # Letters come first, as most units are words.
+    _UNITS = re.compile(r"[a-zß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[!-/:-@\[-`{-~]+")
     _LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
     _JOINED = 200
 
@@ -45,11 +47,10 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         split = [self._split(text) for text in texts]
-        words = set().union(*split)
-        new = words.difference(self._known)
+        new = set(filterfalse(self._known.__contains__, chain.from_iterable(split)))
         if len(self._known) + len(new) > self._limit:
             self._known.clear()
-            new = words
+            new = set().union(*split)
         self._learn(new)
         known = self._known.__getitem__
         return [b"".join(map(known, words)) for words in split]

@@ -36,6 +36,15 @@ def test_known_words_are_bounded_and_results_stay(word_path, odd_texts, tokenize
     assert PieceCounter(pieces, known_words=50).count(texts) == PieceCounter(pieces).count(texts)
 
 
+def test_apostrophes_are_cut_as_the_library_cuts_them(word_path):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(word_path)
+    texts = ["They'LL say 'tis the cat's, don't they've?", "'s're 'd'm 'mine' x''s 7's é's", "''t 'r 've' rock'n'roll"]
+    expected = [np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert WordEncoder(word_path).encode(texts) == expected
+
+
 def test_counts_equal_the_librarys(odd_documents, no_documents, tokenizer_dir):
     import sentencepiece
 
